@@ -1,0 +1,51 @@
+"""Replacing rows by key in a Parquet table, without rewriting the table for every micro-batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pulsefold.execution import stack
+from pulsefold.sources.outputs import Versions, read_files, write_files
+
+# After this many sets of changes, they are merged into a new full copy of the table.
+MAX_CHANGE_SETS = 16
+
+
+class KeyedTable:
+    """A full copy of a table plus the changes since; for each key, the rows written last count.
+
+    Applying the same changes twice gives the same table, so a replayed micro-batch does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
+        self._spark, self._versions, self._keys, self._schema = spark, Versions(spark, path), list(keys), schema
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self._parts(self._versions.latest()))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace all rows of the keys that occur in ``changes``, in one atomic step."""
+        manifest, number = self._versions.latest(), self._versions.next_number()
+        parts = [*(manifest["parts"] if manifest else []), number]
+        manifest = write_files(changes, self._versions.folder(number)) | {"parts": parts}
+        if len(parts) > MAX_CHANGE_SETS:
+            number += 1
+            manifest = write_files(self._merge(self._parts(manifest)), self._versions.folder(number)) | {"parts": [number]}
+        self._versions.commit(number, manifest)
+
+    def _parts(self, manifest: dict | None) -> list[DataFrame]:
+        if manifest is None:
+            return [self._spark.createDataFrame([], self._schema).limit(0)]
+        return [read_files(self._spark, self._versions.folder(number), manifest) for number in manifest["parts"]]
+
+    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
+        full, *later = parts
+        if not later:
+            return full
+        changes = stack(part.withColumn("change_set", F.lit(position)) for position, part in enumerate(later))
+        newest = changes.groupBy(*self._keys).agg(F.max("change_set").alias("change_set"))
+        current = changes.join(newest, [*self._keys, "change_set"], "semi").drop("change_set")
+        return full.join(newest, self._keys, "anti").unionByName(current).select(*full.columns)
