@@ -1,10 +1,9 @@
 """Choosing the next coefficients of one linear model from the sums that a pass over the data returned."""
 
-from dataclasses import dataclass
-from typing import Literal
-
 import numpy as np
 
+from pulsefold.learning.objective import N_TOTALS, Loss, Setting
+
 # The hinge's corner is rounded over this much margin at first, and sharpened as far as accuracy demands.
 INITIAL_ROUNDING = 0.25
 # The hinge's average second derivative on overlapping classes; it only scales the first step.
@@ -12,69 +11,47 @@ HINGE_CURVATURE = 0.4
 MAX_LASSO_SWEEPS = 1000
 
 
-@dataclass(frozen=True)
-class Loss:
-    """A loss, and how closely to minimise it; both limits are shares of the objective.
-
-    ``tolerance`` is the decrease no longer worth a pass, ``max_gap`` the cost allowed for rounding the hinge.
-    """
-
-    name: Literal["log", "hinge"]
-    tolerance: float
-    max_gap: float = 0.0
-
-
-@dataclass(frozen=True)
-class Setting:
-    """One model to fit: it minimises the penalty plus ``c`` times the summed loss of the rows outside ``fold``.
-
-    The penalty is half the squared or the absolute coefficients, and never includes the intercept.
-    """
-
-    c: float = 1.0
-    penalty: Literal["l2", "l1", "none"] = "l2"
-    balanced: bool = False
-    intercept: bool = True
-    fold: int | None = None
-
-
 class Descent:
     """Newton steps where a pass returns second derivatives and BFGS steps where not, both with backtracking.
 
     ``trial`` is the point for the next pass to evaluate. The intercept is the last coordinate.
     """
 
-    def __init__(self, setting: Setting, loss: Loss, size: int):
-        self.setting, self.loss = setting, loss
+    def __init__(self, setting: Setting, loss: Loss, gram: np.ndarray):
+        self.setting, self.loss, size = setting, loss, len(gram)
         penalised = np.arange(size) < size - 1
         self.ridge = penalised * float(setting.penalty == "l2")
         self.lasso = penalised * float(setting.penalty == "l1")
         self.n_free = size if setting.intercept else size - 1
         self.point = self.trial = self.step = self.gradient = np.zeros(size)
-        self.curvature: np.ndarray | None = None
+        self.curvature = setting.c * HINGE_CURVATURE * gram + np.diag(self.ridge)
         self.value, self.slope, self.length = np.inf, 0.0, 1.0
         self.rounding = INITIAL_ROUNDING
-        self.done = False
+        self.objective, self.n_right, self.done = np.inf, 0.0, False
 
     def penalty(self, point: np.ndarray) -> float:
         """The penalty on some coefficients."""
         return self.ridge @ point**2 / 2 + self.lasso @ np.abs(point)
 
-    def advance(self, loss: float, gap: float, derivatives: np.ndarray, gram: np.ndarray) -> bool:
-        """Take in the sums at ``trial`` and choose the next one. Returns whether the trial was accepted."""
+    def best_point(self) -> np.ndarray:
+        """The result so far. A converged Newton step is safe to take unseen, and doubles the correct digits."""
+        return self.trial if self.done and self.loss.name == "log" else self.point
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take in the sums at ``trial`` and choose the next one."""
         c, size = self.setting.c, len(self.point)
-        value = c * loss + self.penalty(self.trial)
+        (rounded_loss, exact_loss, gap, n_right), derivatives = sums[:N_TOTALS], sums[N_TOTALS:]
+        value = c * rounded_loss + self.penalty(self.trial)
         promised = self.length * self.slope
         if value > self.value * (1 + 1e-12) + 1e-4 * promised:
             self.length *= np.clip(-promised / (2 * (value - self.value - promised)), 0.1, 0.5)
             self.trial = self.point + self.length * self.step
-            return False
+            return
 
+        self.objective, self.n_right = c * exact_loss + self.penalty(self.trial), n_right
         gradient = c * derivatives[:size] + self.ridge * self.trial
         if len(derivatives) > size:
             self.curvature = c * derivatives[size:].reshape(size, size) + np.diag(self.ridge)
-        elif self.curvature is None:
-            self.curvature = c * HINGE_CURVATURE * gram + np.diag(self.ridge)
         elif np.isfinite(self.value):
             self._learn_curvature(self.trial - self.point, gradient - self.gradient)
         self.point, self.value, self.gradient, self.length = self.trial, value, gradient, 1.0
@@ -87,7 +64,19 @@ class Descent:
             self.rounding, self.value = self.rounding / 4, np.inf
         else:
             self.done = -self.slope <= self.loss.tolerance * value and not too_round
-        return True
+
+    def variances(self, gram: np.ndarray) -> np.ndarray | None:
+        """The diagonal of the inverse information matrix, if this is a finite and unique likelihood maximum.
+
+        If the classes are separable, every further step still moves some row's logit by about 1.
+        """
+        if self.setting.penalty != "none" or not self.done or self.step @ gram @ self.step > 0.5:
+            return None
+        information = self.curvature[: self.n_free, : self.n_free]
+        norms = np.sqrt(information.diagonal())
+        if not norms.all() or np.linalg.eigvalsh(information / np.outer(norms, norms))[0] < 1e-10:
+            return None
+        return np.linalg.inv(information).diagonal()
 
     def _learn_curvature(self, moved: np.ndarray, change: np.ndarray) -> None:
         """The BFGS update, with Powell's damping for stretches where the loss is linear."""

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pulsefold.execution import small_frame
 from pulsefold.functions.arithmetic import dot, sigmoid
 from pulsefold.learning.base import with_prediction
-from pulsefold.learning.descent import Setting
+from pulsefold.learning.objective import Setting
 from pulsefold.learning.solver import HINGE_LOSS, LOG_LOSS, Fit, fit_linear_models
 from pulsefold.operators.examples import feature_names
 
 
-def coefficient_table(spark: SparkSession, fits: Mapping[int, list[Fit]]) -> DataFrame:
+def coefficient_table(spark: SparkSession, fits: Mapping[int, Mapping[Setting, Fit]]) -> DataFrame:
     """One row per cohort and setting; ``grid_no`` counts the settings from 1."""
     rows = (
-        (cohort, number, fit.setting.c, fit.weights, fit.intercept, fit.objective, fit.n_train)
+        (cohort, number, setting.c, fit.weights, fit.intercept, fit.objective, fit.n_train)
         for cohort, cohort_fits in fits.items()
-        for number, fit in enumerate(cohort_fits, start=1)
+        for number, (setting, fit) in enumerate(cohort_fits.items(), start=1)
     )
     return small_frame(
         spark,

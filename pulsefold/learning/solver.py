@@ -1,13 +1,17 @@
 """Fitting many linear models in the same few passes over the data.
 
 A grid of 20 settings and 10 folds is 200 models, and there may be one such grid per site. Fitted one by
-one, they would scan the rows thousands of times. Here every pass computes the loss and its derivatives
-for all unfinished models, Spark adds these up, and only the sums come back to choose the next step.
+one, they would scan the rows thousands of times. Instead:
+
+1. Every model is *rehearsed* on a bounded sample of its cohort, with cohorts and settings spread over
+   the tasks. For a cohort that is no larger than the sample, this already is the result.
+2. From that start, the models of larger cohorts converge on all their rows. Each pass computes the loss
+   and its derivatives for every unfinished model, Spark adds these up, and only the sums come back.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
 from functools import partial
 from itertools import batched
 
@@ -16,9 +20,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulsefold.execution import cached, collect_bounded, spread
-from pulsefold.learning.descent import Descent, Loss, Setting
+from pulsefold.execution import cached, collect_bounded, materialize, small_frame, spread
+from pulsefold.functions.hashing import uniform
+from pulsefold.learning.descent import Descent
+from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, block_gram, block_sums
 from pulsefold.operators import blocks
 from pulsefold.operators.arrays import list_column, matrix, runs
 from pulsefold.operators.examples import feature_names
@@ -26,179 +33,205 @@ from pulsefold.operators.examples import feature_names
 LOG_LOSS = Loss("log", tolerance=1e-13)
 HINGE_LOSS = Loss("hinge", tolerance=1e-7, max_gap=2e-3)
 
-MAX_CLASS_COUNTS = 1_000_000
-# Cohorts are fitted in waves of about this many models, which bounds what a pass broadcasts and returns.
-MODELS_PER_WAVE = 256
+REHEARSAL_ROWS = 1 << 15
+MAX_REHEARSAL_STEPS = 300
 MAX_PASSES = 100
+MAX_MODELS = 20_000
+# Large cohorts converge in waves of about this many models, which bounds what a pass sends and returns.
+MODELS_PER_WAVE = 256
+ROWS_AT_ONCE = 2048
 
-_GRAM = -1
 _NO_FOLD = -1
-_N_TOTALS = 4
-
-
-@dataclass(frozen=True)
-class Design:
-    """The terms of a cohort's models: its features, or their similarities to landmarks, and a constant.
+_REHEARSED = (
+    "cohort bigint, model bigint, landmarks array<double>, weights array<double>, intercept double, objective double, "
+    "n_train bigint, fold_accuracy double, variances array<double>, "
+    "start array<double>, rounding double, curvature array<double>, gram array<double>"
+)
 
-    The penalty applies to coordinates in ``basis``.
-    """
-
-    basis: np.ndarray
-    landmarks: np.ndarray | None = None
-    gamma: float = 0.0
-
-    def terms(self, points: np.ndarray) -> np.ndarray:
-        """One row of terms per point."""
-        if self.landmarks is not None:
-            squared = (points**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1) - 2 * points @ self.landmarks.T
-            points = np.exp(-self.gamma * squared)
-        return np.column_stack([points, np.ones(len(points))])
+ClassCounts = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model. ``covariance`` is given for an unpenalised fit whose optimum is finite and unique."""
+    """A fitted model. ``variances`` are given for an unpenalised fit whose optimum is finite and unique."""
 
-    setting: Setting
+    landmarks: list[float]
     weights: list[float]
     intercept: float
     objective: float
     n_train: int
     fold_accuracy: float
-    covariance: np.ndarray | None
+    variances: list[float] | None
 
 
 def fit_linear_models(
-    train: DataFrame, loss: Loss, settings: Sequence[Setting], design_of: Callable[[int], Design] | None = None
-) -> dict[int, list[Fit]]:
+    train: DataFrame, loss: Loss, settings: Sequence[Setting], kernel: RadialKernel | None = None
+) -> dict[int, dict[Setting, Fit]]:
     """Fit every setting for every cohort that has both labels. Settings with a fold need a ``fold`` column."""
-    plain = Design(np.eye(len(feature_names(train)) + 1))
     fold = F.col("fold") if any(setting.fold is not None for setting in settings) else F.lit(0)
-    fits = {}
-    with cached(spread(train.select("cohort", "features", "label", fold.alias("fold")))) as rows:
-        counts = defaultdict(lambda: defaultdict(lambda: np.zeros(2)))
-        for row in collect_bounded(rows.groupBy("cohort", "fold", "label").count(), MAX_CLASS_COUNTS, "class counts"):
-            counts[row.cohort][row.fold][row.label] = row["count"]
-        cohorts = sorted(cohort for cohort, folds in counts.items() if sum(folds.values()).all())
-        for wave in batched(cohorts, max(1, MODELS_PER_WAVE // len(settings))):
-            problems = {
-                cohort: _Problem(design_of(cohort) if design_of else plain, counts[cohort], loss, settings)
-                for cohort in wave
-            }
-            _solve(rows, loss, problems)
-            fits |= {cohort: problem.fits() for cohort, problem in problems.items()}
+    rows = train.select("cohort", "row_id", "features", "label", fold.alias("fold"))
+    counts = _class_counts(rows, MAX_MODELS // len(settings))
+    large = [cohort for cohort, folds in counts.items() if _size(folds) > REHEARSAL_ROWS]
+    rehearsed = _rehearse(rows, loss, settings, kernel, counts)
+    rehearsed = materialize(rehearsed) if large else rehearsed
+
+    fits = {cohort: {} for cohort in counts}
+    results = rehearsed.select("cohort", "model", *(field.name for field in fields(Fit)))
+    for cohort, model, *fit in sorted(collect_bounded(results, MAX_MODELS, "models")):
+        fits[cohort][settings[model]] = Fit(*fit)
+    for wave in batched(large, max(1, MODELS_PER_WAVE // len(settings))):
+        in_wave, problems = F.col("cohort").isin(*wave), {}
+        for cohort, states in runs(rehearsed.where(in_wave).toArrow(), "cohort"):
+            landmarks = matrix(states["landmarks"])[0].reshape(-1, len(feature_names(train)))
+            problems[cohort] = _Problem.resume(states, Design.of(landmarks, kernel), counts[cohort], loss, settings)
+        _converge(rows.where(in_wave).drop("row_id"), loss, problems)
+        fits |= {cohort: dict(zip(settings, problem.fits(), strict=True)) for cohort, problem in problems.items()}
     return fits
 
 
+def _class_counts(rows: DataFrame, max_cohorts: int) -> dict[int, ClassCounts]:
+    """For each cohort with both labels, the sizes of the two classes in every fold."""
+    per_fold = rows.groupBy("cohort", "fold").agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
+    cohorts = per_fold.groupBy("cohort").agg(
+        F.collect_list(F.struct("fold", F.expr("array(n - positive, positive)").alias("sizes"))).alias("folds"),
+        F.sum("positive").between(1, F.sum("n") - 1).alias("has_both"),
+    )
+    found = sorted(collect_bounded(cohorts.where("has_both"), max_cohorts, "cohorts"))
+    return {row.cohort: {each["fold"]: np.array(each["sizes"]) for each in row.folds} for row in found}
+
+
+def _size(counts: ClassCounts) -> int:
+    return int(sum(counts.values()).sum())
+
+
 class _Problem:
-    """The state of all models of one cohort between passes."""
+    """The state of some models of one cohort between steps."""
 
-    def __init__(self, design: Design, counts: dict[int, np.ndarray], loss: Loss, settings: Sequence[Setting]):
-        self.design, self.gram = design, None
+    def __init__(self, design: Design, gram: np.ndarray, counts: ClassCounts, loss: Loss, settings: Sequence[Setting]):
+        self.design, self.gram = design, gram
         self.held_out = [counts.get(setting.fold, np.zeros(2)) for setting in settings]
         self.trained = [sum(counts.values()) - held_out for held_out in self.held_out]
-        self.descents = [Descent(setting, loss, design.basis.shape[1]) for setting in settings]
-        self.reached: dict[int, tuple[float, float]] = {}
+        self.descents = [Descent(setting, loss, gram) for setting in settings]
+
+    @classmethod
+    def resume(cls, states: pa.Table, design: Design, counts: ClassCounts, loss: Loss, settings: Sequence[Setting]):
+        """Start where the rehearsal ended."""
+        states, shape = states.sort_by("model"), design.basis.shape
+        problem = cls(design, matrix(states["gram"][:1]).reshape(shape), counts, loss, settings)
+        starts = matrix(states["start"]), states["rounding"].to_numpy(), matrix(states["curvature"])
+        for descent, start, rounding, curvature in zip(problem.descents, *starts, strict=True):
+            descent.trial, descent.rounding, descent.curvature = start, rounding, curvature.reshape(shape).copy()
+        return problem
 
     def trials(self) -> dict[str, np.ndarray] | None:
-        """What a task needs to evaluate the unfinished models, with one column or entry per model."""
+        """What a task needs to evaluate the unfinished models, with a row or an entry per model."""
         active = {model: descent for model, descent in enumerate(self.descents) if not descent.done}
         if not active:
             return None
         return {
             "models": np.array(list(active)),
-            "coefficients": self.design.basis @ np.column_stack([descent.trial for descent in active.values()]),
+            "coefficients": np.array([descent.trial for descent in active.values()]) @ self.design.basis.T,
             "rounding": np.array([descent.rounding for descent in active.values()]),
             "fold": np.array([_NO_FOLD if d.setting.fold is None else d.setting.fold for d in active.values()]),
-            "class_weights": np.column_stack([self._class_weights(model) for model in active]),
+            "class_weights": np.array([self._class_weights(model) for model in active]),
         }
 
     def _class_weights(self, model: int) -> np.ndarray:
         sizes = self.trained[model]
         return sizes.mean() / np.maximum(sizes, 1) if self.descents[model].setting.balanced else np.ones(2)
 
-    def absorb(self, model: int, sums: np.ndarray) -> None:
-        """Take in one result of a pass."""
-        if model == _GRAM:
-            self.gram = sums.reshape(self.design.basis.shape[1], -1)
-            return
-        descent, (rounded_loss, exact_loss, gap, n_right) = self.descents[model], sums[:_N_TOTALS]
-        if descent.advance(rounded_loss, gap, sums[_N_TOTALS:], self.gram):
-            self.reached[model] = descent.setting.c * exact_loss + descent.penalty(descent.point), n_right
-
-    def fits(self) -> list[Fit]:
+    def fits(self) -> Iterator[Fit]:
         """The best point of every model."""
-        fits = []
-        for model, descent in enumerate(self.descents):
-            # A converged Newton step is safe to take unseen, and doubles the number of correct digits.
-            point = descent.trial if descent.done and descent.loss.name == "log" else descent.point
-            *weights, intercept = (self.design.basis @ point).tolist()
-            objective, n_right = map(float, self.reached[model])
-            accuracy = n_right / max(int(self.held_out[model].sum()), 1)
-            n_train = int(self.trained[model].sum())
-            fits.append(Fit(descent.setting, weights, intercept, objective, n_train, accuracy, self._covariance(descent)))
-        return fits
-
-    def _covariance(self, descent: Descent) -> np.ndarray | None:
-        """If the classes are separable, every further step still moves some row's logit by about 1."""
-        if descent.setting.penalty != "none" or not descent.done or descent.step @ self.gram @ descent.step > 0.5:
-            return None
-        free = slice(descent.n_free)
-        norms = np.sqrt(self.gram.diagonal()[free])
-        if not norms.all() or np.linalg.eigvalsh(self.gram[free, free] / np.outer(norms, norms))[0] < 1e-11:
-            return None
-        return np.linalg.inv(descent.curvature[free, free])
+        for descent, trained, held_out in zip(self.descents, self.trained, self.held_out, strict=True):
+            *weights, intercept = (self.design.basis @ descent.best_point()).tolist()
+            variances = descent.variances(self.gram)
+            yield Fit(
+                landmarks=self.design.landmarks.ravel().tolist(),
+                weights=weights,
+                intercept=intercept,
+                objective=float(descent.objective),
+                n_train=int(trained.sum()),
+                fold_accuracy=float(descent.n_right / max(held_out.sum(), 1)),
+                variances=None if variances is None else variances[: len(weights)].tolist(),
+            )
+
+
+def _rehearse(
+    rows: DataFrame, loss: Loss, settings: Sequence[Setting], kernel: RadialKernel | None, counts: dict[int, ClassCounts]
+) -> DataFrame:
+    """One row per cohort and setting: the fit to the cohort's sample and, for a large cohort, where to go on."""
+    spark, max_steps = rows.sparkSession, MAX_REHEARSAL_STEPS
+    n_shares = min(len(settings), -(-spark.sparkContext.defaultParallelism // max(len(counts), 1)))
+    rates = [(cohort, REHEARSAL_ROWS / _size(folds)) for cohort, folds in counts.items()]
+    samples = (
+        rows.join(F.broadcast(small_frame(spark, rates, "cohort bigint, rate double")), "cohort")
+        .withColumn("draw", uniform("rehearsal", "row_id"))
+        .where(F.col("draw") < F.col("rate"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    )
+
+    def rehearse(sample: pa.Table) -> Iterator[dict]:
+        cohort, share, rate = (sample[name][0].as_py() for name in ("cohort", "share", "rate"))
+        sample, scale = sample.sort_by("draw"), _size(counts[cohort]) / len(sample)
+        points = matrix(sample["features"])
+        design = Design.of(kernel.pick_landmarks(points) if kernel else points[:0], kernel)
+        pieces = list(_pieces(sample, design))
+        gram = scale * sum(block_gram(terms, design.basis) for terms, _ in pieces)
+        problem = _Problem(design, gram, counts[cohort], loss, settings[share::n_shares])
+        for _ in range(max_steps):
+            if not (trials := problem.trials()):
+                break
+            sums = scale * sum(block_sums(loss.name, terms, design.basis, piece, trials) for terms, piece in pieces)
+            for model, vector in zip(trials["models"], sums, strict=True):
+                problem.descents[model].advance(vector)
+        for number, (fit, descent) in enumerate(zip(problem.fits(), problem.descents, strict=True)):
+            model = share + number * n_shares
+            # A sample may be separable where the cohort is not; its runaway estimate would be a poor start.
+            ran_away = descent.setting.penalty == "none" and fit.variances is None
+            row = vars(fit) | {
+                "cohort": cohort,
+                "model": model,
+                "start": descent.best_point() * (not ran_away),
+                "rounding": descent.rounding,
+                "curvature": descent.curvature.ravel() if rate < 1 else None,
+                "gram": gram.ravel() if rate < 1 and model == 0 else None,
+            }
+            yield {name: [value] for name, value in row.items()}
 
+    return blocks.apply_to_groups(samples, ["cohort", "share"], rehearse, StructType.fromDDL(_REHEARSED))
 
-def _solve(rows: DataFrame, loss: Loss, problems: dict[int, _Problem]) -> None:
+
+def _pieces(rows: pa.Table, design: Design) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        piece = rows.slice(start, ROWS_AT_ONCE)
+        yield design.terms(matrix(piece["features"])), piece
+
+
+def _converge(rows: DataFrame, loss: Loss, problems: dict[int, _Problem]) -> None:
+    """Pass over all rows until every model is done."""
     designs = rows.sparkSession.sparkContext.broadcast({cohort: vars(p.design) for cohort, p in problems.items()})
-    n_tasks = rows.rdd.getNumPartitions()
-    for number in range(MAX_PASSES):
-        trials = {cohort: trial for cohort, problem in problems.items() if (trial := problem.trials())}
-        if not trials:
-            break
-        evaluate = partial(_evaluate, loss=loss.name, designs=designs, trials=trials, with_gram=number == 0)
-        partials = rows.mapInArrow(evaluate, "cohort bigint, model bigint, vector array<double>")
-        sums = blocks.sum_vectors(partials, ["cohort", "model"], n_tasks).toArrow().sort_by("model")
-        for cohort, model, vector in zip(*sums.columns, strict=True):
-            problems[cohort.as_py()].absorb(model.as_py(), vector.values.to_numpy())
+    with cached(spread(rows)) as held:
+        n_tasks = held.rdd.getNumPartitions()
+        for _ in range(MAX_PASSES):
+            trials = {cohort: some for cohort, problem in problems.items() if (some := problem.trials())}
+            if not trials:
+                break
+            evaluate = partial(_partition_sums, loss=loss.name, designs=designs, trials=trials)
+            partials = held.mapInArrow(evaluate, "cohort bigint, model bigint, vector array<double>")
+            sums = blocks.sum_vectors(partials, ["cohort", "model"], n_tasks).toArrow()
+            for cohort, model, vector in zip(*sums.columns, strict=True):
+                problems[cohort.as_py()].descents[model.as_py()].advance(vector.values.to_numpy())
     designs.unpersist()
 
 
-def _evaluate(
-    batches: Iterator[pa.RecordBatch], loss: str, designs: Broadcast, trials: dict, with_gram: bool
+def _partition_sums(
+    batches: Iterator[pa.RecordBatch], loss: str, designs: Broadcast, trials: dict
 ) -> Iterator[pa.RecordBatch]:
-    """Sum one partition's contributions to every model."""
-    sums, grams = defaultdict(float), defaultdict(float)
+    sums = defaultdict(float)
     for cohort, rows in (run for batch in batches for run in runs(batch, "cohort") if run[0] in trials):
         design = Design(**designs.value[cohort])
-        terms = design.terms(matrix(rows["features"]))
-        sums[cohort] += _block_sums(loss, terms, design.basis, rows, trials[cohort])
-        if with_gram:
-            coordinates = terms @ design.basis
-            grams[cohort] += (coordinates.T @ coordinates).reshape(1, -1)
-    results = [(cohort, trials[cohort]["models"], vectors) for cohort, vectors in sums.items()]
-    for cohort, models, vectors in results + [(cohort, [_GRAM], gram) for cohort, gram in grams.items()]:
+        for terms, piece in _pieces(rows, design):
+            sums[cohort] += block_sums(loss, terms, design.basis, piece, trials[cohort])
+    for cohort, vectors in sums.items():
+        models = trials[cohort]["models"]
         yield pa.record_batch({"cohort": [cohort] * len(models), "model": models, "vector": list_column(vectors)})
-
-
-def _block_sums(loss: str, terms: np.ndarray, basis: np.ndarray, rows: pa.Table, trial: dict) -> np.ndarray:
-    """Per model: rounded loss, exact loss, duality gap, right held-out predictions, then the derivatives."""
-    label = rows["label"].to_numpy()
-    held_out = rows["fold"].to_numpy()[:, None] == trial["fold"]
-    weight = trial["class_weights"][label] * ~held_out
-    sign = 2.0 * label[:, None] - 1
-    output = terms @ trial["coefficients"]
-    n_right = (held_out & ((output > 0) == (sign > 0))).sum(axis=0)
-    if loss == "log":
-        rounded = exact = np.logaddexp(0, -sign * output)
-        pull, gap = -np.expm1(-exact), 0.0
-        coordinates = terms @ basis
-        second = [((coordinates.T * bend) @ coordinates).ravel() for bend in (weight * pull * (1 - pull)).T]
-    else:
-        shortfall, rounding = 1 - sign * output, trial["rounding"]
-        pull, exact = np.clip(0.5 + shortfall / (2 * rounding), 0, 1), np.maximum(shortfall, 0)
-        rounded, gap = pull * (shortfall + rounding * (1 - pull)), exact - pull * shortfall
-        second = np.empty((len(rounding), 0))
-    totals = [(weight * values).sum(axis=0) for values in (rounded, exact, gap)]
-    return np.column_stack([*totals, n_right, -(weight * pull * sign).T @ terms @ basis, second])

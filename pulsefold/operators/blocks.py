@@ -4,7 +4,7 @@ A *work* function takes two Arrow tables, some rows of one key and all lookup ro
 yields dictionaries of output columns. Keys that are absent from either side yield nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pulsefold.execution import broadcast_if_small
 from pulsefold.functions.hashing import random_index, uniform
 from pulsefold.operators.arrays import matrix, runs
 
-type Work = Callable[[pa.Table, pa.Table], Iterator[Mapping]]
+Work = Callable[[pa.Table, pa.Table], Iterator[Mapping]]
 
 BLOCK_ROWS = 1 << 15
 BROADCAST_BYTES = 1 << 27
@@ -36,12 +36,28 @@ def _conform(columns: Mapping, schema: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in schema.names}, schema=schema)
 
 
-def grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _table(pieces: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
+    return pa.concat_tables([schema.empty_table(), *(_conform(piece, schema) for piece in pieces)]).combine_chunks()
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
+def apply_to_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterable[Mapping]], schema: StructType
+) -> DataFrame:
+    """Run work on each whole group. The caller has to have bounded the size of the groups."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return _table(work(group), arrow_schema)
+
+    return _grouped(rows, keys).applyInArrow(run, schema)
+
+
 def cogroup_blocks(
     rows: DataFrame,
     lookup: DataFrame,
@@ -61,11 +77,10 @@ def cogroup_blocks(
     n_blocks = F.coalesce("n_blocks", F.lit(1))
 
     def in_blocks(frame: DataFrame, block: Column) -> GroupedData:
-        return grouped(frame.join(crowded, keys, "left").withColumn("block", block).drop("n_blocks"), [*keys, "block"])
+        return _grouped(frame.join(crowded, keys, "left").withColumn("block", block).drop("n_blocks"), [*keys, "block"])
 
     def run(block: pa.Table, entries: pa.Table) -> pa.Table:
-        pieces = work(block, entries) if len(block) and len(entries) else ()
-        return pa.concat_tables([arrow_schema.empty_table(), *(_conform(piece, arrow_schema) for piece in pieces)])
+        return _table(work(block, entries) if len(block) and len(entries) else (), arrow_schema)
 
     salted = in_blocks(rows, random_index("block", "row_id", n_blocks))
     copied = in_blocks(lookup, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
@@ -86,9 +101,11 @@ def apply_by_key(
     ``lookup_row_bytes`` bounds the size of one lookup row. A table that may exceed the broadcast budget
     goes through :func:`cogroup_blocks` instead.
     """
-    if lookup.count() * lookup_row_bytes > BROADCAST_BYTES:
+    max_rows = BROADCAST_BYTES // lookup_row_bytes
+    head = lookup.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
         return cogroup_blocks(rows, lookup, [key], work, schema, block_rows)
-    shared, arrow_schema = rows.sparkSession.sparkContext.broadcast(lookup.toArrow()), to_arrow_schema(schema)
+    shared, arrow_schema = rows.sparkSession.sparkContext.broadcast(head), to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = dict(runs(shared.value.combine_chunks(), key))
@@ -105,10 +122,8 @@ def summarise_sample(
 ) -> DataFrame:
     """One row per key, made by ``summarise`` from the features of about ``size`` of its rows and its row count.
 
-    Samples only place cut points and landmarks. They are never empty, and depend on row ids alone.
+    Samples only place cut points. They are never empty, and depend on row ids alone.
     """
-    schema = extend_schema(examples.select(key), added)
-    arrow_schema = to_arrow_schema(schema)
     sizes = examples.groupBy(key).agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_id"))
     sample = (
         examples.select(key, "row_id", "features", uniform("sample", key, "row_id").alias("draw"))
@@ -116,11 +131,11 @@ def summarise_sample(
         .where((F.col("draw") * F.col("n_rows") < size) | (F.col("row_id") == F.col("first_id")))
     )
 
-    def run(drawn: pa.Table) -> pa.Table:
+    def work(drawn: pa.Table) -> Iterator[dict]:
         summary = summarise(matrix(drawn.sort_by("draw")["features"]), drawn["n_rows"][0].as_py())
-        return _conform({key: drawn[key][:1], **{name: [value] for name, value in summary.items()}}, arrow_schema)
+        yield {key: drawn[key][:1]} | {name: [value] for name, value in summary.items()}
 
-    return sample.groupBy(key).applyInArrow(run, schema)
+    return apply_to_groups(sample, [key], work, extend_schema(examples.select(key), added))
 
 
 def sum_vectors(partials: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:

@@ -95,7 +95,7 @@ def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
             "feature array<int>, threshold array<double>, left array<int>",
         )
         schema = blocks.extend_schema(pending, "child string")
-        placed = materialize(blocks.apply_by_key(pending, materialize(cuts), "cell", _place, schema, 32 * SAMPLE_ROWS))
+        placed = materialize(blocks.apply_by_key(pending, cuts, "cell", _place, schema, 32 * SAMPLE_ROWS))
         too_large = (F.count("*") > CELL_TOLERANCE * cell_rows) & F.lit(len(levels) + 1 < MAX_LEVELS)
         boxes = placed.groupBy("cell", "child").agg(
             F.count("*").alias("n_rows"),
@@ -106,7 +106,7 @@ def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
         levels.append(materialize(boxes))
         placed = placed.drop("cell").withColumnRenamed("child", "cell")
         divided = levels[-1].where("divided").select(F.col("child").alias("cell"))
-        if divided.count() == 0:
+        if divided.isEmpty():
             return stack([*settled, placed]), levels
         divided = broadcast_if_small(divided)
         settled.append(placed.join(divided, "cell", "anti"))

@@ -6,7 +6,7 @@ tests compare the Spark jobs with them; no job runs them.
 
 from collections.abc import Iterable
 
-from pulsefold.schema import EXAM_FEATURES, STUDY_COLUMNS
+from pulsefold.schema import CLINICAL, EXAM_FEATURES, STUDY_COLUMNS
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
@@ -59,6 +59,9 @@ LABELLED_STUDY = f"""study AS (
     SELECT *, (ten_year_chd > 0)::INT AS label, if(md5('42:' || person_id) < '3333', 'test', 'train') AS split
     FROM followups WHERE {each("{0} IS NOT NULL", STUDY_COLUMNS, " AND ")})"""
 
+LABELLED_EXTRACT = f"""records AS (
+    SELECT *, (target > 0)::INT AS label FROM recoded_exams WHERE {each("{0} IS NOT NULL", CLINICAL, " AND ")})"""
+
 SCORED_ASSESSMENTS = """scored AS (
     SELECT a.*, site_id, (target > 0)::INT AS label, (probability > 0.5)::INT AS prediction
     FROM (SELECT DISTINCT * FROM assessments) a JOIN exams USING (exam_id)

@@ -70,6 +70,12 @@ def site_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select("site_id", F.col("place").alias("row_no"), "exam_id", *CLINICAL)
 
 
+def usable_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the exams mildly: drop the sparse columns, then the exams that are nearly empty without them."""
+    exams = read_table(spark, data_dir, "exams").select("exam_id", "site_id", *WELL_FILLED)
+    return exams.dropna(thresh=MIN_FILLED, subset=list(WELL_FILLED))
+
+
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the modelling table: the nine features of every complete exam as a vector, beside its label."""
     return exam_examples(spark, data_dir).select(F.col("row_id").alias("exam_id"), "site_id", "features", "label")

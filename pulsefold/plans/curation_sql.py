@@ -41,6 +41,8 @@ SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY exam_id)::INT A
 FROM exams QUALIFY row_no <= 5
 """
 
+USABLE_EXAMS = f"SELECT exam_id, site_id, {', '.join(WELL_FILLED)} FROM exams WHERE {filled(WELL_FILLED)} >= 3"
+
 COMPLETE_CASES = f"""
 WITH {LABELLED_EXAMS}
 SELECT exam_id, site_id, [{each("{0}::DOUBLE", EXAM_FEATURES)}] AS features, label FROM labelled

@@ -44,11 +44,21 @@ def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.sketch_curve(scored_assessments(spark, data_dir), CURVE)
 
 
+def calculator_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one row per calculator with its accuracy, AUC and F1 on the test exams."""
+    tested = scored_assessments(spark, data_dir).where(F.col("phase") == "test")
+    return roc.outcomes_with_auc(tested, ["calculator"]).select(
+        "calculator",
+        metrics.n_cases().alias("n_test"),
+        metrics.accuracy().alias("accuracy"),
+        "auc",
+        metrics.f1().alias("f1"),
+    )
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the calculators by accuracy, AUC and F1 on the test exams."""
-    tested = scored_assessments(spark, data_dir).where(F.col("phase") == "test")
-    measured = roc.outcomes_with_auc(tested, ["calculator"]).withColumns({"accuracy": metrics.accuracy(), "f1": metrics.f1()})
-    scores = measured.unpivot("calculator", ["accuracy", "auc", "f1"], "metric", "score")
+    scores = calculator_scoreboard(spark, data_dir).unpivot("calculator", ["accuracy", "auc", "f1"], "metric", "score")
     place = F.rank().over(Window.partitionBy("metric").orderBy(comparable(F.col("score")).desc_nulls_last()))
     return scores.withColumn("place", F.when(F.isnotnull("score"), place))
 

@@ -72,12 +72,16 @@ WINDOW curve AS (PARTITION BY calculator, phase), falling AS (PARTITION BY calcu
 
 ROC_AUC = f"WITH {SCORED_ASSESSMENTS} {_areas('calculator, phase, site_id')}"
 
-MODEL_COMPARISON = f"""
+CALCULATOR_SCOREBOARD = f"""
 WITH {SCORED_ASSESSMENTS}, areas AS ({_areas("calculator, phase")}),
-counts AS (SELECT calculator, phase, {OUTCOME_COUNTS} FROM scored WHERE phase = 'test' GROUP BY ALL),
-scores AS (
-    SELECT calculator, unnest(['accuracy', 'f1', 'auc']) AS metric, unnest([{ACCURACY}, {F1}, auc]) AS score
-    FROM counts JOIN areas USING (calculator, phase))
+counts AS (SELECT calculator, phase, count(*) AS n_test, {OUTCOME_COUNTS} FROM scored WHERE phase = 'test' GROUP BY ALL)
+SELECT calculator, n_test, {ACCURACY} AS accuracy, auc, {F1} AS f1 FROM counts JOIN areas USING (calculator, phase)
+"""
+
+MODEL_COMPARISON = f"""
+WITH scores AS (
+    SELECT calculator, unnest(['accuracy', 'f1', 'auc']) AS metric, unnest([accuracy, f1, auc]) AS score
+    FROM ({CALCULATOR_SCOREBOARD}))
 SELECT *, CASE WHEN score IS NOT NULL
                THEN rank() OVER (PARTITION BY metric ORDER BY round(score, 9) DESC NULLS LAST) END::INT AS place
 FROM scores

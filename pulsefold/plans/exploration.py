@@ -8,13 +8,14 @@ from pulsefold.functions.arithmetic import percent
 from pulsefold.functions.cells import recode
 from pulsefold.operators import correlation, distributions, profiling, summaries, tabulation
 from pulsefold.operators.reshaping import melt
-from pulsefold.plans.cohorts import clean_exams, labelled_exams, labelled_study
+from pulsefold.plans.cohorts import clean_exams, labelled_exams, labelled_extract, labelled_study
 from pulsefold.schema import (
     CLINICAL,
     CODED,
     EXAM_CATEGORIES,
     EXAM_FEATURES,
     EXAM_MEASUREMENTS,
+    FINDINGS,
     MAIN_RISK_FACTORS,
     RISK_FACTORS,
     STUDY_COLUMNS,
@@ -66,6 +67,12 @@ def category_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabulation.crosstabs(labelled_exams(spark, data_dir), EXAM_CATEGORIES, ["site_id"])
 
 
+def extract_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross all eight categorical features of the extract with the diagnosis, in the extract's own codes."""
+    diagnosed = labelled_extract(spark, data_dir).withColumn("label", 1 - F.col("label"))
+    return tabulation.crosstabs(diagnosed, [name for name in FINDINGS if name in CODED])
+
+
 def age_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the study's people by year of age and ten-year outcome."""
     return labelled_study(spark, data_dir).groupBy("age", "label").agg(F.count("*").alias("n"))
@@ -118,6 +125,17 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.rank_against_label(found, EXAM_FEATURES, ["site_id"])
 
 
+def extract_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all 13 features of the extract by their correlation with its label, which is 1 for healthy."""
+    found = correlation.correlate(labelled_extract(spark, data_dir), [(feature, "label") for feature in FINDINGS])
+    return correlation.rank_against_label(found, FINDINGS)
+
+
+def study_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the cleaned study's risk factors with each other and with the ten-year outcome."""
+    return correlation.correlate_all(labelled_study(spark, data_dir), [*RISK_FACTORS, "label"])
+
+
 def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of risk factors so strongly correlated that a model needs only one of them."""
     return correlation.strongly_correlated(labelled_study(spark, data_dir), RISK_FACTORS, REDUNDANT_BEYOND)

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`pulsefold.plans.exploration` return, in DuckDB SQL."""
 
-from pulsefold.plans.cohorts_sql import LABELLED_EXAMS, LABELLED_STUDY, cells, each, half_even, pearson
+from pulsefold.plans.cohorts_sql import LABELLED_EXAMS, LABELLED_EXTRACT, LABELLED_STUDY, cells, each, half_even, pearson
 from pulsefold.plans.exploration import FACTOR_LEVELS
 from pulsefold.schema import (
     CLINICAL,
@@ -8,6 +8,7 @@ from pulsefold.schema import (
     EXAM_CATEGORIES,
     EXAM_FEATURES,
     EXAM_MEASUREMENTS,
+    FINDINGS,
     MAIN_RISK_FACTORS,
     RISK_FACTORS,
     STUDY_COLUMNS,
@@ -63,6 +64,12 @@ SELECT site_id, column_name, v::INT AS code,
 FROM {cells("labelled", EXAM_CATEGORIES, "site_id, label")} GROUP BY ALL
 """
 
+EXTRACT_CROSSTABS = f"""
+WITH {LABELLED_EXTRACT}
+SELECT column_name, v::INT AS code, count(*) FILTER (label = 1) AS n_healthy, count(*) FILTER (label = 0) AS n_diseased
+FROM {cells("records", CODED, "label")} WHERE column_name <> 'target' GROUP BY ALL
+"""
+
 AGE_BY_OUTCOME = f"WITH {LABELLED_STUDY} SELECT age, label, count(*) AS n FROM study GROUP BY ALL"
 
 _LEVEL_NAMES = ", ".join(
@@ -114,6 +121,22 @@ ranked AS (
 
 LABEL_CORRELATIONS = f"WITH {_LABEL_CORRELATIONS} SELECT * FROM ranked"
 
+EXTRACT_LABEL_CORRELATIONS = f"""
+WITH {LABELLED_EXTRACT},
+against_label AS (
+    SELECT column_name AS feature, column_no, count(*) AS n, {pearson("v", "label")} AS r
+    FROM {cells("records", FINDINGS, "label")} GROUP BY ALL)
+SELECT feature, n, r, CASE WHEN r IS NOT NULL THEN
+       row_number() OVER (ORDER BY round(abs(r), 9) DESC NULLS LAST, column_no) END::INT AS place
+FROM against_label
+"""
+
+STUDY_CORRELATIONS = f"""
+WITH {LABELLED_STUDY}, measured AS {cells("study", [*RISK_FACTORS, "label"], "person_id")}
+SELECT x.column_name AS x_column, y.column_name AS y_column, count(*) AS n, {pearson("x.v", "y.v")} AS r
+FROM measured x JOIN measured y USING (person_id) GROUP BY ALL
+"""
+
 REDUNDANT_FEATURES = f"""
 WITH {LABELLED_STUDY}, measured AS {cells("study", RISK_FACTORS, "person_id, label")}
 SELECT x.column_name AS x_feature, y.column_name AS y_feature, {pearson("x.v", "y.v")} AS r,

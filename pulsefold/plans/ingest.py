@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.execution import cached, concurrently, output_folder
+from pulsefold.execution import cached, concurrently, output_folder, stack_named
 from pulsefold.functions.arithmetic import percent
 from pulsefold.sources import archive, site_csv, symbolic
 from pulsefold.sources.deliveries import distinct_deliveries, latest_deliveries, quarantine
@@ -13,14 +13,12 @@ from pulsefold.sources.outputs import publish
 from pulsefold.sources.tables import read_table
 
 
-def load_entries(
-    entries: DataFrame, to_records: Callable[[DataFrame], DataFrame], output_dir: str, position: str = "line_no"
-) -> DataFrame:
+def load_entries(entries: DataFrame, to_records: Callable[[DataFrame], DataFrame], output_dir: str) -> DataFrame:
     """Publish judged lines or records as ``cohort``, divided by site, and ``quarantine``; return the cohort."""
     with cached(entries) as judged:
         writes = {
             "cohort": lambda: publish(to_records(judged), f"{output_dir}/cohort", ["site_id"]),
-            "quarantine": lambda: publish(quarantine(judged, position), f"{output_dir}/quarantine"),
+            "quarantine": lambda: publish(quarantine(judged), f"{output_dir}/quarantine"),
         }
         return concurrently(entries.sparkSession, writes)["cohort"]
 
@@ -40,7 +38,22 @@ def symbolic_files_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 def archive_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the 14 studied columns from full archive records, setting broken and cut-off ones aside."""
     deliveries = distinct_deliveries(read_table(spark, data_dir, "archive_files"))
-    return load_entries(archive.entries(deliveries), archive.records, output_folder(spark, output_dir), "record_no")
+    return load_entries(archive.entries(deliveries), archive.records, output_folder(spark, output_dir))
+
+
+def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the three loads set aside, per site, format and reason, to show where mending pays most."""
+    entries = {
+        "csv": site_csv.entries(latest_deliveries(read_table(spark, data_dir, "site_files"))),
+        "symbolic": symbolic.entries(distinct_deliveries(read_table(spark, data_dir, "symbolic_files"))),
+        "archive": archive.entries(distinct_deliveries(read_table(spark, data_dir, "archive_files"))),
+    }
+    refused = {name: quarantine(judged).select("site_id", "reason", "file_id") for name, judged in entries.items()}
+    return (
+        stack_named(refused, "file_format")
+        .groupBy("site_id", "file_format", "reason")
+        .agg(F.count("*").alias("n_refused"), F.count_distinct("file_id").alias("n_files"))
+    )
 
 
 def site_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:

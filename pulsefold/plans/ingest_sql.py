@@ -37,25 +37,31 @@ _GOOD_FIELDS = " AND ".join(
     f"(fields[{i}] IN ('', '?') OR {_is_value(f'fields[{i}]', name)})" for i, name in enumerate(CLINICAL, start=1)
 )
 
-SITE_FILES_COHORT = f"""
-WITH files AS (
+_LATEST_FILES = """files AS (
     SELECT * FROM site_files
-    QUALIFY row_number() OVER (PARTITION BY site_id, file_name ORDER BY delivered_at DESC, file_id DESC) = 1),
-{_CSV_LINES}
+    QUALIFY row_number() OVER (PARTITION BY site_id, file_name ORDER BY delivered_at DESC, file_id DESC) = 1)"""
+
+_CSV_VERDICTS = f"""{_CSV_LINES},
+statuses AS (
+    SELECT file_id, site_id, CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN header = {_NAMES} THEN 'ok'
+                                  ELSE 'bad_header' END AS status
+    FROM headed),
+judged AS (
+    SELECT file_id, CASE WHEN trim(line, ' ') = '' THEN 'blank' WHEN len(fields) <> 14 THEN 'wrong_width'
+                         WHEN {_GOOD_FIELDS} THEN 'valid' ELSE 'bad_value' END AS verdict
+    FROM later WHERE header = {_NAMES})"""
+
+SITE_FILES_COHORT = f"""
+WITH {_LATEST_FILES}, {_CSV_LINES}
 SELECT file_id, line_no, site_id, {", ".join(_value(f"fields[{i + 1}]", name) for i, name in enumerate(CLINICAL))}
 FROM later WHERE header = {_NAMES} AND len(fields) = 14 AND {_GOOD_FIELDS}
 """
 
 SITE_FILES_VALIDATION = f"""
-WITH files AS (SELECT DISTINCT * FROM site_files), {_CSV_LINES},
-judged AS (
-    SELECT file_id, CASE WHEN trim(line, ' ') = '' THEN 'blank' WHEN len(fields) <> 14 THEN 'wrong_width'
-                         WHEN {_GOOD_FIELDS} THEN 'valid' ELSE 'bad_value' END AS verdict
-    FROM later WHERE header = {_NAMES})
-SELECT file_id, site_id,
-       CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN header = {_NAMES} THEN 'ok' ELSE 'bad_header' END AS status,
+WITH files AS (SELECT DISTINCT * FROM site_files), {_CSV_VERDICTS}
+SELECT file_id, site_id, status,
        {each("count(*) FILTER (verdict = '{0}') AS n_{0}", ["blank", "wrong_width", "bad_value", "valid"])}
-FROM headed LEFT JOIN judged USING (file_id) GROUP BY ALL
+FROM statuses LEFT JOIN judged USING (file_id) GROUP BY ALL
 """
 
 SITE_FILES_SCHEMA = rf"""
@@ -85,17 +91,22 @@ def _decoded(place: int, name: str) -> str:
     return f"CASE t[{place}] {' '.join(f'WHEN {word!r} THEN {code}' for word, code in WORDS[name].items())} END AS {name}"
 
 
-SYMBOLIC_FILES_COHORT = rf"""
-WITH files AS (SELECT DISTINCT file_id, site_id, regexp_split_to_array(body, '\r?\n') AS lines FROM symbolic_files),
+_SYMBOLIC_LINES = rf"""
+files AS (SELECT DISTINCT file_id, site_id, regexp_split_to_array(body, '\r?\n') AS lines FROM symbolic_files),
 tokenised AS (
     SELECT file_id, site_id, generate_subscripts(lines, 1)::INT AS line_no,
            regexp_extract_all(lower(regexp_replace(unnest(lines), '[^[:ascii:]]', '#', 'g')), '[^ \t]+') AS t
-    FROM files)
-SELECT file_id, line_no, site_id, {", ".join(_decoded(*each_one) for each_one in enumerate(FINDINGS, start=1))},
+    FROM files),
+judged AS (
+    SELECT *, len(t) = 15 AND {" AND ".join(_is_token(*column) for column in enumerate(FINDINGS, start=1))}
+              AND t[14] || ' ' || t[15] IN ('buff h', 'sick s1', 'sick s2', 'sick s3', 'sick s4', '? ?') AS is_valid
+    FROM tokenised)"""
+
+SYMBOLIC_FILES_COHORT = f"""
+WITH {_SYMBOLIC_LINES}
+SELECT file_id, line_no, site_id, {", ".join(_decoded(*column) for column in enumerate(FINDINGS, start=1))},
        list_position(['h', 's1', 's2', 's3', 's4'], t[15]) - 1 AS target
-FROM tokenised
-WHERE len(t) = 15 AND {" AND ".join(_is_token(*each_one) for each_one in enumerate(FINDINGS, start=1))}
-  AND t[14] || ' ' || t[15] IN ('buff h', 'sick s1', 'sick s2', 'sick s3', 'sick s4', '? ?')
+FROM judged WHERE is_valid
 """
 
 _ARCHIVE_RECORDS = rf"""
@@ -105,21 +116,43 @@ numbered AS (
     SELECT *, 1 + count(*) FILTER (token = 'name') OVER (
         PARTITION BY file_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS record_no
     FROM listed),
+gathered AS (
+    SELECT file_id, record_no::INT AS record_no, site_id, list(token ORDER BY place) AS t,
+           count(*) FILTER (regexp_full_match(token, {_NUMBER})) AS n_numbers
+    FROM numbered GROUP BY ALL),
 records AS (
-    SELECT file_id, record_no::INT AS record_no, site_id, list(token ORDER BY place)[:75] AS t
-    FROM numbered GROUP BY ALL
-    HAVING count(*) = 76 AND bool_or(token = 'name') AND count(*) FILTER (regexp_full_match(token, {_NUMBER})) = 75)"""
+    SELECT *, CASE WHEN t[-1] <> 'name' THEN 'cut_off' WHEN len(t) <> 76 THEN 'wrong_width'
+                   WHEN n_numbers <> 75 THEN 'bad_value'
+                   WHEN {" AND ".join(_is_value(f"t[{place}]", name) for name, place in POSITIONS.items())}
+                   THEN 'valid' ELSE 'not_whole' END AS verdict
+    FROM gathered)"""
 
 ARCHIVE_FILES_COHORT = f"""
 WITH {_ARCHIVE_RECORDS}
 SELECT file_id, record_no, site_id, {", ".join(_value(f"t[{place}]", name) for name, place in POSITIONS.items())}
-FROM records WHERE {" AND ".join(_is_value(f"t[{place}]", name) for name, place in POSITIONS.items())}
+FROM records WHERE verdict = 'valid'
+"""
+
+DELIVERY_QUARANTINE = f"""
+SELECT site_id, file_format, reason, count(*) AS n_refused, count(DISTINCT file_id) AS n_files
+FROM (
+    (WITH {_LATEST_FILES}, {_CSV_VERDICTS}
+     SELECT site_id, file_id, 'csv' AS file_format, coalesce(verdict, status) AS reason
+     FROM statuses LEFT JOIN judged USING (file_id))
+    UNION ALL
+    (WITH {_SYMBOLIC_LINES}
+     SELECT site_id, file_id, 'symbolic', if(len(t) = 15, 'bad_value', 'wrong_width')
+     FROM judged WHERE NOT is_valid AND NOT starts_with(t[1], '%'))
+    UNION ALL
+    (WITH {_ARCHIVE_RECORDS} SELECT site_id, file_id, 'archive', verdict FROM records))
+WHERE reason NOT IN ('ok', 'blank', 'valid') GROUP BY ALL
 """
 
 ARCHIVE_PROFILE = f"""
 WITH {_ARCHIVE_RECORDS},
 attributes AS (
-    SELECT site_id, generate_subscripts(t, 1)::INT AS attribute_no, nullif(unnest(t)::DOUBLE, -9) AS v FROM records)
+    SELECT site_id, unnest(range(1, 76))::INT AS attribute_no, nullif(unnest(t[:75])::DOUBLE, -9) AS v
+    FROM records WHERE verdict IN ('valid', 'not_whole'))
 SELECT site_id, attribute_no, count(*) AS n_records, count(*) - count(v) AS n_missing,
        {half_even("100 * n_missing", "n_records")} AS missing_pct,
        count(DISTINCT v) AS n_distinct, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean

@@ -7,11 +7,11 @@ from pulsefold.execution import materialize, spread
 from pulsefold.learning import inference, transfer
 from pulsefold.learning.bagging import ForestShape
 from pulsefold.learning.binning import Binned
-from pulsefold.learning.descent import Setting
 from pulsefold.learning.forest import Forest, feature_importance, grow_trees
 from pulsefold.learning.kernel import CalibratedSvm
 from pulsefold.learning.linear import Logistic, coefficient_table, coefficient_terms
 from pulsefold.learning.lineup import LINEUP
+from pulsefold.learning.objective import Setting
 from pulsefold.learning.search import with_folds
 from pulsefold.learning.selection import rank_features
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.execution import broadcast_if_small, concurrently, materialize, output_folder, spread, stack_named
-from pulsefold.functions.cells import filled_count
 from pulsefold.learning.lineup import LINEUP
 from pulsefold.learning.storage import Classifier
 from pulsefold.operators import metrics
@@ -79,16 +78,13 @@ def pooled_train_compare(spark: SparkSession, data_dir: str, output_dir: str | N
     return publish(comparison, f"{output_dir}/comparison")
 
 
-def score_visits(model_path: str, visits: DataFrame, keep: Sequence[str] = ("site_id",)) -> DataFrame:
+def score_visits(model_path: str, visits: DataFrame) -> DataFrame:
     """Score distinct raw visits with a saved classifier; nothing else is needed.
 
-    Visits with a gap in a feature stay in the result, with ``scorable`` false and no score.
+    Visits with a gap in a feature, or from a site without a model, stay in the result with ``scorable`` false.
     """
-    classifier = Classifier.load(visits.sparkSession, model_path)
-    features = classifier.scaler.features
-    scored = classifier.score(visits, "visit_id", keep)
-    incomplete = visits.where(filled_count(features) < len(features)).select("visit_id", *keep)
-    return scored.unionByName(incomplete, allowMissingColumns=True).withColumn("scorable", F.isnotnull("score"))
+    scored = Classifier.load(visits.sparkSession, model_path).score(visits, "visit_id")
+    return visits.select("visit_id", "site_id").join(scored, "visit_id", "left").withColumn("scorable", F.isnotnull("score"))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +95,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_folder(spark, output_dir)
     exams = exam_examples(spark, data_dir)
     scaler = Scaler.fit(exams)
-    trained = Classifier(scaler, LINEUP["svm"](scaler.transform(exams)))
+    trained = Classifier(scaler, LINEUP["svm"](materialize(scaler.transform(spread(exams)))))
     trained.save(f"{output_dir}/model")
 
     visits = read_table(spark, data_dir, "intake").select("visit_id", "site_id", *EXAM_FEATURES)

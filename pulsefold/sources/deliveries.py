@@ -39,7 +39,8 @@ def latest_deliveries(log: DataFrame) -> DataFrame:
     return first_rows(log, FILE_KEY, [F.desc("delivered_at"), F.desc("file_id")]).drop("place")
 
 
-def quarantine(entries: DataFrame, position: str = "line_no") -> DataFrame:
+def quarantine(entries: DataFrame) -> DataFrame:
     """The refused files, lines or records, each with the reason and its original text."""
+    position = "record_no" if "record_no" in entries.columns else "line_no"
     refused = entries.where(~F.col("verdict").isin(VALID, *HARMLESS))
     return refused.select("file_id", position, *FILE_KEY, F.col("verdict").alias("reason"), "text")

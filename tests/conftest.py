@@ -1,5 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
@@ -18,7 +19,9 @@ def spark():
         # Far from UTC, so that a job which leans on the session's time zone fails here.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    # Started elsewhere, so that tasks cannot import the package, as on a cluster where it is not installed.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,16 +4,19 @@ import numpy as np
 import pytest
 
 from pulsefold.learning import solver
-from pulsefold.learning.descent import Setting
 from pulsefold.learning.inference import estimate_effects
+from pulsefold.learning.kernel import KernelSvm
 from pulsefold.learning.linear import LinearSvm, Logistic
+from pulsefold.learning.objective import Setting
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
 from pulsefold.operators import blocks
 from tests import brute_force
-from tests.helpers import make_examples, overlapping_classes
+from tests.helpers import by_row_id, make_examples, overlapping_classes
 
 
-def test_every_cohort_setting_and_fold_equals_a_fit_of_its_own(spark, monkeypatch):
+@pytest.mark.parametrize("rehearsal_rows", [1000, 60], ids=["small cohorts", "large cohorts"])
+def test_every_cohort_setting_and_fold_equals_a_fit_of_its_own(spark, monkeypatch, rehearsal_rows):
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", rehearsal_rows)
     monkeypatch.setattr(solver, "MODELS_PER_WAVE", 8)
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
     points, label = overlapping_classes(900)
@@ -22,7 +25,8 @@ def test_every_cohort_setting_and_fold_equals_a_fit_of_its_own(spark, monkeypatc
     fits = fit_linear_models(make_examples(spark, points, label, cohort, fold=fold), LOG_LOSS, settings)
     assert list(fits) == [-1, 0, 1]
     for number, cohort_fits in fits.items():
-        for fit, setting in zip(cohort_fits, settings, strict=True):
+        assert list(cohort_fits) == settings
+        for setting, fit in cohort_fits.items():
             used, left_out = (cohort == number) & (fold != setting.fold), (cohort == number) & (fold == setting.fold)
             weight = brute_force.balanced(label[used]) if setting.balanced else 1.0
             expected = brute_force.logistic(points[used], label[used], setting.c, weight)
@@ -65,3 +69,25 @@ def test_a_constant_feature_only_spoils_the_model_with_an_intercept(spark):
     points[:, 3] = 5.0
     effects = estimate_effects(make_examples(spark, points, label), intercepts=(False, True))
     assert [row.with_intercept for row in effects.collect()] == [False] * 4
+
+
+def test_results_do_not_depend_on_the_rehearsal_sample(spark, monkeypatch):
+    points, label = overlapping_classes(2000)
+    # So rare that the small sample below holds it with one label only, or not at all.
+    points[:, 3], label[:4] = np.arange(2000) < 4, [0, 1, 1, 0]
+    examples = make_examples(spark, points, label)
+
+    def results():
+        effects = estimate_effects(examples, intercepts=(True,)).orderBy("feature").toPandas()
+        return (
+            effects[["coefficient", "std_error"]].to_numpy(),
+            LinearSvm.fit(examples).coefficients.first().objective,
+            by_row_id(KernelSvm.fit(examples, n_landmarks=60).score(examples), "prediction"),
+        )
+
+    effects, objective, predictions = results()
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 300)
+    passed_effects, passed_objective, passed_predictions = results()
+    np.testing.assert_allclose(passed_effects, effects, rtol=1e-6)
+    assert len(effects) == 4 and passed_objective == pytest.approx(objective, rel=0.002)
+    assert (passed_predictions == predictions).mean() > 0.98
