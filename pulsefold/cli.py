@@ -27,7 +27,8 @@ from pulsefold.sources.outputs import publish
 from pulsefold.sources.tables import read_table
 from pulsefold.streaming import accuracy, deliveries, monitoring, scoring
 
-_BATCH = (ingest, curation, profiles, exploration, preparation, imbalance, similarity, models, tuning, training, studies)
+_REPORTING = (ingest, curation, profiles, exploration, evaluation)
+_MODELLING = (preparation, imbalance, similarity, models, tuning, training, studies)
 _STREAMING = (deliveries, scoring, monitoring, accuracy)
 _PARSERS = {"csv": site_csv, "symbolic": symbolic, "archive": archive}
 
@@ -36,7 +37,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder, by name."""
     return {
         name: function
-        for module in (*_BATCH, evaluation, *_STREAMING)
+        for module in (*_REPORTING, *_MODELLING, *_STREAMING)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -52,7 +53,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parser = _PARSERS[options.format]
-    return ingest.load_entries(parser.entries(read_delivery_folder(spark, options.input)), parser.records, options.output)
+    entries = parser.entries(read_delivery_folder(spark, options.input))
+    return ingest.load_entries(entries, parser.records, options.output)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

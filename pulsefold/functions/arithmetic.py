@@ -42,8 +42,3 @@ def snap_to_zero(value: Column) -> Column:
 def sigmoid(logit: Column) -> Column:
     """The probability that belongs to a logit."""
     return 1.0 / (1.0 + F.exp(-logit))
-
-
-def dot(left: Column, right: Column, width: int) -> Column:
-    """The dot product of two arrays, unrolled so that it stays inside generated code."""
-    return total(left[i] * right[i] for i in range(width))

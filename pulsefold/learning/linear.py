@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.execution import small_frame
-from pulsefold.functions.arithmetic import dot, sigmoid
+from pulsefold.functions.arithmetic import sigmoid, total
 from pulsefold.learning.base import with_prediction
 from pulsefold.learning.objective import Setting
 from pulsefold.learning.solver import HINGE_LOSS, LOG_LOSS, Fit, fit_linear_models
-from pulsefold.operators.examples import feature_names
+from pulsefold.operators.examples import feature_values
+
+_COEFFICIENTS = (
+    "cohort bigint, grid_no int, c double, weights array<double>, intercept double, objective double, n_train bigint"
+)
 
 
 def coefficient_table(spark: SparkSession, fits: Mapping[int, Mapping[Setting, Fit]]) -> DataFrame:
@@ -22,11 +26,7 @@ def coefficient_table(spark: SparkSession, fits: Mapping[int, Mapping[Setting, F
         for cohort, cohort_fits in fits.items()
         for number, (setting, fit) in enumerate(cohort_fits.items(), start=1)
     )
-    return small_frame(
-        spark,
-        rows,
-        "cohort bigint, grid_no int, c double, weights array<double>, intercept double, objective double, n_train bigint",
-    )
+    return small_frame(spark, rows, _COEFFICIENTS)
 
 
 def coefficient_terms(features: list[str]) -> Column:
@@ -36,7 +36,7 @@ def coefficient_terms(features: list[str]) -> Column:
 
 
 def _margins(examples: DataFrame, coefficients: DataFrame) -> DataFrame:
-    margin = F.col("intercept") + dot(F.col("features"), F.col("weights"), len(feature_names(examples)))
+    margin = F.col("intercept") + total(feature_values(examples, "features[{i}] * weights[{i}]"))
     joined = examples.join(coefficients.select("cohort", "weights", "intercept"), "cohort")
     return joined.withColumn("score", margin).drop("features", "weights", "intercept")
 

@@ -27,7 +27,7 @@ from pulsefold.functions.hashing import uniform
 from pulsefold.learning.descent import Descent
 from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, block_gram, block_sums
 from pulsefold.operators import blocks
-from pulsefold.operators.arrays import list_column, matrix, runs
+from pulsefold.operators.arrays import list_column, matrix, one_row, runs
 from pulsefold.operators.examples import feature_names
 
 LOG_LOSS = Loss("log", tolerance=1e-13)
@@ -157,7 +157,11 @@ class _Problem:
 
 
 def _rehearse(
-    rows: DataFrame, loss: Loss, settings: Sequence[Setting], kernel: RadialKernel | None, counts: dict[int, ClassCounts]
+    rows: DataFrame,
+    loss: Loss,
+    settings: Sequence[Setting],
+    kernel: RadialKernel | None,
+    counts: dict[int, ClassCounts],
 ) -> DataFrame:
     """One row per cohort and setting: the fit to the cohort's sample and, for a large cohort, where to go on."""
     spark, max_steps = rows.sparkSession, MAX_REHEARSAL_STEPS
@@ -188,15 +192,15 @@ def _rehearse(
             model = share + number * n_shares
             # A sample may be separable where the cohort is not; its runaway estimate would be a poor start.
             ran_away = descent.setting.penalty == "none" and fit.variances is None
-            row = vars(fit) | {
-                "cohort": cohort,
-                "model": model,
-                "start": descent.best_point() * (not ran_away),
-                "rounding": descent.rounding,
-                "curvature": descent.curvature.ravel() if rate < 1 else None,
-                "gram": gram.ravel() if rate < 1 and model == 0 else None,
-            }
-            yield {name: [value] for name, value in row.items()}
+            yield one_row(
+                cohort=cohort,
+                model=model,
+                **vars(fit),
+                start=descent.best_point() * (not ran_away),
+                rounding=descent.rounding,
+                curvature=descent.curvature.ravel() if rate < 1 else None,
+                gram=gram.ravel() if rate < 1 and model == 0 else None,
+            )
 
     return blocks.apply_to_groups(samples, ["cohort", "share"], rehearse, StructType.fromDDL(_REHEARSED))
 

@@ -25,6 +25,11 @@ def columns_of(table: pa.Table) -> dict[str, pa.ChunkedArray]:
     return dict(zip(table.column_names, table.columns, strict=True))
 
 
+def one_row(**values) -> dict[str, list]:
+    """Columns that hold a single row."""
+    return {name: [value] for name, value in values.items()}
+
+
 def runs(table: pa.Table | pa.RecordBatch, key: str) -> Iterator[tuple[object, pa.Table]]:
     """Each value of ``key`` with its rows."""
     ordered = pa.table(table)

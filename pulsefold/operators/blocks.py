@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from pulsefold.execution import broadcast_if_small
 from pulsefold.functions.hashing import random_index, uniform
-from pulsefold.operators.arrays import matrix, runs
+from pulsefold.operators.arrays import matrix, one_row, runs
 
 Work = Callable[[pa.Table, pa.Table], Iterator[Mapping]]
 
@@ -133,7 +133,7 @@ def summarise_sample(
 
     def work(drawn: pa.Table) -> Iterator[dict]:
         summary = summarise(matrix(drawn.sort_by("draw")["features"]), drawn["n_rows"][0].as_py())
-        yield {key: drawn[key][:1]} | {name: [value] for name, value in summary.items()}
+        yield {key: drawn[key][:1]} | one_row(**summary)
 
     return apply_to_groups(sample, [key], work, extend_schema(examples.select(key), added))
 

@@ -23,10 +23,20 @@ def feature_names(examples: DataFrame) -> list[str]:
     return examples.schema["features"].metadata["names"]
 
 
-def feature_values(examples: DataFrame) -> list[Column]:
-    """The elements of ``features``, in order."""
-    features = F.col("features")
-    return [features[i] for i in range(len(feature_names(examples)))]
+def feature_values(examples: DataFrame, template: str = "features[{i}]") -> list[Column]:
+    """The elements of ``features`` in order, or any SQL expression with ``{i}`` for an element's position.
+
+    Unrolling keeps the work inside generated code, which Spark's higher-order functions do not.
+    """
+    return [F.expr(template.format(i=i)) for i in range(len(feature_names(examples)))]
+
+
+def feature_bounds(examples: DataFrame) -> list[Column]:
+    """Aggregates ``low`` and ``high``: the corners of the smallest box around a group's features."""
+    return [
+        F.array(*feature_values(examples, "min(features[{i}])")).alias("low"),
+        F.array(*feature_values(examples, "max(features[{i}])")).alias("high"),
+    ]
 
 
 def unpack_features(examples: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pulsefold.execution import broadcast_if_small, materialize, stack
 from pulsefold.functions.arithmetic import COMPARED_DECIMALS
 from pulsefold.operators import blocks
 from pulsefold.operators.arrays import columns_of, descend, matrix
-from pulsefold.operators.examples import feature_names, feature_values
+from pulsefold.operators.examples import feature_bounds, feature_names
 from pulsefold.operators.ordering import first_rows
 
 CELL_ROWS = 1024
@@ -51,8 +51,10 @@ def nearest(
     neighbour may be up to ``1 + slack`` times as far as the true one.
     """
     # Of identical candidates only the k smallest ids can ever be chosen, which defuses floods of copies.
+    # The digest merely spares the sort from comparing arrays.
     candidates = candidates.select(*dict.fromkeys(["cohort", "row_id", "features", *fetch]))
-    contenders = first_rows(candidates, ["cohort", "features"], ["row_id"], k).drop("place")
+    hashed = candidates.withColumn("digest", F.xxhash64("cohort", "features"))
+    contenders = first_rows(hashed, ["digest", "cohort", "features"], ["row_id"], k).drop("digest", "place")
     cells, levels = _build_index(materialize(_at_root(contenders).drop("cohort")), max(CELL_ROWS, k))
 
     passed_on = ["cohort", "row_id", *keep]
@@ -84,7 +86,6 @@ def _at_root(examples: DataFrame) -> DataFrame:
 
 def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
     """The candidates with their final ``cell``, and for every level the boxes of each cell's children."""
-    values = feature_values(pending)
     settled, levels = [], []
     while True:
         cuts = blocks.summarise_sample(
@@ -98,10 +99,7 @@ def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
         placed = materialize(blocks.apply_by_key(pending, cuts, "cell", _place, schema, 32 * SAMPLE_ROWS))
         too_large = (F.count("*") > CELL_TOLERANCE * cell_rows) & F.lit(len(levels) + 1 < MAX_LEVELS)
         boxes = placed.groupBy("cell", "child").agg(
-            F.count("*").alias("n_rows"),
-            too_large.alias("divided"),
-            F.array(*map(F.min, values)).alias("low"),
-            F.array(*map(F.max, values)).alias("high"),
+            F.count("*").alias("n_rows"), too_large.alias("divided"), *feature_bounds(pending)
         )
         levels.append(materialize(boxes))
         placed = placed.drop("cell").withColumnRenamed("child", "cell")
@@ -157,10 +155,11 @@ def _pieces(probes: pa.Table, n_partners: int) -> Iterator[slice]:
 
 def _box_gaps(probes: pa.Table, boxes: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """Piece by piece, the distance from each probe to the nearest point of each box."""
-    points, low, high = matrix(probes["features"]), matrix(boxes["low"]), matrix(boxes["high"])
+    points = matrix(probes["features"])[:, :, None]
+    low, high = matrix(boxes["low"]).T.copy(), matrix(boxes["high"]).T.copy()
     for piece in _pieces(probes, low.size):
-        outside = points[piece, None] - np.clip(points[piece, None], low, high)
-        yield piece, np.sqrt(np.einsum("ijk,ijk->ij", outside, outside))
+        outside = np.minimum(np.maximum(points[piece], low), high) - points[piece]
+        yield piece, np.sqrt(np.einsum("ijk,ijk->ik", outside, outside))
 
 
 def _enter(probes: pa.Table, boxes: pa.Table, box: np.ndarray) -> dict:

@@ -33,14 +33,14 @@ class Scaler:
             )
         )
         in_order = F.sort_array(F.collect_list(F.struct("position", "centers", "spreads")))
-        scaling = per_feature.groupBy("cohort").agg(in_order.alias("all")).select("cohort", "all.centers", "all.spreads")
+        gathered = per_feature.groupBy("cohort").agg(in_order.alias("features"))
+        scaling = gathered.select("cohort", "features.centers", "features.spreads")
         return cls(feature_names(train), broadcast_if_small(scaling))
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Scale any rows. In a cohort that had no training rows every feature becomes null."""
         if feature_names(examples) != self.features:
             raise ValueError(f"Expected the features {self.features}, in this order.")
-        centers, spreads = F.col("centers"), F.col("spreads")
-        scaled = [(value - centers[i]) / spreads[i] for i, value in enumerate(feature_values(examples))]
+        scaled = feature_values(examples, "(features[{i}] - centers[{i}]) / spreads[{i}]")
         columns = [feature_column(scaled, self.features) if name == "features" else name for name in examples.columns]
         return examples.join(self.scaling, "cohort", "left").select(*columns)

@@ -38,7 +38,9 @@ def cohort_normalize(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def cohort_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine exams and extract under the exams' codes. The extract's target means healthy, so it is flipped."""
-    exams = read_table(spark, data_dir, "exams").withColumns({"row_id": F.col("exam_id"), "diseased": binary_label("target")})
+    exams = read_table(spark, data_dir, "exams").withColumns(
+        {"row_id": F.col("exam_id"), "diseased": binary_label("target")}
+    )
     extract = cleaning.recode_columns(read_table(spark, data_dir, "recoded_exams"), EXTRACT_CODES).withColumns(
         {"row_id": F.col("record_id"), "site_id": F.lit(None).cast("bigint"), "diseased": 1 - binary_label("target")}
     )
@@ -61,7 +63,8 @@ def decode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a readable exam table, with words in place of codes and the name of the site."""
     exams = read_table(spark, data_dir, "exams").join(read_table(spark, data_dir, "sites"), "site_id", "left")
     coded = exams.select("exam_id", "site_name", "age", *CODED)
-    return cleaning.decode(coded, read_table(spark, data_dir, "codebook"), CODED).withColumnRenamed("target", "diagnosis")
+    decoded = cleaning.decode(coded, read_table(spark, data_dir, "codebook"), CODED)
+    return decoded.withColumnRenamed("target", "diagnosis")
 
 
 def site_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ FROM unmarked LEFT JOIN sites USING (site_id)
 """
 
 COHORT_UNION = f"""
-SELECT 'exams' AS table_name, exam_id AS row_id, site_id, {", ".join(FINDINGS)}, (target > 0)::INT AS diseased FROM exams
+SELECT 'exams' AS table_name, exam_id AS row_id, site_id, {", ".join(FINDINGS)}, (target > 0)::INT AS diseased
+FROM exams
 UNION ALL
 SELECT 'recoded_exams', record_id, NULL, age, sex,
        CASE cp WHEN 0 THEN 4 WHEN 1 THEN 2 WHEN 2 THEN 3 WHEN 3 THEN 1 END, trestbps, chol, fbs,

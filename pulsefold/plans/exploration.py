@@ -133,12 +133,14 @@ def extract_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the cleaned study's risk factors with each other and with the ten-year outcome."""
-    return correlation.correlate_all(labelled_study(spark, data_dir), [*RISK_FACTORS, "label"])
+    people = labelled_study(spark, data_dir).select(*RISK_FACTORS, "label")
+    return correlation.correlate_all(spread(people), people.columns)
 
 
 def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of risk factors so strongly correlated that a model needs only one of them."""
-    return correlation.strongly_correlated(labelled_study(spark, data_dir), RISK_FACTORS, REDUNDANT_BEYOND)
+    people = labelled_study(spark, data_dir).select(*RISK_FACTORS, "label")
+    return correlation.strongly_correlated(spread(people), RISK_FACTORS, REDUNDANT_BEYOND)
 
 
 def site_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,14 @@
 """What the jobs of :mod:`pulsefold.plans.exploration` return, in DuckDB SQL."""
 
-from pulsefold.plans.cohorts_sql import LABELLED_EXAMS, LABELLED_EXTRACT, LABELLED_STUDY, cells, each, half_even, pearson
+from pulsefold.plans.cohorts_sql import (
+    LABELLED_EXAMS,
+    LABELLED_EXTRACT,
+    LABELLED_STUDY,
+    cells,
+    each,
+    half_even,
+    pearson,
+)
 from pulsefold.plans.exploration import FACTOR_LEVELS
 from pulsefold.schema import (
     CLINICAL,
@@ -116,7 +124,8 @@ against_label AS (
     FROM {cells("labelled", EXAM_FEATURES, "site_id, label")} GROUP BY ALL),
 ranked AS (
     SELECT site_id, feature, n, r, CASE WHEN r IS NOT NULL THEN
-           row_number() OVER (PARTITION BY site_id ORDER BY round(abs(r), 9) DESC NULLS LAST, column_no) END::INT AS place
+           row_number() OVER (PARTITION BY site_id ORDER BY round(abs(r), 9) DESC NULLS LAST, column_no)
+           END::INT AS place
     FROM against_label)"""
 
 LABEL_CORRELATIONS = f"WITH {_LABEL_CORRELATIONS} SELECT * FROM ranked"

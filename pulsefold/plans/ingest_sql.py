@@ -88,7 +88,8 @@ def _is_token(place: int, name: str) -> str:
 def _decoded(place: int, name: str) -> str:
     if name not in WORDS:
         return f"try_cast(t[{place}] AS DOUBLE)::{clinical_type(name)} AS {name}"
-    return f"CASE t[{place}] {' '.join(f'WHEN {word!r} THEN {code}' for word, code in WORDS[name].items())} END AS {name}"
+    cases = " ".join(f"WHEN {word!r} THEN {code}" for word, code in WORDS[name].items())
+    return f"CASE t[{place}] {cases} END AS {name}"
 
 
 _SYMBOLIC_LINES = rf"""

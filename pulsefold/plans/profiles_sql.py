@@ -6,9 +6,9 @@ from pulsefold.schema import CLINICAL, RISK_FACTORS, STUDY_COLUMNS, TABLES, WELL
 _STATISTICS = """avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS q25,
        quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value"""
 
+_MEASURES = {"exams": CLINICAL, "recoded_exams": CLINICAL, "followups": ("education", *STUDY_COLUMNS)}
 _SOURCE_CELLS = " UNION ALL ".join(
-    cells(table, columns, f"'{table}' AS table_name")
-    for table, columns in {"exams": CLINICAL, "recoded_exams": CLINICAL, "followups": ("education", *STUDY_COLUMNS)}.items()
+    cells(table, columns, f"'{table}' AS table_name") for table, columns in _MEASURES.items()
 )
 
 

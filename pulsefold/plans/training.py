@@ -84,7 +84,8 @@ def score_visits(model_path: str, visits: DataFrame) -> DataFrame:
     Visits with a gap in a feature, or from a site without a model, stay in the result with ``scorable`` false.
     """
     scored = Classifier.load(visits.sparkSession, model_path).score(visits, "visit_id")
-    return visits.select("visit_id", "site_id").join(scored, "visit_id", "left").withColumn("scorable", F.isnotnull("score"))
+    every_visit = visits.select("visit_id", "site_id").join(scored, "visit_id", "left")
+    return every_visit.withColumn("scorable", F.isnotnull("score"))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

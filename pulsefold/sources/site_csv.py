@@ -53,7 +53,8 @@ def with_values(judged: DataFrame) -> DataFrame:
     """Add the clinical columns, read from the valid lines as CSV; empty cells, '?' and -9 become null."""
     as_numbers = ", ".join(f"{name} double" for name in CLINICAL)
     parsed = F.when(F.col("verdict") == VALID, F.from_csv(F.translate("text", " ?", ""), as_numbers))
-    values = {name: F.nullif(F.col("parsed")[name], F.lit(MISSING_MARKER)).cast(clinical_type(name)) for name in CLINICAL}
+    marker = F.lit(MISSING_MARKER)
+    values = {name: F.nullif(F.col("parsed")[name], marker).cast(clinical_type(name)) for name in CLINICAL}
     return judged.withColumn("parsed", parsed).withColumns(values).drop("parsed")
 
 
@@ -83,10 +84,17 @@ def inferred_types(deliveries: DataFrame) -> DataFrame:
     Any file whose header names every clinical column once takes part, whatever the order.
     """
     header, cell = F.col("lines")[0], F.trim("cell")
-    files = (
+    names = F.when(matches(header, _ANY_NAMES), _fields(F.lower(F.translate(header, " ", ""))))
+    usable_lines = F.when(F.size(F.array_distinct("names")) == len(CLINICAL), F.col("lines"))
+    # Equal cells are counted first, so that each spelling is matched against the patterns only once.
+    spellings = (
         _with_lines(deliveries)
-        .withColumn("names", F.when(matches(header, _ANY_NAMES), _fields(F.lower(F.translate(header, " ", "")))))
-        .where(F.size(F.array_distinct("names")) == len(CLINICAL))
+        .withColumn("names", names)
+        .select("site_id", "names", F.posexplode(usable_lines).alias("index", "text"))
+        .where((F.col("index") > 0) & matches(F.col("text"), _FULL_WIDTH))
+        .select("site_id", "names", F.posexplode(_fields(F.col("text"))).alias("position", "cell"))
+        .groupBy("site_id", F.col("names")[F.col("position")].alias("column_name"), "cell")
+        .count()
     )
     shape = (
         F.when(cell.isin("", "?"), "missing")
@@ -94,14 +102,11 @@ def inferred_types(deliveries: DataFrame) -> DataFrame:
         .when(matches(cell, r"-?[0-9]+\.[0-9]+"), "decimal")
         .otherwise("text")
     )
-    cells = (
-        files.select("site_id", "names", F.posexplode("lines").alias("index", "text"))
-        .where((F.col("index") > 0) & matches(F.col("text"), _FULL_WIDTH))
-        .select("site_id", "names", F.posexplode(_fields(F.col("text"))).alias("position", "cell"))
-        .select("site_id", F.col("names")[F.col("position")].alias("column_name"), shape.alias("shape"))
-    )
-    counts = cells.groupBy("site_id", "column_name").agg(
-        *(F.count_if(F.col("shape") == name).alias(f"n_{name}") for name in ("missing", "integer", "decimal", "text"))
+    counts = spellings.groupBy("site_id", "column_name").agg(
+        *(
+            F.sum(F.when(shape == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
+            for name in ("missing", "integer", "decimal", "text")
+        )
     )
     widest = (
         F.when(F.col("n_text") > 0, "string").when(F.col("n_decimal") > 0, "double").when(F.col("n_integer") > 0, "int")

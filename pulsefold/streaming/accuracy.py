@@ -63,12 +63,14 @@ class AccuracyLedger:
             "waiting": open_cases.join(matched, keys, "anti"),
             "settled": settled.groupBy(*_PERIOD, "label", "prediction").agg(n),
         }
-        concurrently(self._spark, {name: partial(write_files, rows, f"{folder}/{name}") for name, rows in tables.items()})
+        writes = {name: partial(write_files, rows, f"{folder}/{name}") for name, rows in tables.items()}
+        concurrently(self._spark, writes)
         self._versions.commit(number, {"batch_id": batch_id, "history": [*history, number]})
 
     def report(self) -> DataFrame:
         """Outcome counts, accuracy and F1 per calculator and month."""
-        counts = self._read("settled", self._state()["history"][-1:]).groupBy(*_PERIOD).agg(*metrics.outcome_counts("n"))
+        settled = self._read("settled", self._state()["history"][-1:])
+        counts = settled.groupBy(*_PERIOD).agg(*metrics.outcome_counts("n"))
         return counts.withColumns({"accuracy": metrics.accuracy(), "f1": metrics.f1()})
 
 

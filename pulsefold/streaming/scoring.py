@@ -15,7 +15,8 @@ from pulsefold.streaming.upserts import KeyedTable
 def _scored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of visits with ``revision`` and ``logit``, which are null where they cannot be had."""
     newest = first_rows(read_table(spark, data_dir, "scorecards"), ["site_id"], [F.desc("revision")])
-    return stream_table(spark, data_dir, "intake").join(newest, "site_id", "left").withColumn("logit", scorecard_logit())
+    visits = stream_table(spark, data_dir, "intake")
+    return visits.join(newest, "site_id", "left").withColumn("logit", scorecard_logit())
 
 
 def stream_intake_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,8 +32,8 @@ class KeyedTable:
         parts = [*(manifest["parts"] if manifest else []), number]
         manifest = write_files(changes, self._versions.folder(number)) | {"parts": parts}
         if len(parts) > MAX_CHANGE_SETS:
-            number += 1
-            manifest = write_files(self._merge(self._parts(manifest)), self._versions.folder(number)) | {"parts": [number]}
+            merged, number = self._merge(self._parts(manifest)), number + 1
+            manifest = write_files(merged, self._versions.folder(number)) | {"parts": [number]}
         self._versions.commit(number, manifest)
 
     def _parts(self, manifest: dict | None) -> list[DataFrame]:

@@ -49,7 +49,8 @@ def test_only_small_tables_are_broadcast_or_collected(spark):
 
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
-    assert_same_rows(preparation.standardize_features(spark, odd_dir), run_sql(odd_dir, preparation_sql.STANDARDIZED_EXAMS))
+    standardized = preparation.standardize_features(spark, odd_dir)
+    assert_same_rows(standardized, run_sql(odd_dir, preparation_sql.STANDARDIZED_EXAMS))
     assert_same_rows(preparation.class_weights(spark, odd_dir), run_sql(odd_dir, preparation_sql.CLASS_WEIGHTS))
 
 
@@ -57,7 +58,8 @@ def test_running_sums_continue_across_slices_and_keep_null_groups(spark, many_sl
     rows = spark.range(600).selectExpr("nullif(least(id % 6, 2), 1) AS part", "id")
     found = ordering.running_sums(rows, ["part"], [F.desc("id")], ["id"]).toPandas().sort_values("id", ascending=False)
     ids = found.groupby("part", dropna=False).id
-    assert len(found) == 600 and (found.running_id == ids.cumsum()).all() and (found.total_id == ids.transform("sum")).all()
+    assert len(found) == 600
+    assert (found.running_id == ids.cumsum()).all() and (found.total_id == ids.transform("sum")).all()
 
 
 def test_statistics_of_a_group_that_spans_slices(spark, many_slices):
@@ -68,7 +70,8 @@ def test_statistics_of_a_group_that_spans_slices(spark, many_slices):
 
 def test_histograms_equal_those_of_numpy(spark):
     values = np.random.default_rng(0).exponential(size=500)
-    found = distributions.histograms(spark.createDataFrame(pd.DataFrame({"x": values})), ["x"], 40).orderBy("bin").toPandas()
+    frame = spark.createDataFrame(pd.DataFrame({"x": values}))
+    found = distributions.histograms(frame, ["x"], 40).orderBy("bin").toPandas()
     density, edges = np.histogram(values, 40, density=True)
     np.testing.assert_allclose(found[["density", "left_edge", "right_edge"]].T, [density, edges[:-1], edges[1:]])
 
@@ -79,7 +82,9 @@ def test_scans_read_only_what_a_report_needs(spark, small_dir):
     assert plan.count(") Exchange") == 1
 
 
-@pytest.mark.parametrize("job", [curation.complete_cases, curation.cohort_union, preparation.train_test_split, profiles.null_mask])
+@pytest.mark.parametrize(
+    "job", [curation.complete_cases, curation.cohort_union, preparation.train_test_split, profiles.null_mask]
+)
 def test_row_by_row_reports_need_no_shuffle_and_no_python(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan

@@ -65,7 +65,8 @@ def test_models_travel_with_their_own_scaling(spark, data_dir):
 
 
 def test_lasso_reaches_the_optimum_with_exact_zeros(spark, data_dir):
-    study, found = brute_force.study(data_dir, RISK_FACTORS), models.sparse_balanced_logistic(spark, data_dir).toPandas()
+    study = brute_force.study(data_dir, RISK_FACTORS)
+    found = models.sparse_balanced_logistic(spark, data_dir).toPandas()
     points, label = study.scaled()[~study.test], study.label[~study.test]
     assert list(found.groupby("grid_no").c.first()) == list(models.LASSO_STRENGTHS)
     for c, model in found.groupby("c"):
@@ -86,7 +87,8 @@ def test_logit_summary_is_the_maximum_likelihood_fit(spark, data_dir):
     study = brute_force.study(data_dir, MAIN_RISK_FACTORS)
     found = models.logit_summary(spark, data_dir).toPandas().set_index("feature").loc[list(MAIN_RISK_FACTORS)]
     coefficients, errors = likelihood_fit(study, intercept=False)
-    np.testing.assert_allclose(found[["coefficient", "std_error", "z"]].T, [coefficients, errors, coefficients / errors])
+    np.testing.assert_allclose(found[["coefficient", "std_error"]].T, [coefficients, errors])
+    np.testing.assert_allclose(found.z, coefficients / errors)
     np.testing.assert_allclose(found.p_value, [1 - math.erf(abs(z) / 2**0.5) for z in found.z], atol=1e-12)
     log_likelihood = -np.logaddexp(0, (1 - 2 * study.label) * (study.points @ coefficients)).sum()
     np.testing.assert_allclose(found.log_likelihood, log_likelihood)
@@ -153,7 +155,8 @@ def test_importance_puts_the_strongest_factor_on_top(spark, medium_dir):
 
 def test_a_constant_factor_has_no_importance(spark, odd_dir):
     last = models.forest_importance(spark, odd_dir).where("place = 14").first()
-    assert (last.feature, last.importance, last.n) == ("bp_meds", 0, len(brute_force.study(odd_dir, RISK_FACTORS).label))
+    assert (last.feature, last.importance) == ("bp_meds", 0)
+    assert last.n == len(brute_force.study(odd_dir, RISK_FACTORS).label)
 
 
 def test_larger_forests_beat_a_single_tree(spark, medium_dir):

@@ -35,7 +35,8 @@ def test_join_is_exact(spark, monkeypatch, layout):
         monkeypatch.setattr(blocks, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
     queries, candidates = awkward_points(300, seed=1), awkward_points(900, seed=2)
-    found = nearest(make_examples(spark, queries, 0), make_examples(spark, candidates, np.arange(900) % 2), 7).toPandas()
+    pool = make_examples(spark, candidates, np.arange(900) % 2)
+    found = nearest(make_examples(spark, queries, 0), pool, 7).toPandas()
     places, distances = brute_force.nearest(queries, candidates, 7)
     np.testing.assert_array_equal(neighbour_matrix(found, "neighbour_id", 7), places)
     np.testing.assert_array_equal(neighbour_matrix(found, "neighbour_label", 7), places % 2)
@@ -52,7 +53,8 @@ def test_cohorts_stay_apart_and_may_be_short_of_candidates(spark):
 def test_peers_include_copies_but_never_the_row_itself(spark):
     points = awkward_points(60, seed=3)
     found = nearest_peers(make_examples(spark, points, 1), 5).toPandas()
-    expected = [[other for other in row if other != own][:5] for own, row in enumerate(brute_force.nearest(points, points, 60)[0])]
+    everyone = brute_force.nearest(points, points, 60)[0]
+    expected = [row[row != own][:5] for own, row in enumerate(everyone)]
     np.testing.assert_array_equal(neighbour_matrix(found, "neighbour_id", 5), expected)
 
 

@@ -42,14 +42,17 @@ def test_undersampling_keeps_five_common_rows_for_four_rare_ones(spark, data_dir
 
 
 def test_synthetic_rows_lie_between_near_rare_training_rows(spark, data_dir):
-    found, study = imbalance.synthetic_oversampling(spark, data_dir).toPandas(), brute_force.study(data_dir, MAIN_RISK_FACTORS)
+    found = imbalance.synthetic_oversampling(spark, data_dir).toPandas()
+    study = brute_force.study(data_dir, MAIN_RISK_FACTORS)
     rare = study.where(~study.test & (study.label == 1))
     assert len(found) == 4 * (~study.test & (study.label == 0)).sum() // 5 - len(rare.label)
     base, peer = (rare.rows.index.get_indexer(found[name]) for name in ("base_id", "neighbour_id"))
     assert min(base.min(), peer.min()) >= 0 and (base != peer).all() and (found.label == 1).all()
     towards = rare.points[peer] - rare.points[base]
-    assert (np.linalg.norm(towards, axis=1) <= brute_force.nearest(rare.points, rare.points, 6)[1][base, -1] + 1e-9).all()
-    np.testing.assert_allclose(found[list(MAIN_RISK_FACTORS)], rare.points[base] + found.gap.to_numpy()[:, None] * towards)
+    fifth_peer = brute_force.nearest(rare.points, rare.points, 6)[1][base, -1]
+    assert (np.linalg.norm(towards, axis=1) <= fifth_peer + 1e-9).all()
+    between = rare.points[base] + found.gap.to_numpy()[:, None] * towards
+    np.testing.assert_allclose(found[list(MAIN_RISK_FACTORS)], between)
     assert found.gap.between(0, 1, inclusive="left").all()
     for draws in (found.gap, (base + 0.5) / len(rare.label)):
         assert abs(draws.mean() - 0.5) < 4 / np.sqrt(12 * len(found))
@@ -92,6 +95,6 @@ def test_rebalancing_raises_recall_but_not_the_area(spark, medium_dir):
     study = brute_force.study(medium_dir, MAIN_RISK_FACTORS)
     probability, label = study.logistic_probability()[study.test], study.label[study.test]
     assert found.auc["none"] == pytest.approx(brute_force.auc(probability, label))
-    assert (found.tp["none"], found.fp["none"]) == (label[probability > 0.5].sum(), (1 - label)[probability > 0.5].sum())
+    assert [found.fp["none"], found.tp["none"]] == list(np.bincount(label[probability > 0.5]))
     assert len(found) == 4 and (found.recall.drop("none") > 2 * found.recall["none"]).all()
     np.testing.assert_allclose(found.auc, found.auc["none"], atol=0.04)

@@ -21,7 +21,7 @@ def test_every_cohort_setting_and_fold_equals_a_fit_of_its_own(spark, monkeypatc
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
     points, label = overlapping_classes(900)
     cohort, fold = np.arange(900) % 3 - 1, np.arange(900) % 2
-    settings = [Setting(c, balanced=balanced, fold=left_out) for c, balanced in [(0.1, False), (5, True)] for left_out in (0, 1)]
+    settings = [Setting(c, balanced=c > 1, fold=left_out) for c in (0.1, 5) for left_out in (0, 1)]
     fits = fit_linear_models(make_examples(spark, points, label, cohort, fold=fold), LOG_LOSS, settings)
     assert list(fits) == [-1, 0, 1]
     for number, cohort_fits in fits.items():

@@ -35,7 +35,8 @@ def test_site_models_are_saved_and_reproduce_their_accuracy(spark, odd_dir, tmp_
     assert set(found.index) == {(name, site) for name in LINEUP for site in (1, 2, 6)}
     tested = labelled_exams(spark, odd_dir).where("split = 'test'")
     for name in LINEUP:
-        scored = Classifier.load(spark, f"{tmp_path}/models/{name}").score(tested, "exam_id", ["site_id", "label"]).toPandas()
+        classifier = Classifier.load(spark, f"{tmp_path}/models/{name}")
+        scored = classifier.score(tested, "exam_id", ["site_id", "label"]).toPandas()
         accuracy = 100 * (scored.prediction == scored.label).groupby(scored.site_id).mean()
         np.testing.assert_allclose(accuracy, found.test_accuracy[name].sort_index(), atol=0.005)
 
@@ -49,7 +50,8 @@ def test_site_models_keep_up_with_exact_logistic_fits(spark, medium_dir):
 
 
 def test_pooled_models_keep_up_with_the_exact_logistic_fit(spark, medium_dir, tmp_path):
-    found, exams = training.pooled_train_compare(spark, medium_dir, str(tmp_path)).toPandas(), brute_force.exams(medium_dir)
+    found = training.pooled_train_compare(spark, medium_dir, str(tmp_path)).toPandas()
+    exams = brute_force.exams(medium_dir)
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(found.model) == set(LINEUP)
     for name, results in found.groupby("model"):
         assert (results.n_test.sum(), results.n_positive.sum()) == (exams.test.sum(), exams.label[exams.test].sum())
@@ -95,7 +97,8 @@ def test_encoded_study_compares_six_models(spark, medium_dir, tmp_path):
 def test_risk_study_is_judged_on_untouched_test_rows(spark, medium_dir, tmp_path):
     found = studies.risk_study(spark, medium_dir, str(tmp_path)).toPandas().set_index("model")
     explored = {"missing_values", "histograms", "risk_factor_shares", "correlations", "feature_ranking"}
-    assert_published(spark, tmp_path, QUALITY_REPORTS | explored | {"logit_summary", "odds_ratios", "class_counts", "roc_curves"})
+    modelled = {"logit_summary", "odds_ratios", "class_counts", "roc_curves"}
+    assert_published(spark, tmp_path, QUALITY_REPORTS | explored | modelled)
     study = brute_force.study(medium_dir, RISK_FACTORS)
     label = study.label[study.test]
     assert (found.n_test == len(label)).all() and (found.n_positive == label.sum()).all()
