@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 1 << 27
+# A generous bound on a row of numbers and short names, as it lies in a hash table.
+NARROW_ROW_BYTES = 512
 CONCURRENT_JOBS = 8
 
 _checkpoint_setup = threading.Lock()
@@ -71,13 +73,20 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     return [Row(**row) for row in rows]
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Compute the lookup side of a join: broadcast up to ``max_rows``, left to a shuffle join beyond."""
-    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
+def fetch_if_small(frame: DataFrame, n_elements: int = 0) -> pa.Table | None:
+    """All of ``frame`` if it is sure to fit the broadcast budget, else ``None``.
+
+    ``n_elements`` bounds how many numbers the arrays of one row hold together.
+    """
+    max_rows = BROADCAST_BYTES // (NARROW_ROW_BYTES + 8 * n_elements)
     head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    return head if head.num_rows <= max_rows else None
+
+
+def broadcast_if_small(frame: DataFrame, n_elements: int = 0) -> DataFrame:
+    """Compute the lookup side of a join: broadcast if :func:`fetch_if_small` allows, else left to a shuffle."""
+    small = fetch_if_small(frame, n_elements)
+    return materialize(frame) if small is None else F.broadcast(frame.sparkSession.createDataFrame(small, frame.schema))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -87,10 +96,18 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of heavy per-row work; large inputs are not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan ahead of heavy per-row work; large scans are left as they are.
+
+    Not for plans that contain a shuffle, which would have to run just to have its partitions counted.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

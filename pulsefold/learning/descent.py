@@ -60,7 +60,10 @@ class Descent:
         self.slope = gradient @ self.step + self.lasso @ (np.abs(self.trial) - np.abs(self.point))
 
         too_round = c * gap > self.loss.max_gap * value
-        if too_round and -self.slope <= 0.01 * c * gap:
+        if self.setting.penalty == "none" and exact_loss < np.log(2):
+            # Every row is on its right side, so the classes are separable and there is no optimum to find.
+            self.done = True
+        elif too_round and -self.slope <= 0.01 * c * gap:
             self.rounding, self.value = self.rounding / 4, np.inf
         else:
             self.done = -self.slope <= self.loss.tolerance * value and not too_round

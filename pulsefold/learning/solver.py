@@ -9,6 +9,7 @@ one, they would scan the rows thousands of times. Instead:
    and its derivatives for every unfinished model, Spark adds these up, and only the sums come back.
 """
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsefold.execution import cached, collect_bounded, materialize, small_frame, spread
+from pulsefold.execution import cached, collect_bounded, materialize, small_frame
 from pulsefold.functions.hashing import uniform
 from pulsefold.learning.descent import Descent
 from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, block_gram, block_sums
@@ -39,12 +40,13 @@ MAX_PASSES = 100
 MAX_MODELS = 20_000
 # Large cohorts converge in waves of about this many models, which bounds what a pass sends and returns.
 MODELS_PER_WAVE = 256
+ROWS_PER_TASK = 1 << 20
 ROWS_AT_ONCE = 2048
 
 _NO_FOLD = -1
 _REHEARSED = (
     "cohort bigint, model bigint, landmarks array<double>, weights array<double>, intercept double, objective double, "
-    "n_train bigint, fold_accuracy double, variances array<double>, "
+    "n_train bigint, fold_accuracy double, variances array<double>, converged boolean, "
     "start array<double>, rounding double, curvature array<double>, gram array<double>"
 )
 
@@ -62,6 +64,7 @@ class Fit:
     n_train: int
     fold_accuracy: float
     variances: list[float] | None
+    converged: bool
 
 
 def fit_linear_models(
@@ -84,8 +87,10 @@ def fit_linear_models(
         for cohort, states in runs(rehearsed.where(in_wave).toArrow(), "cohort"):
             landmarks = matrix(states["landmarks"])[0].reshape(-1, len(feature_names(train)))
             problems[cohort] = _Problem.resume(states, Design.of(landmarks, kernel), counts[cohort], loss, settings)
-        _converge(rows.where(in_wave).drop("row_id"), loss, problems)
+        _converge(rows.where(in_wave).drop("row_id"), sum(_size(counts[cohort]) for cohort in wave), loss, problems)
         fits |= {cohort: dict(zip(settings, problem.fits(), strict=True)) for cohort, problem in problems.items()}
+    if n_stopped := sum(not fit.converged for own in fits.values() for fit in own.values()):
+        warnings.warn(f"{n_stopped} models reached the step limit before converging.", RuntimeWarning, stacklevel=2)
     return fits
 
 
@@ -153,6 +158,7 @@ class _Problem:
                 n_train=int(trained.sum()),
                 fold_accuracy=float(descent.n_right / max(held_out.sum(), 1)),
                 variances=None if variances is None else variances[: len(weights)].tolist(),
+                converged=bool(descent.done),
             )
 
 
@@ -171,7 +177,6 @@ def _rehearse(
         rows.join(F.broadcast(small_frame(spark, rates, "cohort bigint, rate double")), "cohort")
         .withColumn("draw", uniform("rehearsal", "row_id"))
         .where(F.col("draw") < F.col("rate"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
     )
 
     def rehearse(sample: pa.Table) -> Iterator[dict]:
@@ -202,7 +207,7 @@ def _rehearse(
                 gram=gram.ravel() if rate < 1 and model == 0 else None,
             )
 
-    return blocks.apply_to_groups(samples, ["cohort", "share"], rehearse, StructType.fromDDL(_REHEARSED))
+    return blocks.apply_to_groups(samples, ["cohort"], rehearse, StructType.fromDDL(_REHEARSED), n_shares)
 
 
 def _pieces(rows: pa.Table, design: Design) -> Iterator[tuple[np.ndarray, pa.Table]]:
@@ -211,11 +216,12 @@ def _pieces(rows: pa.Table, design: Design) -> Iterator[tuple[np.ndarray, pa.Tab
         yield design.terms(matrix(piece["features"])), piece
 
 
-def _converge(rows: DataFrame, loss: Loss, problems: dict[int, _Problem]) -> None:
+def _converge(rows: DataFrame, n_rows: int, loss: Loss, problems: dict[int, _Problem]) -> None:
     """Pass over all rows until every model is done."""
-    designs = rows.sparkSession.sparkContext.broadcast({cohort: vars(p.design) for cohort, p in problems.items()})
-    with cached(spread(rows)) as held:
-        n_tasks = held.rdd.getNumPartitions()
+    context, n_tasks = rows.sparkSession.sparkContext, n_rows // ROWS_PER_TASK
+    designs = context.broadcast({cohort: vars(problem.design) for cohort, problem in problems.items()})
+    cores = context.defaultParallelism
+    with cached(rows.repartition(cores) if n_tasks < cores else rows) as held:
         for _ in range(MAX_PASSES):
             trials = {cohort: some for cohort, problem in problems.items() if (some := problem.trials())}
             if not trials:

@@ -44,8 +44,9 @@ class Classifier:
         versions = Versions(spark, path)
         number = versions.next_number()
         parts = {"scaling": self.scaler.scaling} | vars(self.model)
+        folder, divider = versions.folder(number), self.cohort_column or "cohort"
         writes = {
-            name: partial(write_files, part, f"{versions.folder(number)}/{name}", ["cohort"])
+            name: partial(write_files, part.withColumnRenamed("cohort", divider), f"{folder}/{name}", [divider])
             for name, part in parts.items()
             if isinstance(part, DataFrame)
         }
@@ -65,7 +66,10 @@ class Classifier:
         manifest = versions.latest()
         if manifest is None:
             raise FileNotFoundError(f"No classifier has been saved at {path}.")
-        folder = versions.folder(manifest["version"])
-        tables = {name: read_files(spark, f"{folder}/{name}", table) for name, table in manifest["tables"].items()}
+        folder, divider = versions.folder(manifest["version"]), manifest["cohort_column"] or "cohort"
+        tables = {
+            name: read_files(spark, f"{folder}/{name}", table).withColumnRenamed(divider, "cohort")
+            for name, table in manifest["tables"].items()
+        }
         scaler = Scaler(manifest["features"], tables.pop("scaling"))
         return cls(scaler, _KINDS[manifest["kind"]](**tables, **manifest["settings"]), manifest["cohort_column"])

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsefold.execution import broadcast_if_small
+from pulsefold.execution import broadcast_if_small, fetch_if_small, shuffle_partitions
 from pulsefold.functions.hashing import random_index, uniform
 from pulsefold.operators.arrays import matrix, one_row, runs
 
 Work = Callable[[pa.Table, pa.Table], Iterator[Mapping]]
 
 BLOCK_ROWS = 1 << 15
-BROADCAST_BYTES = 1 << 27
 # Sums over more tasks than this are added up in two steps.
 MAX_FAN_IN = 1024
 
@@ -42,20 +41,32 @@ def _table(pieces: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
 
 def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows for work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def apply_to_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterable[Mapping]], schema: StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table], Iterable[Mapping]],
+    schema: StructType,
+    n_shares: int = 1,
 ) -> DataFrame:
-    """Run work on each whole group. The caller has to have bounded the size of the groups."""
-    arrow_schema = to_arrow_schema(schema)
+    """Run work on each whole group, whose size the caller has to have bounded.
+
+    A group goes to ``n_shares`` different tasks, which divide its work by the added ``share`` column.
+    """
+    arrow_schema, n_tasks = to_arrow_schema(schema), shuffle_partitions(rows)
 
     def run(group: pa.Table) -> pa.Table:
         return _table(work(group), arrow_schema)
 
-    return _grouped(rows, keys).applyInArrow(run, schema)
+    return (
+        rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        .withColumn("task", (F.pmod(F.hash(*keys), n_tasks) + F.col("share")) % n_tasks)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", *keys, "share")
+        .applyInArrow(run, schema)
+    )
 
 
 def cogroup_blocks(
@@ -93,19 +104,18 @@ def apply_by_key(
     key: str,
     work: Work,
     schema: StructType,
-    lookup_row_bytes: int,
+    n_elements: int,
     block_rows: int | None = None,
 ) -> DataFrame:
     """Apply a lookup table, such as a model per cohort, without moving the rows if it is small.
 
-    ``lookup_row_bytes`` bounds the size of one lookup row. A table that may exceed the broadcast budget
-    goes through :func:`cogroup_blocks` instead.
+    ``n_elements`` bounds how many numbers one lookup row holds. A table that may exceed the broadcast
+    budget goes through :func:`cogroup_blocks` instead.
     """
-    max_rows = BROADCAST_BYTES // lookup_row_bytes
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    small = fetch_if_small(lookup, n_elements)
+    if small is None:
         return cogroup_blocks(rows, lookup, [key], work, schema, block_rows)
-    shared, arrow_schema = rows.sparkSession.sparkContext.broadcast(head), to_arrow_schema(schema)
+    shared, arrow_schema = rows.sparkSession.sparkContext.broadcast(small), to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = dict(runs(shared.value.combine_chunks(), key))

@@ -96,7 +96,7 @@ def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
             "feature array<int>, threshold array<double>, left array<int>",
         )
         schema = blocks.extend_schema(pending, "child string")
-        placed = materialize(blocks.apply_by_key(pending, cuts, "cell", _place, schema, 32 * SAMPLE_ROWS))
+        placed = materialize(blocks.apply_by_key(pending, materialize(cuts), "cell", _place, schema, 4 * SAMPLE_ROWS))
         too_large = (F.count("*") > CELL_TOLERANCE * cell_rows) & F.lit(len(levels) + 1 < MAX_LEVELS)
         boxes = placed.groupBy("cell", "child").agg(
             F.count("*").alias("n_rows"), too_large.alias("divided"), *feature_bounds(pending)
@@ -114,10 +114,10 @@ def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
 def _route(probes: DataFrame, levels: Sequence[DataFrame], choose_cells: blocks.Work) -> DataFrame:
     """Send probes down the index, into the children that ``choose_cells`` picks, until they reach final cells."""
     schema = blocks.extend_schema(probes, "divided boolean")
-    box_bytes = 128 + 16 * len(feature_names(probes))
+    n_bounds = 2 * len(feature_names(probes))
     arrived = []
     for boxes in levels:
-        moved = materialize(blocks.apply_by_key(probes, boxes, "cell", choose_cells, schema, box_bytes))
+        moved = materialize(blocks.apply_by_key(probes, boxes, "cell", choose_cells, schema, n_bounds))
         arrived.append(moved.where(~F.col("divided")))
         probes = moved.where("divided")
     return stack(arrived).drop("divided")

@@ -1,14 +1,17 @@
-"""Ranks and running sums that never put a whole group into one task."""
+"""Ranks, running sums and exact-size draws that never put a whole group into one task."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.execution import broadcast_if_small, materialize
+from pulsefold.execution import broadcast_if_small, collect_bounded, materialize, shuffle_partitions
 from pulsefold.functions.hashing import uniform
 
 SLICES_PER_PARTITION = 4
+BUCKETS = 4096
 
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
@@ -32,19 +35,43 @@ def running_sums(
     return _continue_slices(sliced, _slice_offsets(sliced, by, amounts), by, order, amounts)
 
 
-def random_rank(frame: DataFrame, key: str, purpose: str, by: Sequence[str] = ()) -> DataFrame:
-    """Shuffle each group reproducibly: add ``rank``, counted from 0, and the group's size ``n_ranked``."""
-    n_slices = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def random_rank(frame: DataFrame, key: str, purpose: str, by: Sequence[str]) -> DataFrame:
+    """Shuffle each group reproducibly: add ``rank``, counted from 0."""
     draw = uniform(purpose, key)
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(frame)
     sliced = frame.withColumns({"slice": F.floor(draw * n_slices), "one": F.lit(1)})
     offsets = broadcast_if_small(_slice_offsets(sliced, by, ["one"]))
     ranked = _continue_slices(sliced, offsets, by, [draw, key], ["one"])
-    return ranked.select(*frame.columns, (F.col("running_one") - 1).alias("rank"), F.col("total_one").alias("n_ranked"))
+    return ranked.select(*frame.columns, (F.col("running_one") - 1).alias("rank"))
+
+
+def draw_exactly(frame: DataFrame, key: str, purpose: str, size_of: Callable[[int], int]) -> Column:
+    """A condition that holds for exactly ``size_of(n)`` random rows out of the n in ``frame``.
+
+    No row is shuffled. Histograms of the rows' random numbers close in on the last one to be drawn, each
+    narrowing the search by a factor of ``BUCKETS``.
+    """
+    ticket = F.struct(uniform(purpose, key).alias("number"), F.col(key).alias("key"))
+    tickets, n_buckets, wanted = frame.select(ticket.alias("ticket")), 1, None
+    while True:
+        n_buckets *= BUCKETS
+        bucket = F.floor(F.col("ticket.number") * n_buckets).alias("bucket")
+        histogram = sorted(collect_bounded(tickets.groupBy(bucket).count(), BUCKETS, "buckets"))
+        before = list(accumulate((size for _, size in histogram), initial=0))
+        if wanted is None:
+            wanted = size_of(before[-1])
+            if not 0 < wanted < before[-1]:
+                return F.lit(wanted > 0)
+        last = bisect_left(before, wanted) - 1
+        tickets, wanted = tickets.where(bucket == histogram[last].bucket), wanted - before[last]
+        if wanted <= BUCKETS:
+            limit = tickets.orderBy("ticket").limit(wanted).agg(F.max("ticket")).first()[0]
+            return ticket <= F.struct(F.lit(limit.number).alias("number"), F.lit(limit.key).alias("key"))
 
 
 def _slice_offsets(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For every slice of a group, the sums of the slices before it. The windows see one row per slice."""
-    whole = Window.partitionBy(*by or [F.lit(0)])
+    whole = Window.partitionBy(*by)
     earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = sliced.groupBy(*by, "slice").agg(*(F.sum(name).alias(name) for name in amounts))
     return sums.select(

@@ -35,7 +35,8 @@ class Scaler:
         in_order = F.sort_array(F.collect_list(F.struct("position", "centers", "spreads")))
         gathered = per_feature.groupBy("cohort").agg(in_order.alias("features"))
         scaling = gathered.select("cohort", "features.centers", "features.spreads")
-        return cls(feature_names(train), broadcast_if_small(scaling))
+        names = feature_names(train)
+        return cls(names, broadcast_if_small(scaling, 2 * len(names)))
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Scale any rows. In a cohort that had no training rows every feature becomes null."""

@@ -1,12 +1,13 @@
 """Training and test sets and cross-validation folds, all fixed by row keys rather than row order."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.hashing import held_out
-from pulsefold.operators.ordering import random_rank
+from pulsefold.operators.ordering import draw_exactly, random_rank
 
 
 def _split_name(is_test: Column) -> Column:
@@ -20,9 +21,8 @@ def split_by_key(frame: DataFrame, key: str, seed: int, test_share: float) -> Da
 
 def split_exactly(frame: DataFrame, key: str, seed: int, test_share: Fraction) -> DataFrame:
     """Add ``split`` so that exactly ``test_share`` of the rows, rounded up, are test rows."""
-    ranked = random_rank(frame, key, f"split {seed}")
-    is_test = F.col("rank") * test_share.denominator < F.col("n_ranked") * test_share.numerator
-    return ranked.select(*frame.columns, _split_name(is_test).alias("split"))
+    is_test = draw_exactly(frame, key, f"split {seed}", lambda n_rows: math.ceil(test_share * n_rows))
+    return frame.withColumn("split", _split_name(is_test))
 
 
 def training_rows(frame: DataFrame) -> DataFrame:

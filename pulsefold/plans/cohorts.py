@@ -65,10 +65,16 @@ def extract_examples(spark: SparkSession, data_dir: str, encoded: bool = False)
     return to_examples(records.withColumns(columns), "record_id", list(columns), ["label", "split"])
 
 
-def prepare(examples: DataFrame) -> tuple[Scaler, DataFrame]:
-    """Standardise examples by their training rows, and compute them once for the many passes of a fit."""
+def standardized(examples: DataFrame) -> tuple[Scaler, DataFrame]:
+    """The scaling of the examples' training rows, and all examples scaled by it."""
     scaler = Scaler.fit(training_rows(examples))
-    return scaler, materialize(scaler.transform(spread(examples)))
+    return scaler, scaler.transform(examples)
+
+
+def prepared(examples: DataFrame) -> tuple[Scaler, DataFrame]:
+    """Like :func:`standardized`, but computed once, for jobs in which several models read the rows."""
+    scaler, scaled = standardized(examples)
+    return scaler, materialize(spread(scaled))
 
 
 def scored_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

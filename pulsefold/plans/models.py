@@ -17,7 +17,7 @@ from pulsefold.learning.selection import rank_features
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
 from pulsefold.operators import metrics
 from pulsefold.operators.splitting import held_out_rows, training_rows
-from pulsefold.plans.cohorts import exam_examples, extract_examples, prepare, study_examples
+from pulsefold.plans.cohorts import exam_examples, extract_examples, standardized, study_examples
 from pulsefold.schema import RISK_FACTORS
 
 LASSO_STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -26,20 +26,20 @@ CALIBRATION_FOLDS = 5
 
 
 def _predict_exams(exams: DataFrame, model: str, score_name: str, *extra: str) -> DataFrame:
-    scored = LINEUP[model](training_rows(exams)).score(exams.drop("site_id"))
+    scored = LINEUP[model](training_rows(exams)).score(spread(exams.drop("site_id")))
     named = scored.withColumnsRenamed({"row_id": "exam_id", "score": score_name})
     return named.select("exam_id", "split", "label", *extra, score_name, "prediction")
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one regularised logistic model on all sites and give every exam its probability of disease."""
-    _, exams = prepare(exam_examples(spark, data_dir))
+    _, exams = standardized(exam_examples(spark, data_dir))
     return _predict_exams(exams, "logistic", "probability")
 
 
 def svm_rbf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one radial support vector classifier on all sites and give every exam its margin."""
-    _, exams = prepare(exam_examples(spark, data_dir))
+    _, exams = standardized(exam_examples(spark, data_dir))
     return _predict_exams(exams, "svm", "margin")
 
 
@@ -50,12 +50,12 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow one unpruned decision tree on all sites and give every exam its leaf and probability."""
-    return _predict_exams(materialize(spread(exam_examples(spark, data_dir))), "tree", "probability", "leaf_id")
+    return _predict_exams(exam_examples(spark, data_dir), "tree", "probability", "leaf_id")
 
 
 def site_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a regularised logistic model per site and list its coefficients on the standardised scale."""
-    scaler, train = prepare(training_rows(exam_examples(spark, data_dir, per_site=True)))
+    scaler, train = standardized(training_rows(exam_examples(spark, data_dir, per_site=True)))
     models = Logistic.fit(train).coefficients
     return models.select(F.col("cohort").alias("site_id"), coefficient_terms(scaler.features), "n_train")
 
@@ -63,14 +63,14 @@ def site_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every site's logistic model on the test exams of every site, to see how well models travel."""
     exams = exam_examples(spark, data_dir, per_site=True)
-    scaler, train = prepare(training_rows(exams))
+    scaler, train = standardized(training_rows(exams))
     results = transfer.validate_everywhere(scaler, Logistic.fit(train), held_out_rows(exams))
     return results.withColumnsRenamed({"model_cohort": "train_site_id", "cohort": "test_site_id", "n_rows": "n_test"})
 
 
 def sparse_balanced_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit class-balanced logistic models with an L1 penalty at five strengths, to see which factors drop out."""
-    scaler, train = prepare(training_rows(study_examples(spark, data_dir, RISK_FACTORS)))
+    scaler, train = standardized(training_rows(study_examples(spark, data_dir, RISK_FACTORS)))
     fits = fit_linear_models(train, LOG_LOSS, [Setting(c, "l1", balanced=True) for c in LASSO_STRENGTHS])
     return coefficient_table(spark, fits).select("grid_no", "c", coefficient_terms(scaler.features), "objective")
 
@@ -88,7 +88,7 @@ def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the margins of a radial classifier into calibrated probabilities for the extract's test records."""
-    _, records = prepare(extract_examples(spark, data_dir))
+    _, records = standardized(extract_examples(spark, data_dir))
     model = CalibratedSvm.fit(with_folds(training_rows(records), CALIBRATION_FOLDS), CALIBRATION_FOLDS)
     scored = model.score(held_out_rows(records))
     return scored.select(F.col("row_id").alias("record_id"), "label", F.col("score").alias("margin"), "probability")

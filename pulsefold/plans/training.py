@@ -12,7 +12,7 @@ from pulsefold.learning.storage import Classifier
 from pulsefold.operators import metrics
 from pulsefold.operators.scaling import Scaler
 from pulsefold.operators.splitting import training_rows
-from pulsefold.plans.cohorts import exam_examples, prepare
+from pulsefold.plans.cohorts import exam_examples, prepared
 from pulsefold.schema import EXAM_FEATURES
 from pulsefold.sources.outputs import publish, publish_reports
 from pulsefold.sources.tables import read_table
@@ -23,7 +23,7 @@ MIN_TRAINING_ROWS = 5
 
 def train_lineup(examples: DataFrame, splits: Sequence[str], cohort_column: str | None, models_dir: str) -> DataFrame:
     """Scale, fit and save the five classifiers side by side; count their outcomes per site on ``splits``."""
-    scaler, scaled = prepare(examples)
+    scaler, scaled = prepared(examples)
     judged = scaled.where(F.col("split").isin(*splits))
 
     def train(name: str) -> DataFrame:
@@ -96,11 +96,11 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_folder(spark, output_dir)
     exams = exam_examples(spark, data_dir)
     scaler = Scaler.fit(exams)
-    trained = Classifier(scaler, LINEUP["svm"](materialize(scaler.transform(spread(exams)))))
+    trained = Classifier(scaler, LINEUP["svm"](scaler.transform(exams)))
     trained.save(f"{output_dir}/model")
 
     visits = read_table(spark, data_dir, "intake").select("visit_id", "site_id", *EXAM_FEATURES)
-    visits = materialize(spread(visits.distinct()))
+    visits = spread(materialize(visits.distinct()))
     before = trained.score(visits, "visit_id").select("visit_id", F.col("score").alias("margin_before"))
     scores = (
         score_visits(f"{output_dir}/model", visits)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pulsefold.execution import small_frame
 from pulsefold.learning import search
 from pulsefold.operators.splitting import held_out_rows, training_rows
-from pulsefold.plans.cohorts import extract_examples, prepare, study_examples
+from pulsefold.plans.cohorts import extract_examples, standardized, study_examples
 
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
 
 def tune(examples: DataFrame, run: Callable[..., search.Search], grid: Sequence[dict], n_folds: int) -> DataFrame:
     """Standardise, search the grid within the training rows, and report every setting and the winner's test."""
-    _, scaled = prepare(examples)
+    _, scaled = standardized(examples)
     train = training_rows(scaled)
     found = run(train, grid, n_folds)
     right = (F.col("label") == F.col("prediction")).cast("int")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.execution import concurrently, materialize, output_folder, small_frame
+from pulsefold.execution import broadcast_if_small, concurrently, materialize, output_folder, small_frame
 from pulsefold.functions.months import utc_month
 from pulsefold.operators import metrics
 from pulsefold.plans.cohorts import diagnoses, predictions
@@ -56,7 +56,7 @@ class AccuracyLedger:
 
         keys, n = ["exam_id", *_PERIOD, "prediction"], F.sum("n").alias("n")
         arrived = arrivals.where(F.isnotnull("prediction")).select(*keys, F.lit(1).alias("n"))
-        open_cases = self._read("waiting", history[-1:]).unionByName(arrived).groupBy(*keys).agg(n)
+        open_cases = broadcast_if_small(self._read("waiting", history[-1:]).unionByName(arrived).groupBy(*keys).agg(n))
         matched = materialize(open_cases.join(self._read("diagnoses", [*history, number]), "exam_id"))
         settled = self._read("settled", history[-1:]).unionByName(matched.drop("exam_id"))
         tables = {

@@ -5,7 +5,7 @@ import pytest
 from pulsefold import cli
 from pulsefold.learning.linear import Logistic
 from pulsefold.learning.storage import Classifier
-from pulsefold.plans.cohorts import exam_examples, prepare
+from pulsefold.plans.cohorts import exam_examples, standardized
 from pulsefold.sources.outputs import read_published
 from tests.odd_tables import BUSY, HEADER, LINE
 
@@ -34,7 +34,7 @@ def test_loading_a_folder_of_delivered_files(spark, tmp_path):
 
 
 def test_scoring_keeps_the_visits_of_sites_without_a_model(spark, odd_dir, tmp_path):
-    scaler, train = prepare(exam_examples(spark, odd_dir, per_site=True).where(f"site_id = {BUSY}"))
+    scaler, train = standardized(exam_examples(spark, odd_dir, per_site=True).where(f"site_id = {BUSY}"))
     Classifier(scaler, Logistic.fit(train), "site_id").save(f"{tmp_path}/model")
     cli.main(["score", f"{tmp_path}/model", "--input", odd_dir, "--output", str(tmp_path)])
     scores = read_published(spark, f"{tmp_path}/scores").toPandas()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsefold import execution
 from pulsefold.operators import distributions, ordering, summaries
-from pulsefold.plans import curation, exploration, preparation, preparation_sql, profiles
+from pulsefold.plans import curation, exploration, imbalance, preparation, preparation_sql, profiles
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -38,9 +38,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
         execution.shared_folder(cluster_session({}))
 
 
-def test_only_small_tables_are_broadcast_or_collected(spark):
+def test_only_small_tables_are_broadcast_or_collected(spark, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", 10 * execution.NARROW_ROW_BYTES)
     rows = spark.range(10)
-    small, large = (execution.broadcast_if_small(rows, limit) for limit in (10, 9))
+    small, large = (execution.broadcast_if_small(rows, n_elements) for n_elements in (0, 1))
     assert small.count() == large.count() == 10
     assert "LocalTableScan" in plan_of(small) and "LocalTableScan" not in plan_of(large)
     with pytest.raises(ValueError, match="at most 9 ids"):
@@ -48,7 +49,7 @@ def test_only_small_tables_are_broadcast_or_collected(spark):
 
 
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", 0)
     standardized = preparation.standardize_features(spark, odd_dir)
     assert_same_rows(standardized, run_sql(odd_dir, preparation_sql.STANDARDIZED_EXAMS))
     assert_same_rows(preparation.class_weights(spark, odd_dir), run_sql(odd_dir, preparation_sql.CLASS_WEIGHTS))
@@ -62,6 +63,13 @@ def test_running_sums_continue_across_slices_and_keep_null_groups(spark, many_sl
     assert (found.running_id == ids.cumsum()).all() and (found.total_id == ids.transform("sum")).all()
 
 
+@pytest.mark.parametrize("size", [0, 1, 377, 999, 1000, 2000])
+def test_draws_have_exactly_the_wanted_size(spark, monkeypatch, size):
+    monkeypatch.setattr(ordering, "BUCKETS", 4)
+    rows = spark.range(1000)
+    assert rows.where(ordering.draw_exactly(rows, "id", "test", lambda _: size)).count() == min(size, 1000)
+
+
 def test_statistics_of_a_group_that_spans_slices(spark, many_slices):
     values = pd.Series(1e9 + np.random.default_rng(0).normal(size=1000).round(2))
     found = summaries.describe(spark.createDataFrame(pd.DataFrame({"part": 0, "value": values})), ["part"]).first()
@@ -83,7 +91,15 @@ def test_scans_read_only_what_a_report_needs(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [curation.complete_cases, curation.cohort_union, preparation.train_test_split, profiles.null_mask]
+    "job",
+    [
+        curation.complete_cases,
+        curation.cohort_union,
+        profiles.null_mask,
+        preparation.train_test_split,
+        preparation.exact_split,
+        imbalance.majority_undersampling,
+    ],
 )
 def test_row_by_row_reports_need_no_shuffle_and_no_python(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))

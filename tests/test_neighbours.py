@@ -32,8 +32,7 @@ def test_join_is_exact(spark, monkeypatch, layout):
         monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 48)
         monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
     if layout == "nothing broadcast":
-        monkeypatch.setattr(blocks, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(execution, "BROADCAST_BYTES", 0)
     queries, candidates = awkward_points(300, seed=1), awkward_points(900, seed=2)
     pool = make_examples(spark, candidates, np.arange(900) % 2)
     found = nearest(make_examples(spark, queries, 0), pool, 7).toPandas()

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from pulsefold.learning import solver
 from pulsefold.learning.inference import estimate_effects
@@ -35,6 +37,16 @@ def test_every_cohort_setting_and_fold_equals_a_fit_of_its_own(spark, monkeypatc
             assert (fit.n_train, fit.fold_accuracy) == (used.sum(), right[left_out].mean())
 
 
+def test_effects_agree_with_spark_ml(spark):
+    examples = make_examples(spark, *overlapping_classes(500))
+    glm = GeneralizedLinearRegression(family="binomial", fitIntercept=False, tol=1e-12)
+    expected = glm.fit(examples.withColumn("features", array_to_vector("features")))
+    found = estimate_effects(examples).orderBy("feature").toPandas()
+    np.testing.assert_allclose(found.coefficient, expected.coefficients)
+    np.testing.assert_allclose(found.std_error, expected.summary.coefficientStandardErrors)
+    np.testing.assert_allclose(found.p_value, expected.summary.pValues, atol=1e-9)
+
+
 def test_a_cohort_with_one_label_gets_no_model(spark):
     points, label = overlapping_classes(40)
     examples = make_examples(spark, points, np.where(np.arange(40) < 20, label, 1), np.arange(40) // 20)
