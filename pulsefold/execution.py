@@ -107,7 +107,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Not for plans that contain a shuffle, which would have to run just to have its partitions counted.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

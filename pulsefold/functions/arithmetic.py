@@ -16,6 +16,11 @@ def total(terms: Iterable[Column]) -> Column:
     return functools.reduce(operator.add, terms)
 
 
+def count_where(condition: Column, weight: str | None = None) -> Column:
+    """Aggregate the cases that meet a condition. ``weight`` names a column with the cases that a row stands for."""
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0)) if weight else F.count_if(condition)
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, with 0/0 as 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

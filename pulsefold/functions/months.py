@@ -14,9 +14,9 @@ def utc_month(instant: Column) -> Column:
     return F.substring(day.cast("string"), 1, 7)
 
 
-def outside_month(instant: Column, month: str) -> Column:
-    """Whether a timestamp lies outside a ``yyyy-MM`` month, as a range test that a scan can push down."""
+def in_month(instant: Column, month: str) -> Column:
+    """Whether a timestamp lies in a ``yyyy-MM`` month, as a range test that a scan can push down."""
     year, number = map(int, month.split("-"))
     start = datetime(year, number, 1, tzinfo=UTC)
     end = datetime(year + number // 12, number % 12 + 1, 1, tzinfo=UTC)
-    return (instant < start) | (instant >= end)
+    return (instant >= start) & (instant < end)

@@ -11,7 +11,8 @@ from pulsefold.execution import small_frame
 from pulsefold.functions.arithmetic import sigmoid, total
 from pulsefold.learning.base import with_prediction
 from pulsefold.learning.objective import Setting
-from pulsefold.learning.solver import HINGE_LOSS, LOG_LOSS, Fit, fit_linear_models
+from pulsefold.learning.problem import Fit
+from pulsefold.learning.solver import HINGE_LOSS, LOG_LOSS, fit_linear_models
 from pulsefold.operators.examples import feature_values
 
 _COEFFICIENTS = (

@@ -1,14 +1,18 @@
 """What a linear model minimises, and one block of rows' contribution to it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal, Self
 
 import numpy as np
 import pyarrow as pa
 
+from pulsefold.operators.arrays import matrix
+
 # The sums of a block start with the rounded loss, the exact loss, the duality gap and the number of
 # held-out rows predicted right. The first and, for the log loss, the second derivatives follow.
 N_TOTALS = 4
+ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -71,10 +75,13 @@ class Design:
         basis[:-1, :-1] = np.linalg.inv(np.linalg.cholesky(similarities)).T
         return cls(basis, landmarks, kernel.gamma)
 
-    def terms(self, points: np.ndarray) -> np.ndarray:
-        """One row of terms per point."""
-        varying = _similarities(points, self.landmarks, self.gamma) if len(self.landmarks) else points
-        return np.column_stack([varying, np.ones(len(points))])
+    def pieces(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, pa.Table]]:
+        """The rows in pieces that suit the processor's cache, each with its matrix of terms."""
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            piece = rows.slice(start, ROWS_AT_ONCE)
+            points = matrix(piece["features"])
+            varying = _similarities(points, self.landmarks, self.gamma) if len(self.landmarks) else points
+            yield np.column_stack([varying, np.ones(len(piece))]), piece
 
 
 def _similarities(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -102,7 +109,8 @@ def block_sums(loss: str, terms: np.ndarray, basis: np.ndarray, rows: pa.Table,
     if loss == "log":
         rounded = exact = np.logaddexp(0, -sign * output)
         pull, gap = -np.expm1(-exact), np.zeros_like(exact)
-        second = [((terms.T * bend) @ terms).ravel() for bend in weight * pull * (1 - pull)]
+        coordinates = terms @ basis
+        second = [((coordinates.T * bend) @ coordinates).ravel() for bend in weight * pull * (1 - pull)]
     else:
         shortfall, rounding = 1 - sign * output, trials["rounding"][:, None]
         pull, exact = np.clip(0.5 + shortfall / (2 * rounding), 0, 1), np.maximum(shortfall, 0)

@@ -3,8 +3,8 @@
 A grid of 20 settings and 10 folds is 200 models, and there may be one such grid per site. Fitted one by
 one, they would scan the rows thousands of times. Instead:
 
-1. Every model is *rehearsed* on a bounded sample of its cohort, with cohorts and settings spread over
-   the tasks. For a cohort that is no larger than the sample, this already is the result.
+1. Every model is *rehearsed* on a bounded sample of its cohort. For a cohort that is no larger than the
+   sample, this already is the result.
 2. From that start, the models of larger cohorts converge on all their rows. Each pass computes the loss
    and its derivatives for every unfinished model, Spark adds these up, and only the sums come back.
 """
@@ -12,59 +12,33 @@ one, they would scan the rows thousands of times. Instead:
 import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import fields
 from functools import partial
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pulsefold.execution import cached, collect_bounded, materialize, small_frame
-from pulsefold.functions.hashing import uniform
-from pulsefold.learning.descent import Descent
-from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, block_gram, block_sums
+from pulsefold.execution import cached, collect_bounded, materialize
+from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, block_sums
+from pulsefold.learning.problem import ClassCounts, Fit, Problem
+from pulsefold.learning.rehearsal import rehearse, resume
 from pulsefold.operators import blocks
-from pulsefold.operators.arrays import list_column, matrix, one_row, runs
+from pulsefold.operators.arrays import list_column, matrix, runs
 from pulsefold.operators.examples import feature_names
+from pulsefold.operators.tabulation import count_classes
 
 LOG_LOSS = Loss("log", tolerance=1e-13)
 HINGE_LOSS = Loss("hinge", tolerance=1e-7, max_gap=2e-3)
 
 REHEARSAL_ROWS = 1 << 15
-MAX_REHEARSAL_STEPS = 300
 MAX_PASSES = 100
 MAX_MODELS = 20_000
 # Large cohorts converge in waves of about this many models, which bounds what a pass sends and returns.
 MODELS_PER_WAVE = 256
 ROWS_PER_TASK = 1 << 20
-ROWS_AT_ONCE = 2048
-
-_NO_FOLD = -1
-_REHEARSED = (
-    "cohort bigint, model bigint, landmarks array<double>, weights array<double>, intercept double, objective double, "
-    "n_train bigint, fold_accuracy double, variances array<double>, converged boolean, "
-    "start array<double>, rounding double, curvature array<double>, gram array<double>"
-)
-
-ClassCounts = dict[int, np.ndarray]
-
-
-@dataclass(frozen=True)
-class Fit:
-    """A fitted model. ``variances`` are given for an unpenalised fit whose optimum is finite and unique."""
-
-    landmarks: list[float]
-    weights: list[float]
-    intercept: float
-    objective: float
-    n_train: int
-    fold_accuracy: float
-    variances: list[float] | None
-    converged: bool
 
 
 def fit_linear_models(
@@ -74,153 +48,51 @@ def fit_linear_models(
     fold = F.col("fold") if any(setting.fold is not None for setting in settings) else F.lit(0)
     rows = train.select("cohort", "row_id", "features", "label", fold.alias("fold"))
     counts = _class_counts(rows, MAX_MODELS // len(settings))
-    large = [cohort for cohort, folds in counts.items() if _size(folds) > REHEARSAL_ROWS]
-    rehearsed = _rehearse(rows, loss, settings, kernel, counts)
+    large = [cohort for cohort, sizes in counts.items() if sizes.n_rows > REHEARSAL_ROWS]
+    rehearsed = rehearse(rows, counts, REHEARSAL_ROWS, loss, settings, kernel)
     rehearsed = materialize(rehearsed) if large else rehearsed
 
     fits = {cohort: {} for cohort in counts}
     results = rehearsed.select("cohort", "model", *(field.name for field in fields(Fit)))
-    for cohort, model, *fit in sorted(collect_bounded(results, MAX_MODELS, "models")):
+    for cohort, model, *fit in sorted(collect_bounded(results.where(~_among(large)), MAX_MODELS, "models")):
         fits[cohort][settings[model]] = Fit(*fit)
+
     for wave in batched(large, max(1, MODELS_PER_WAVE // len(settings))):
-        in_wave, problems = F.col("cohort").isin(*wave), {}
-        for cohort, states in runs(rehearsed.where(in_wave).toArrow(), "cohort"):
+        problems = {}
+        for cohort, states in runs(rehearsed.where(_among(wave)).toArrow(), "cohort"):
             landmarks = matrix(states["landmarks"])[0].reshape(-1, len(feature_names(train)))
-            problems[cohort] = _Problem.resume(states, Design.of(landmarks, kernel), counts[cohort], loss, settings)
-        _converge(rows.where(in_wave).drop("row_id"), sum(_size(counts[cohort]) for cohort in wave), loss, problems)
+            problems[cohort] = resume(states, Design.of(landmarks, kernel), counts[cohort], loss, settings)
+        _converge(rows.where(_among(wave)).drop("row_id"), loss, problems)
         fits |= {cohort: dict(zip(settings, problem.fits(), strict=True)) for cohort, problem in problems.items()}
+
     if n_stopped := sum(not fit.converged for own in fits.values() for fit in own.values()):
         warnings.warn(f"{n_stopped} models reached the step limit before converging.", RuntimeWarning, stacklevel=2)
     return fits
 
 
+def _among(cohorts: Sequence[int]) -> Column:
+    return F.col("cohort").isin(list(cohorts))
+
+
 def _class_counts(rows: DataFrame, max_cohorts: int) -> dict[int, ClassCounts]:
-    """For each cohort with both labels, the sizes of the two classes in every fold."""
-    per_fold = rows.groupBy("cohort", "fold").agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
-    cohorts = per_fold.groupBy("cohort").agg(
-        F.collect_list(F.struct("fold", F.expr("array(n - positive, positive)").alias("sizes"))).alias("folds"),
-        F.sum("positive").between(1, F.sum("n") - 1).alias("has_both"),
-    )
-    found = sorted(collect_bounded(cohorts.where("has_both"), max_cohorts, "cohorts"))
-    return {row.cohort: {each["fold"]: np.array(each["sizes"]) for each in row.folds} for row in found}
-
-
-def _size(counts: ClassCounts) -> int:
-    return int(sum(counts.values()).sum())
-
-
-class _Problem:
-    """The state of some models of one cohort between steps."""
-
-    def __init__(self, design: Design, gram: np.ndarray, counts: ClassCounts, loss: Loss, settings: Sequence[Setting]):
-        self.design, self.gram = design, gram
-        self.held_out = [counts.get(setting.fold, np.zeros(2)) for setting in settings]
-        self.trained = [sum(counts.values()) - held_out for held_out in self.held_out]
-        self.descents = [Descent(setting, loss, gram) for setting in settings]
-
-    @classmethod
-    def resume(cls, states: pa.Table, design: Design, counts: ClassCounts, loss: Loss, settings: Sequence[Setting]):
-        """Start where the rehearsal ended."""
-        states, shape = states.sort_by("model"), design.basis.shape
-        problem = cls(design, matrix(states["gram"][:1]).reshape(shape), counts, loss, settings)
-        starts = matrix(states["start"]), states["rounding"].to_numpy(), matrix(states["curvature"])
-        for descent, start, rounding, curvature in zip(problem.descents, *starts, strict=True):
-            descent.trial, descent.rounding, descent.curvature = start, rounding, curvature.reshape(shape).copy()
-        return problem
-
-    def trials(self) -> dict[str, np.ndarray] | None:
-        """What a task needs to evaluate the unfinished models, with a row or an entry per model."""
-        active = {model: descent for model, descent in enumerate(self.descents) if not descent.done}
-        if not active:
-            return None
-        return {
-            "models": np.array(list(active)),
-            "coefficients": np.array([descent.trial for descent in active.values()]) @ self.design.basis.T,
-            "rounding": np.array([descent.rounding for descent in active.values()]),
-            "fold": np.array([_NO_FOLD if d.setting.fold is None else d.setting.fold for d in active.values()]),
-            "class_weights": np.array([self._class_weights(model) for model in active]),
-        }
-
-    def _class_weights(self, model: int) -> np.ndarray:
-        sizes = self.trained[model]
-        return sizes.mean() / np.maximum(sizes, 1) if self.descents[model].setting.balanced else np.ones(2)
-
-    def fits(self) -> Iterator[Fit]:
-        """The best point of every model."""
-        for descent, trained, held_out in zip(self.descents, self.trained, self.held_out, strict=True):
-            *weights, intercept = (self.design.basis @ descent.best_point()).tolist()
-            variances = descent.variances(self.gram)
-            yield Fit(
-                landmarks=self.design.landmarks.ravel().tolist(),
-                weights=weights,
-                intercept=intercept,
-                objective=float(descent.objective),
-                n_train=int(trained.sum()),
-                fold_accuracy=float(descent.n_right / max(held_out.sum(), 1)),
-                variances=None if variances is None else variances[: len(weights)].tolist(),
-                converged=bool(descent.done),
-            )
-
-
-def _rehearse(
-    rows: DataFrame,
-    loss: Loss,
-    settings: Sequence[Setting],
-    kernel: RadialKernel | None,
-    counts: dict[int, ClassCounts],
-) -> DataFrame:
-    """One row per cohort and setting: the fit to the cohort's sample and, for a large cohort, where to go on."""
-    spark, max_steps = rows.sparkSession, MAX_REHEARSAL_STEPS
-    n_shares = min(len(settings), -(-spark.sparkContext.defaultParallelism // max(len(counts), 1)))
-    rates = [(cohort, REHEARSAL_ROWS / _size(folds)) for cohort, folds in counts.items()]
-    samples = (
-        rows.join(F.broadcast(small_frame(spark, rates, "cohort bigint, rate double")), "cohort")
-        .withColumn("draw", uniform("rehearsal", "row_id"))
-        .where(F.col("draw") < F.col("rate"))
+    """The class sizes of the cohorts that have both labels."""
+    cohorts = (
+        count_classes(rows, ["cohort", "fold"])
+        .groupBy("cohort")
+        .agg(
+            F.collect_list(F.array("fold", "n_healthy", "n_diseased")).alias("folds"),
+            F.least(F.sum("n_healthy"), F.sum("n_diseased")).alias("n_rarer"),
+        )
     )
+    found = sorted(collect_bounded(cohorts.where(F.col("n_rarer") > 0), max_cohorts, "cohorts"))
+    return {row.cohort: ClassCounts({fold: sizes for fold, *sizes in row.folds}) for row in found}
 
-    def rehearse(sample: pa.Table) -> Iterator[dict]:
-        cohort, share, rate = (sample[name][0].as_py() for name in ("cohort", "share", "rate"))
-        sample, scale = sample.sort_by("draw"), _size(counts[cohort]) / len(sample)
-        points = matrix(sample["features"])
-        design = Design.of(kernel.pick_landmarks(points) if kernel else points[:0], kernel)
-        pieces = list(_pieces(sample, design))
-        gram = scale * sum(block_gram(terms, design.basis) for terms, _ in pieces)
-        problem = _Problem(design, gram, counts[cohort], loss, settings[share::n_shares])
-        for _ in range(max_steps):
-            if not (trials := problem.trials()):
-                break
-            sums = scale * sum(block_sums(loss.name, terms, design.basis, piece, trials) for terms, piece in pieces)
-            for model, vector in zip(trials["models"], sums, strict=True):
-                problem.descents[model].advance(vector)
-        for number, (fit, descent) in enumerate(zip(problem.fits(), problem.descents, strict=True)):
-            model = share + number * n_shares
-            # A sample may be separable where the cohort is not; its runaway estimate would be a poor start.
-            ran_away = descent.setting.penalty == "none" and fit.variances is None
-            yield one_row(
-                cohort=cohort,
-                model=model,
-                **vars(fit),
-                start=descent.best_point() * (not ran_away),
-                rounding=descent.rounding,
-                curvature=descent.curvature.ravel() if rate < 1 else None,
-                gram=gram.ravel() if rate < 1 and model == 0 else None,
-            )
-
-    return blocks.apply_to_groups(samples, ["cohort"], rehearse, StructType.fromDDL(_REHEARSED), n_shares)
-
-
-def _pieces(rows: pa.Table, design: Design) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    for start in range(0, len(rows), ROWS_AT_ONCE):
-        piece = rows.slice(start, ROWS_AT_ONCE)
-        yield design.terms(matrix(piece["features"])), piece
-
-
-def _converge(rows: DataFrame, n_rows: int, loss: Loss, problems: dict[int, _Problem]) -> None:
+
+def _converge(rows: DataFrame, loss: Loss, problems: dict[int, Problem]) -> None:
     """Pass over all rows until every model is done."""
-    context, n_tasks = rows.sparkSession.sparkContext, n_rows // ROWS_PER_TASK
+    context = rows.sparkSession.sparkContext
+    cores, n_tasks = context.defaultParallelism, sum(each.counts.n_rows for each in problems.values()) // ROWS_PER_TASK
     designs = context.broadcast({cohort: vars(problem.design) for cohort, problem in problems.items()})
-    cores = context.defaultParallelism
     with cached(rows.repartition(cores) if n_tasks < cores else rows) as held:
         for _ in range(MAX_PASSES):
             trials = {cohort: some for cohort, problem in problems.items() if (some := problem.trials())}
@@ -238,10 +110,11 @@ def _partition_sums(
     batches: Iterator[pa.RecordBatch], loss: str, designs: Broadcast, trials: dict
 ) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(float)
-    for cohort, rows in (run for batch in batches for run in runs(batch, "cohort") if run[0] in trials):
-        design = Design(**designs.value[cohort])
-        for terms, piece in _pieces(rows, design):
-            sums[cohort] += block_sums(loss, terms, design.basis, piece, trials[cohort])
+    for cohort, rows in (run for batch in batches for run in runs(batch, "cohort")):
+        if cohort in trials:
+            design = Design(**designs.value[cohort])
+            for terms, piece in design.pieces(rows):
+                sums[cohort] += block_sums(loss, terms, design.basis, piece, trials[cohort])
     for cohort, vectors in sums.items():
         models = trials[cohort]["models"]
         yield pa.record_batch({"cohort": [cohort] * len(models), "model": models, "vector": list_column(vectors)})

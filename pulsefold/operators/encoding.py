@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.execution import collect_bounded
 from pulsefold.operators.profiling import classify_columns
-from pulsefold.operators.reshaping import melt
+from pulsefold.operators.reshaping import tally
 
 # Every level becomes an element of every row, so a column with more is not a category.
 MAX_INDICATORS = 10_000
@@ -31,7 +31,7 @@ class Encoder:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
         """Encode all of the columns, with whatever values occur in them."""
-        values = collect_bounded(melt(frame, columns).dropna().distinct(), MAX_INDICATORS, "category levels")
+        values = collect_bounded(tally(frame, columns).dropna(), MAX_INDICATORS, "category levels")
         return cls({name: sorted(row.value for row in values if row.column_name == name) for name in columns})
 
     def without_first_levels(self) -> Self:

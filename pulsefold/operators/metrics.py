@@ -5,20 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.functions.arithmetic import percent, ratio_or_zero
+from pulsefold.functions.arithmetic import count_where, percent, ratio_or_zero
 
 # Each outcome as its actual and its predicted class.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
 def outcome_counts(weight: str | None = None) -> list[Column]:
-    """Aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over rows with a ``label`` and a ``prediction``.
-
-    ``weight`` names a column that says how many cases a row stands for.
-    """
-    label, prediction, cases = F.col("label"), F.col("prediction"), F.col(weight) if weight else F.lit(1)
+    """Aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over rows with a ``label`` and a ``prediction``."""
+    label, prediction = F.col("label"), F.col("prediction")
     return [
-        F.coalesce(F.sum(F.when((label == actual) & (prediction == predicted), cases)), F.lit(0)).alias(name)
+        count_where((label == actual) & (prediction == predicted), weight).alias(name)
         for name, (actual, predicted) in OUTCOMES.items()
     ]
 

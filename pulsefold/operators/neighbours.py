@@ -176,9 +176,11 @@ def _nearest_box(probes: pa.Table, boxes: pa.Table, k: int) -> Iterator[dict]:
 def _boxes_in_reach(probes: pa.Table, boxes: pa.Table, slack: float) -> Iterator[dict]:
     reach = probes["radius"].to_numpy() * (1 + MARGIN) / (1 + slack) + MARGIN
     near = [np.argwhere(gaps <= reach[piece, None]) + (piece.start, 0) for piece, gaps in _box_gaps(probes, boxes)]
-    probe, box = np.concatenate(near).T
-    away = probes["home"].to_numpy()[probe] != boxes["child"].to_numpy()[box]
-    yield _enter(probes.take(probe[away]), boxes, box[away])
+    visits, home, child = np.concatenate(near), probes["home"].to_numpy(), boxes["child"].to_numpy()
+    visits = visits[home[visits[:, 0]] != child[visits[:, 1]]]
+    for start in range(0, len(visits), PIECE_SIZE):
+        probe, box = visits[start : start + PIECE_SIZE].T
+        yield _enter(probes.take(probe), boxes, box)
 
 
 def _search_cell(probes: pa.Table, cell: pa.Table, k: int, fetched: dict[str, str]) -> Iterator[dict]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.arithmetic import percent
 from pulsefold.functions.cells import filled_count
-from pulsefold.operators.reshaping import melt
+from pulsefold.operators.reshaping import tally
 
 # A column with at most this many distinct values, null included, is categorical.
 MAX_CATEGORIES = 10
@@ -80,7 +80,7 @@ def _kind(n_distinct: Column) -> Column:
 
 def classify_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact distinct counts, each column's ``kind`` and, for categorical columns, the sorted ``levels``."""
-    values = melt(frame, columns).distinct()
+    values = tally(frame, columns).drop("n")
     counts = values.groupBy("column_name").agg(
         F.count("*").alias("n_distinct"), F.bool_or(F.isnull("value")).alias("has_null")
     )

@@ -6,13 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str], kind: str) -> DataFrame:
+    return frame.select(*by, F.posexplode(F.array(*columns).cast(f"array<{kind}>")).alias("column_name", "value"))
+
+
+def _named(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the position in ``column_name`` into the name."""
+    return cells.withColumn("column_name", F.lit(list(columns))[F.col("column_name")])
+
+
 def melt(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), kind: str = "double") -> DataFrame:
     """One row per cell: the ``by`` columns, ``column_name`` and ``value``.
 
     Aggregating cells treats all columns in a single scan, and is combined before the shuffle.
     """
-    narrow = frame.select(*by, F.posexplode(F.array(*columns).cast(f"array<{kind}>")).alias("position", "value"))
-    return narrow.select(*by, F.lit(list(columns))[F.col("position")].alias("column_name"), "value")
+    return _named(_cells(frame, columns, by, kind), columns)
+
+
+def tally(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`melt`, with equal cells merged and counted in ``n``.
+
+    Clinical values repeat so much that tallies are tiny, yet they answer any question about one column.
+    """
+    counts = _cells(frame, columns, by, "double").groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
+    return _named(counts, columns)
 
 
 def widen(report: DataFrame, by: Sequence[str], heading: str, headings: Sequence, value: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsefold.functions.arithmetic import percent
 from pulsefold.operators.ordering import running_sums
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -19,20 +20,15 @@ def _sample_deviation(squares: Column, n: Column, low: Column, high: Column) ->
     return F.when(n < 2, None).when(low == high, 0.0).otherwise(F.sqrt(squares / (n - 1)))
 
 
-def describe(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample deviation, extremes and exact quartiles of ``value`` in every group.
+def describe(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts, gaps, mean, sample deviation, extremes and exact quartiles of every group of tallied values.
 
-    Equal values are counted before the shuffle. The quartiles are then read off running counts, so
-    that no task has to hold a group's values, as the built-in exact percentile would.
+    The quartiles are read off running counts, so that no task has to hold a group's values, as the
+    built-in exact percentile would.
     """
     value, n, n_values = F.col("value"), F.col("n"), F.col("total_n")
-    tallies = (
-        cells.groupBy(*by, "value")
-        .agg(F.count("*").alias("n_cells"))
-        .withColumn("n", F.when(value.isNull(), 0).otherwise(F.col("n_cells")))
-        .withColumn("mass", F.coalesce(value * n, F.lit(0.0)))
-    )
-    ranked = running_sums(tallies, by, ["value"], ["n", "mass"])
+    amounts = {"n_cells": n, "n": F.when(value.isNull(), 0).otherwise(n), "mass": F.coalesce(value * n, F.lit(0.0))}
+    ranked = running_sums(tallies.withColumns(amounts), by, ["value"], ["n", "mass"])
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("running_n") > index, value))
@@ -44,8 +40,11 @@ def describe(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
     mean = F.try_divide(F.col("total_mass"), n_values)
     squares = F.sum(n * (value - mean) * (value - mean))
+    n_rows = F.sum("n_cells")
     return ranked.groupBy(*by).agg(
-        F.sum("n_cells").alias("n_rows"),
+        n_rows.alias("n_rows"),
+        (n_rows - F.sum(n)).alias("n_null"),
+        percent(n_rows - F.sum(n), n_rows).alias("null_pct"),
         F.sum(n).alias("n_values"),
         F.max(mean).alias("mean"),
         _sample_deviation(squares, F.sum(n), F.min(value), F.max(value)).alias("std"),

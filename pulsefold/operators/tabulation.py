@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.functions.arithmetic import percent
+from pulsefold.functions.arithmetic import count_where, percent
 from pulsefold.operators.reshaping import melt
 
 
@@ -14,10 +14,10 @@ def _codes(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataF
     return melt(frame, columns, by, "int").withColumnRenamed("value", "code").where(F.col("code").isNotNull())
 
 
-def count_classes(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_classes(frame: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``n_healthy`` and ``n_diseased`` per group; an absent class counts 0."""
-    label = F.col("label")
-    return frame.groupBy(*by).agg(F.count_if(label == 0).alias("n_healthy"), F.count_if(label == 1).alias("n_diseased"))
+    healthy, diseased = (count_where(F.col("label") == label, weight) for label in (0, 1))
+    return frame.groupBy(*by).agg(healthy.alias("n_healthy"), diseased.alias("n_diseased"))
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def crosstabs(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return count_classes(_codes(frame, columns, [*by, "label"]), [*by, "column_name", "code"])
 
 
-def class_shares(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def class_shares(frame: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Both classes of every group with count, whole percentage and wedge of a pie chart, in radians."""
     healthy, diseased = F.col("n_healthy"), F.col("n_diseased")
 
@@ -50,4 +50,4 @@ def class_shares(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
 
     wedges = F.array(wedge(0, healthy, F.lit(0.0)), wedge(1, diseased, angle(healthy)))
-    return count_classes(frame, by).select(*by, F.inline(wedges))
+    return count_classes(frame, by, weight).select(*by, F.inline(wedges))

@@ -1,13 +1,15 @@
 """Exploratory reports: class balance, crosstabs, distributions and correlations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.execution import output_folder, spread
-from pulsefold.functions.arithmetic import percent
-from pulsefold.functions.cells import recode
+from pulsefold.execution import concurrently, materialize, output_folder, spread
+from pulsefold.functions.arithmetic import count_where, percent
+from pulsefold.functions.cells import binary_label, filled_count, recode
 from pulsefold.operators import correlation, distributions, profiling, summaries, tabulation
-from pulsefold.operators.reshaping import melt
+from pulsefold.operators.reshaping import tally
 from pulsefold.plans.cohorts import clean_exams, labelled_exams, labelled_extract, labelled_study
 from pulsefold.schema import (
     CLINICAL,
@@ -20,7 +22,7 @@ from pulsefold.schema import (
     RISK_FACTORS,
     STUDY_COLUMNS,
 )
-from pulsefold.sources.outputs import publish, publish_reports
+from pulsefold.sources.outputs import Report, publish, publish_reports
 from pulsefold.sources.tables import read_table
 
 CLASS_HISTOGRAM_BINS = 40
@@ -148,33 +150,46 @@ def site_exploration(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The headlines are derived from the published reports, so the two always agree.
     """
-    output_dir, site = output_folder(spark, output_dir), ["site_id"]
-    raw = read_table(spark, data_dir, "exams")
-    clean = clean_exams(raw).select(*site, *EXAM_FEATURES, "label")
-    reports = publish_reports(
-        spark,
-        output_dir,
-        {
-            "summary_statistics": lambda: summaries.describe(melt(raw, CLINICAL, site), [*site, "column_name"]),
-            "missing_values": profiling.null_counts(raw, CLINICAL, site),
-            "repeats": profiling.repeat_counts(raw, CLINICAL, site),
-            "class_shares": tabulation.class_shares(clean, site),
-            "crosstabs": tabulation.crosstabs(clean, EXAM_CATEGORIES, site),
-            "class_histograms": lambda: class_density_histograms(spark, data_dir),
-            "correlations": correlation.correlate_all(spread(clean), [*EXAM_FEATURES, "label"], site),
-        },
-    )
+    output_dir, exams = output_folder(spark, output_dir), read_table(spark, data_dir, "exams")
+    steps = {
+        "columns": lambda: publish_reports(spark, output_dir, _column_reports(exams)),
+        "rows": lambda: publish_reports(spark, output_dir, _row_reports(exams)),
+    }
+    published = concurrently(spark, steps)
+    return publish(_headlines(published["columns"] | published["rows"]), f"{output_dir}/headlines")
+
+
+def _column_reports(exams: DataFrame) -> dict[str, Report]:
+    """The reports that look at one column at a time. A single scan, into tallies, serves them all."""
+    clean_label = F.when(filled_count(EXAM_FEATURES) == len(EXAM_FEATURES), binary_label("target"))
+    tallies = materialize(tally(exams.withColumn("label", clean_label), CLINICAL, ["site_id", "label"]))
+    clean, name, series = tallies.where(F.isnotnull("label")), F.col("column_name"), ["site_id", "column_name"]
+    codes = clean.where(name.isin(*EXAM_CATEGORIES)).withColumn("code", F.col("value").cast("int"))
+    measured = clean.where(name.isin(*EXAM_MEASUREMENTS))
+    return {
+        "statistics_and_missing_values": partial(summaries.describe, tallies, series),
+        "class_shares": tabulation.class_shares(clean.where(name == "target"), ["site_id"], "n"),
+        "crosstabs": tabulation.count_classes(codes, [*series, "code"], "n"),
+        "histograms": partial(distributions.tallied_histograms, measured, CLASS_HISTOGRAM_BINS, ["site_id", "label"]),
+    }
+
+
+def _row_reports(exams: DataFrame) -> dict[str, Report]:
+    clean = spread(clean_exams(exams).select("site_id", *EXAM_FEATURES, "label"))
+    return {
+        "repeats": profiling.repeat_counts(exams, CLINICAL, ["site_id"]),
+        "correlations": correlation.correlate_all(clean, [*EXAM_FEATURES, "label"], ["site_id"]),
+    }
+
+
+def _headlines(reports: dict[str, DataFrame]) -> DataFrame:
     diseased = F.col("label") == 1
-    classes = reports["class_shares"].groupBy(*site).agg(
+    classes = reports["class_shares"].groupBy("site_id").agg(
         F.sum("n").alias("n_clean"),
-        F.max(F.when(diseased, F.col("n"))).alias("n_diseased"),
+        count_where(diseased, "n").alias("n_diseased"),
         F.max(F.when(diseased, F.col("pct"))).alias("diseased_pct"),
     )
-    strongest = correlation.rank_against_label(reports["correlations"], EXAM_FEATURES, site).where(F.col("place") == 1)
-    headlines = (
-        reports["repeats"]
-        .join(classes, site, "left")
-        .join(strongest.select(*site, F.col("feature").alias("top_feature"), F.col("r").alias("top_r")), site, "left")
-        .fillna(0, ["n_clean", "n_diseased"])
-    )
-    return publish(headlines, f"{output_dir}/headlines")
+    ranked = correlation.rank_against_label(reports["correlations"], EXAM_FEATURES, ["site_id"])
+    strongest = ranked.where(F.col("place") == 1).selectExpr("site_id", "feature AS top_feature", "r AS top_r")
+    headlines = reports["repeats"].join(classes, "site_id", "left").join(strongest, "site_id", "left")
+    return headlines.fillna(0, ["n_clean", "n_diseased"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.execution import cached, concurrently, output_folder, stack_named
-from pulsefold.functions.arithmetic import percent
+from pulsefold.functions.arithmetic import count_where, percent
 from pulsefold.sources import archive, site_csv, symbolic
 from pulsefold.sources.deliveries import distinct_deliveries, latest_deliveries, quarantine
 from pulsefold.sources.outputs import publish
@@ -70,7 +70,7 @@ def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 75 archive attributes per site, to see which are filled well enough to study."""
     cells = archive.attributes(archive.entries(distinct_deliveries(read_table(spark, data_dir, "archive_files"))))
     value, n = F.col("value"), F.col("count")
-    n_records, n_missing = F.sum(n), F.sum(F.when(value.isNull(), n).otherwise(0))
+    n_records, n_missing = F.sum(n), count_where(value.isNull(), "count")
     return (
         cells.groupBy("site_id", "attribute_no", "value")
         .count()

@@ -26,7 +26,7 @@ CALIBRATION_FOLDS = 5
 
 
 def _predict_exams(exams: DataFrame, model: str, score_name: str, *extra: str) -> DataFrame:
-    scored = LINEUP[model](training_rows(exams)).score(spread(exams.drop("site_id")))
+    scored = LINEUP[model](training_rows(exams)).score(exams.drop("site_id"))
     named = scored.withColumnsRenamed({"row_id": "exam_id", "score": score_name})
     return named.select("exam_id", "split", "label", *extra, score_name, "prediction")
 
@@ -39,7 +39,7 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_rbf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one radial support vector classifier on all sites and give every exam its margin."""
-    _, exams = standardized(exam_examples(spark, data_dir))
+    _, exams = standardized(spread(exam_examples(spark, data_dir)))
     return _predict_exams(exams, "svm", "margin")
 
 

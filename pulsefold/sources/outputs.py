@@ -18,6 +18,9 @@ from pulsefold.execution import concurrently
 MANIFEST = "_manifest.json"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
+# A report whose construction already runs jobs is best given as a function, so that these overlap too.
+Report = DataFrame | Callable[[], DataFrame]
+
 
 class Versions:
     """The numbered folders of one output, on any file system that Spark can reach."""
@@ -94,13 +97,8 @@ def publish(frame: DataFrame, path: str, divide_by: Sequence[str] = (), file_for
     return read_files(frame.sparkSession, versions.folder(number), description)
 
 
-def publish_reports(
-    spark: SparkSession, folder: str, reports: Mapping[str, DataFrame | Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Publish several reports side by side, each under its name, and return them as read back.
-
-    A report whose construction already runs jobs is best given as a function, so that these overlap too.
-    """
+def publish_reports(spark: SparkSession, folder: str, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
+    """Publish several reports side by side, each under its name, and return them as read back."""
 
     def build_and_publish(name: str) -> DataFrame:
         report = reports[name]

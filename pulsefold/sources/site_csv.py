@@ -7,6 +7,7 @@ refuse ``63.0`` and lose the line numbers that a site needs to mend its file.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.functions.arithmetic import count_where
 from pulsefold.functions.text import matches, number_pattern, split_lines
 from pulsefold.schema import CLINICAL, MISSING_MARKER, clinical_type
 from pulsefold.sources.deliveries import VALID
@@ -103,10 +104,7 @@ def inferred_types(deliveries: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     counts = spellings.groupBy("site_id", "column_name").agg(
-        *(
-            F.sum(F.when(shape == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
-            for name in ("missing", "integer", "decimal", "text")
-        )
+        *(count_where(shape == name, "count").alias(f"n_{name}") for name in ("missing", "integer", "decimal", "text"))
     )
     widest = (
         F.when(F.col("n_text") > 0, "string").when(F.col("n_decimal") > 0, "double").when(F.col("n_integer") > 0, "int")

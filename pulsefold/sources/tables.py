@@ -20,10 +20,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     ``spark.pulsefold.stream.maxFilesPerTrigger`` sets how many files form one micro-batch.
     """
-    files_per_batch = spark.conf.get("spark.pulsefold.stream.maxFilesPerTrigger", "10000")
+    options = {
+        "maxFilesPerTrigger": spark.conf.get("spark.pulsefold.stream.maxFilesPerTrigger", "10000"),
+        # By default Spark would skip a file that is dated a week before the newest one it has seen.
+        "maxFileAge": "36500d",
+    }
     # The file source refuses a plain path to a single file; a one-choice glob serves files and folders alike.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def measure_columns(table: DataFrame) -> list[str]:

@@ -153,7 +153,8 @@ def _archive_bodies() -> list[str | None]:
     ]
 
 
-def _log(bodies: list[str | None]) -> list[dict]:
+def delivery_log(bodies: list[str | None]) -> list[dict]:
+    """One delivery per body, the first two of them logged twice."""
     log = [
         {"file_id": number, "site_id": number % 2, "file_name": f"f{number}", "delivered_at": MONTH_START, "body": body}
         for number, body in enumerate(bodies)
@@ -225,9 +226,9 @@ def write_odd_tables(folder: Path) -> None:
             for name in ("sex", "cp", "CP", "fbs", "restecg", "exang", "slope", "ca", "target")
             for code in (0, 1)
         ],
-        "site_files": _log(_csv_bodies()) + _redeliveries(),
-        "symbolic_files": _log(_symbolic_bodies()),
-        "archive_files": _log(_archive_bodies()),
+        "site_files": delivery_log(_csv_bodies()) + _redeliveries(),
+        "symbolic_files": delivery_log(_symbolic_bodies()),
+        "archive_files": delivery_log(_archive_bodies()),
         "recoded_exams": [_findings(draw, gaps=0.005) | {"record_id": number, "exang": 1} for number in range(400)],
         "followups": [person | {"person_id": number} for number, person in enumerate(people + people[:12] * 7)],
         "intake": visits + visits[:10] + visits[:1] * 40,

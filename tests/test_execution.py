@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsefold import execution
 from pulsefold.operators import distributions, ordering, summaries
+from pulsefold.operators.reshaping import tally
 from pulsefold.plans import curation, exploration, imbalance, preparation, preparation_sql, profiles
 from tests.helpers import assert_same_rows, run_sql
 
@@ -72,8 +73,9 @@ def test_draws_have_exactly_the_wanted_size(spark, monkeypatch, size):
 
 def test_statistics_of_a_group_that_spans_slices(spark, many_slices):
     values = pd.Series(1e9 + np.random.default_rng(0).normal(size=1000).round(2))
-    found = summaries.describe(spark.createDataFrame(pd.DataFrame({"part": 0, "value": values})), ["part"]).first()
-    np.testing.assert_allclose(found[2:], values.describe(), rtol=0, atol=1e-5)
+    tallies = tally(spark.createDataFrame(pd.DataFrame({"x": values})), ["x"])
+    found = summaries.describe(tallies, ["column_name"]).select("n_values", *summaries.STATISTICS).first()
+    np.testing.assert_allclose(list(found), values.describe(), rtol=0, atol=1e-5)
 
 
 def test_histograms_equal_those_of_numpy(spark):

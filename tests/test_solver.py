@@ -83,6 +83,13 @@ def test_a_constant_feature_only_spoils_the_model_with_an_intercept(spark):
     assert [row.with_intercept for row in effects.collect()] == [False] * 4
 
 
+def test_a_class_too_rare_for_the_rehearsal_sample_is_still_fitted(spark, monkeypatch):
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 20)
+    points, label = overlapping_classes(3000)[0], (np.arange(3000) < 2).astype(int)
+    found = Logistic.fit(make_examples(spark, points, label)).coefficients.first()
+    np.testing.assert_allclose([*found.weights, found.intercept], brute_force.logistic(points, label))
+
+
 def test_results_do_not_depend_on_the_rehearsal_sample(spark, monkeypatch):
     points, label = overlapping_classes(2000)
     # So rare that the small sample below holds it with one label only, or not at all.

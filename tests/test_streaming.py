@@ -1,5 +1,6 @@
 """Streams end in the same state whatever the order of arrival, the batching and the interruptions."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -29,13 +30,15 @@ every_stream = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name
 
 
 def deliver(source_dir: str, inbox: Path, parts: list[int]) -> None:
-    """Add some random thirds of each streamed table to the inbox."""
+    """Add some random thirds of each streamed table to the inbox. Later files carry older dates."""
     for name in ("site_files", "intake", "exams", "assessments"):
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         shuffled = np.random.default_rng(1).permutation(len(table))
         (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         for part in parts:
-            pq.write_table(table.take(shuffled[part::N_PARTS]), inbox / f"{name}.parquet" / f"part-{part}.parquet")
+            path = inbox / f"{name}.parquet" / f"part-{part}.parquet"
+            pq.write_table(table.take(shuffled[part::N_PARTS]), path)
+            os.utime(path, (path.stat().st_atime, path.stat().st_mtime - part * 30 * 86_400))
     shutil.copy(f"{source_dir}/scorecards.parquet", inbox)
 
 

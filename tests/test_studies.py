@@ -8,12 +8,14 @@ import pytest
 
 from pulsefold.learning.lineup import LINEUP
 from pulsefold.learning.storage import Classifier
-from pulsefold.plans import studies, training
+from pulsefold.operators.summaries import STATISTICS
+from pulsefold.plans import exploration, exploration_sql, studies, training
 from pulsefold.plans.cohorts import labelled_exams
 from pulsefold.schema import EXAM_FEATURES, RISK_FACTORS
 from pulsefold.sources.outputs import read_published
 from pulsefold.sources.tables import read_table
 from tests import brute_force
+from tests.helpers import assert_same_rows, run_sql
 
 QUALITY_REPORTS = {"scores", "classification_report", "confusion_matrix", "comparison"}
 
@@ -23,6 +25,22 @@ def assert_published(spark, folder, names):
     assert not any(read_published(spark, f"{folder}/{name}").isEmpty() for name in names)
 
 
+def test_exploration_publishes_the_same_reports_as_the_single_jobs(spark, odd_dir, tmp_path):
+    exploration.site_exploration(spark, odd_dir, str(tmp_path))
+    stated = {
+        "class_shares": exploration_sql.CLASS_BALANCE,
+        "crosstabs": exploration_sql.CATEGORY_CROSSTABS,
+        "histograms": exploration_sql.CLASS_DENSITY_HISTOGRAMS,
+        "headlines": exploration_sql.SITE_HEADLINES,
+    }
+    assert_published(spark, tmp_path, {*stated, "statistics_and_missing_values", "repeats", "correlations"})
+    for name, sql in stated.items():
+        assert_same_rows(read_published(spark, f"{tmp_path}/{name}"), run_sql(odd_dir, sql))
+    found = read_published(spark, f"{tmp_path}/statistics_and_missing_values").where("column_name = 'chol'")
+    expected = pd.read_parquet(f"{odd_dir}/exams.parquet").groupby("site_id").chol.describe()
+    np.testing.assert_allclose(found.orderBy("site_id").select("n_values", *STATISTICS).toPandas(), expected)
+
+
 def test_site_models_are_saved_and_reproduce_their_accuracy(spark, odd_dir, tmp_path):
     found = training.site_train_compare(spark, odd_dir, str(tmp_path)).toPandas().set_index(["model", "site_id"])
     assert_published(spark, tmp_path, QUALITY_REPORTS | {"skipped_sites"})
