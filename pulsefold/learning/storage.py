@@ -19,7 +19,8 @@ from pulsefold.learning.tree import Tree
 from pulsefold.learning.voting import NeighbourVote
 from pulsefold.operators.examples import to_examples
 from pulsefold.operators.scaling import Scaler
-from pulsefold.sources.outputs import Versions, read_files, write_files
+from pulsefold.sources.outputs import read_files, write_files
+from pulsefold.sources.versions import Versions
 
 _KINDS = {kind.__name__: kind for kind in (Logistic, LinearSvm, KernelSvm, CalibratedSvm, Forest, Tree, NeighbourVote)}
 

@@ -5,72 +5,25 @@ is in place. Readers take the newest complete version, so a rerun replaces the e
 step. Nothing is deleted here; expiring old versions is left to the storage's retention rules.
 """
 
-import json
-import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsefold.execution import concurrently
+from pulsefold.execution import concurrently, stack
+from pulsefold.sources.versions import Versions
+
+# After this many upserts, a table and its changes are merged into a new full copy.
+MAX_CHANGE_SETS = 16
 
-MANIFEST = "_manifest.json"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
 # A report whose construction already runs jobs is best given as a function, so that these overlap too.
 Report = DataFrame | Callable[[], DataFrame]
 
 
-class Versions:
-    """The numbered folders of one output, on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._root = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._files = self._path(self._root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _numbers(self) -> list[int]:
-        root = self._path(self._root)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted((int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name)), reverse=True)
-
-    def folder(self, number: int) -> str:
-        """The path of a version."""
-        return f"{self._root}/v{number:06d}"
-
-    def next_number(self) -> int:
-        """A number that no earlier attempt, finished or not, has used."""
-        return max(self._numbers(), default=0) + 1
-
-    def commit(self, number: int, manifest: Mapping) -> None:
-        """Declare a version complete."""
-        draft, final = (self._path(f"{self.folder(number)}/{MANIFEST}{suffix}") for suffix in (".draft", ""))
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps({**manifest, "version": number}).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, final):
-            raise OSError(f"Could not commit {self.folder(number)}.")
-
-    def latest(self) -> dict | None:
-        """The manifest of the newest complete version, if there is one."""
-        for number in self._numbers():
-            manifest = self._path(f"{self.folder(number)}/{MANIFEST}")
-            if self._files.exists(manifest):
-                stream = self._files.open(manifest)
-                try:
-                    return json.loads(stream.readAllBytes())
-                finally:
-                    stream.close()
-        return None
-
-
 def write_files(frame: DataFrame, folder: str, divide_by: Sequence[str] = (), file_format: str = "parquet") -> dict:
     """Write into a new folder and return the description that :func:`read_files` needs.
 
@@ -107,16 +60,39 @@ def publish_reports(spark: SparkSession, folder: str, reports: Mapping[str, Repo
     return concurrently(spark, {name: partial(build_and_publish, name) for name in reports})
 
 
-def find_published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current content of a published table, or ``None`` before its first complete write."""
-    versions = Versions(spark, path)
-    manifest = versions.latest()
-    return read_files(spark, versions.folder(manifest["version"]), manifest) if manifest else None
+def upsert(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace all rows of the keys that occur in ``changes``, in one step and without rewriting the table.
 
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a published table."""
-    table = find_published(spark, path)
-    if table is None:
+    Only the changes are written; readers lay them over the earlier versions. Applying the same changes
+    twice gives the same table, so a replayed micro-batch does no harm.
+    """
+    versions = Versions(changes.sparkSession, path)
+    previous, number = versions.latest(), versions.next_number()
+    builds_on = [*previous.get("builds_on", []), previous["version"]] if previous else []
+    manifest = write_files(changes, versions.folder(number)) | {"keys": list(keys), "builds_on": builds_on}
+    if len(builds_on) >= MAX_CHANGE_SETS:
+        merged, number = _content(changes.sparkSession, versions, manifest | {"version": number}), number + 1
+        manifest = write_files(merged, versions.folder(number))
+    versions.commit(number, manifest)
+
+
+def read_published(spark: SparkSession, path: str, empty: StructType | None = None) -> DataFrame:
+    """The current content of a table. Before its first complete write it has no rows, if ``empty`` gives a schema."""
+    versions = Versions(spark, path)
+    if manifest := versions.latest():
+        return _content(spark, versions, manifest)
+    if empty is None:
         raise FileNotFoundError(f"Nothing has been published at {path}.")
-    return table
+    return spark.createDataFrame([], empty).limit(0)
+
+
+def _content(spark: SparkSession, versions: Versions, manifest: Mapping) -> DataFrame:
+    numbers = [*manifest.get("builds_on", []), manifest["version"]]
+    full, *later = (read_files(spark, versions.folder(number), manifest) for number in numbers)
+    if not later:
+        return full
+    keys = manifest["keys"]
+    changes = stack(part.withColumn("change_set", F.lit(position)) for position, part in enumerate(later))
+    newest = changes.groupBy(*keys).agg(F.max("change_set").alias("change_set"))
+    current = changes.join(newest, [*keys, "change_set"], "semi").drop("change_set")
+    return full.join(newest, keys, "anti").unionByName(current).select(*full.columns)

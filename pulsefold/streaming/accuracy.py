@@ -15,9 +15,10 @@ from pulsefold.execution import broadcast_if_small, concurrently, materialize, o
 from pulsefold.functions.months import utc_month
 from pulsefold.operators import metrics
 from pulsefold.plans.cohorts import diagnoses, predictions
-from pulsefold.sources.outputs import Versions, publish, write_files
+from pulsefold.sources.outputs import publish, write_files
 from pulsefold.sources.tables import stream_table
-from pulsefold.streaming.runner import catch_up, first_arrivals
+from pulsefold.sources.versions import Versions
+from pulsefold.streaming.runner import first_arrivals, run_stream
 
 _PERIOD = ("calculator", "assessed_month")
 _TABLES = {
@@ -89,5 +90,5 @@ def stream_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None =
         ledger.record(materialize(batch), batch_id)
         publish(ledger.report(), f"{output_dir}/report")
 
-    catch_up(spark, arrivals.drop("assessment_id", "site_id").writeStream.foreachBatch(update), output_dir)
+    run_stream(spark, arrivals.drop("assessment_id", "site_id").writeStream.foreachBatch(update), output_dir)
     return ledger.report()

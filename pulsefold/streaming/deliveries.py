@@ -7,9 +7,9 @@ from pulsefold.execution import output_folder, small_frame
 from pulsefold.schema import TABLES
 from pulsefold.sources import site_csv
 from pulsefold.sources.deliveries import FILE_KEY, VALID, latest_deliveries, quarantine
+from pulsefold.sources.outputs import read_published, upsert
 from pulsefold.sources.tables import stream_table
-from pulsefold.streaming.runner import catch_up
-from pulsefold.streaming.upserts import KeyedTable
+from pulsefold.streaming.runner import run_stream
 
 
 def _stored_form(deliveries: DataFrame) -> DataFrame:
@@ -25,24 +25,27 @@ class DeliveredCohort:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        schema = _stored_form(small_frame(spark, [], TABLES["site_files"])).schema
-        self._lines = KeyedTable(spark, f"{output_dir}/lines", FILE_KEY, schema)
+        self._spark, self._path = spark, f"{output_dir}/lines"
+        self._schema = _stored_form(small_frame(spark, [], TABLES["site_files"])).schema
+
+    def _lines(self) -> DataFrame:
+        return read_published(self._spark, self._path, empty=self._schema)
 
     def receive(self, deliveries: DataFrame) -> None:
         """Replace the files for which a newer delivery has come; older and repeated ones are ignored."""
         recency = F.struct("delivered_at", "file_id")
-        stored = self._lines.read().where(F.col("line_no") == 1).select(*FILE_KEY, recency.alias("stored"))
+        stored = self._lines().where(F.col("line_no") == 1).select(*FILE_KEY, recency.alias("stored"))
         compared = latest_deliveries(deliveries).join(stored, list(FILE_KEY), "left")
         newer = compared.where(F.isnull("stored") | (recency > F.col("stored")))
-        self._lines.upsert(_stored_form(newer.select(*deliveries.columns)))
+        upsert(_stored_form(newer.select(*deliveries.columns)), self._path, FILE_KEY)
 
     def cohort(self) -> DataFrame:
         """The valid lines as typed records."""
-        return site_csv.valid_records(self._lines.read())
+        return site_csv.valid_records(self._lines())
 
     def quarantine(self) -> DataFrame:
         """The refused files and invalid lines, with the reason."""
-        return quarantine(self._lines.read())
+        return quarantine(self._lines())
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,5 +53,5 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_folder(spark, output_dir)
     delivered = DeliveredCohort(spark, output_dir)
     writer = stream_table(spark, data_dir, "site_files").writeStream
-    catch_up(spark, writer.foreachBatch(lambda batch, _batch_id: delivered.receive(batch)), output_dir)
+    run_stream(spark, writer.foreachBatch(lambda batch, _batch_id: delivered.receive(batch)), output_dir)
     return delivered.cohort()

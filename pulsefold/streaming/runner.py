@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up, and counting repeated records once."""
+"""Running a stream, and counting repeated records once."""
 
 import threading
 from collections.abc import Iterator
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulsefold.sources.outputs import find_published, publish
+from pulsefold.sources.outputs import publish, read_published
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,17 +15,20 @@ _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
     """Process everything that has arrived since the last run with the same ``output_dir``, then stop.
 
-    Unless the session names a state store, state is kept on disk, since it grows with the data.
+    If ``spark.pulsefold.stream.interval`` is set, say to '5 minutes', the stream keeps running at that pace
+    instead. Unless the session names a state store, state is kept on disk, since it grows with the data.
     """
+    interval = spark.conf.get("spark.pulsefold.stream.interval", None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _starting:
         unset = spark.conf.get(_STATE_STORE, None) is None
         if unset:
             spark.conf.set(_STATE_STORE, _ON_DISK)
         try:
-            query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
+            query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
         finally:
             if unset:
                 spark.conf.unset(_STATE_STORE)
@@ -45,9 +48,8 @@ def maintain_report(aggregate: DataFrame, output_dir: str) -> DataFrame:
     def republish(report: DataFrame, _batch_id: int) -> None:
         publish(report, path)
 
-    catch_up(spark, aggregate.writeStream.outputMode("complete").foreachBatch(republish), output_dir)
-    report = find_published(spark, path)
-    return spark.createDataFrame([], aggregate.schema) if report is None else report
+    run_stream(spark, aggregate.writeStream.outputMode("complete").foreachBatch(republish), output_dir)
+    return read_published(spark, path, empty=aggregate.schema)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pulsefold.execution import output_folder
 from pulsefold.functions.arithmetic import sigmoid
 from pulsefold.functions.scorecards import scorecard_logit
 from pulsefold.operators.ordering import first_rows
+from pulsefold.sources.outputs import read_published, upsert
 from pulsefold.sources.tables import read_table, stream_table
-from pulsefold.streaming.runner import catch_up, first_arrivals
-from pulsefold.streaming.upserts import KeyedTable
+from pulsefold.streaming.runner import first_arrivals, run_stream
 
 
 def _scored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_intake_scoring(spark: SparkSession, data_dir: str, output_dir: str |
         (logit > 0).cast("int").alias("prediction"),
     )
     writer = first_arrivals(scores, "visit_id").writeStream.format("parquet").option("path", f"{output_dir}/scores")
-    catch_up(spark, writer, output_dir)
+    run_stream(spark, writer, output_dir)
     return spark.read.schema(scores.schema).parquet(f"{output_dir}/scores")
 
 
@@ -51,7 +51,6 @@ def stream_latest_risk(spark: SparkSession, data_dir: str, output_dir: str | Non
         .withColumn("probability", sigmoid(F.col("latest.logit")))
         .select("patient_id", "latest.visit_id", "latest.site_id", "n_visits", "probability")
     )
-    table = KeyedTable(spark, f"{output_dir}/risks", ["patient_id"], risks.schema)
-    writer = risks.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: table.upsert(changed))
-    catch_up(spark, writer, output_dir)
-    return table.read()
+    path, writer = f"{output_dir}/risks", risks.writeStream.outputMode("update")
+    run_stream(spark, writer.foreachBatch(lambda changed, _batch_id: upsert(changed, path, ["patient_id"])), output_dir)
+    return read_published(spark, path, empty=risks.schema)

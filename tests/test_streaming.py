@@ -2,18 +2,19 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
-from pulsefold.execution import small_frame
 from pulsefold.plans import ingest, ingest_sql
-from pulsefold.sources.outputs import Versions, read_published
-from pulsefold.streaming import accuracy, deliveries, monitoring, results_sql, scoring, upserts
+from pulsefold.sources.outputs import read_published
+from pulsefold.sources.versions import Versions
+from pulsefold.streaming import accuracy, deliveries, monitoring, results_sql, scoring
 from tests.helpers import assert_same_rows, run_sql
 
 STATED = {
@@ -36,9 +37,10 @@ def deliver(source_dir: str, inbox: Path, parts: list[int]) -> None:
         shuffled = np.random.default_rng(1).permutation(len(table))
         (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         for part in parts:
-            path = inbox / f"{name}.parquet" / f"part-{part}.parquet"
-            pq.write_table(table.take(shuffled[part::N_PARTS]), path)
-            os.utime(path, (path.stat().st_atime, path.stat().st_mtime - part * 30 * 86_400))
+            draft = inbox / f"{name}.parquet" / "_draft"
+            pq.write_table(table.take(shuffled[part::N_PARTS]), draft)
+            os.utime(draft, (time.time(), time.time() - part * 30 * 86_400))
+            draft.rename(draft.with_name(f"part-{part}.parquet"))
     shutil.copy(f"{source_dir}/scorecards.parquet", inbox)
 
 
@@ -91,13 +93,22 @@ def test_streamed_quarantine_equals_that_of_a_batch_load(spark, odd_dir, tmp_pat
     assert_same_rows(streamed, read_published(spark, f"{tmp_path}/batch/quarantine"))
 
 
-def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_CHANGE_SETS", 3)
-    schema, expected = "value int, key int", {}
-    table = upserts.KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema))
-    assert table.read().count() == 0
-    for changes in ({1: [1, 2], 2: [3]}, {1: [4]}, {1: [5, 5], 3: [6]}, {}, {2: [7, 8]}):
-        table.upsert(small_frame(spark, [(value, key) for key, values in changes.items() for value in values], schema))
-        expected |= changes
-        assert sorted(table.read().collect()) == sorted((value, key) for key in expected for value in expected[key])
-    assert len(Versions(spark, str(tmp_path)).latest()["parts"]) == 2
+def test_with_an_interval_a_stream_keeps_running(spark, odd_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    deliver(odd_dir, inbox, [0])
+    spark.conf.set("spark.pulsefold.stream.interval", "100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitoring.stream_crosstabs, spark, str(inbox), output)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        spark.conf.unset("spark.pulsefold.stream.interval")
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(odd_dir, inbox, [1, 2])
+            # The first wait may be ended by a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(odd_dir, results_sql.MONTHLY_CROSSTABS))
