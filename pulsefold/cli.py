@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, load a folder of delivered files, or score with a saved model."""
+"""The command line: list or run the jobs, import or load text files, or score with a saved model."""
 
 import argparse
 import inspect
@@ -23,6 +23,7 @@ from pulsefold.plans import (
 from pulsefold.session import build_session
 from pulsefold.sources import archive, site_csv, symbolic
 from pulsefold.sources.deliveries import read_delivery_folder
+from pulsefold.sources.importing import IMPORTABLE, import_table
 from pulsefold.sources.outputs import publish
 from pulsefold.sources.tables import read_table
 from pulsefold.streaming import accuracy, deliveries, monitoring, scoring
@@ -51,6 +52,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish(job(spark, options.input), f"{options.output}/{options.job}")
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return import_table(spark, options.table, options.input, options.output)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parser = _PARSERS[options.format]
     entries = parser.entries(read_delivery_folder(spark, options.input))
@@ -67,9 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
 
-    def add(name: str, action: Callable, summary: str, input_help: str) -> argparse.ArgumentParser:
+    def add(name: str, action: Callable, summary: str, input_help: str, **input_kind) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--input", required=True, help=input_help)
+        command.add_argument("--input", required=True, help=input_help, **input_kind)
         command.add_argument("--output", required=True, help="folder for tables, reports and models")
         command.add_argument("--master", help="Spark master, if not run through spark-submit")
         command.set_defaults(action=action)
@@ -77,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "run one job", "folder that holds the tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of the names shown by 'list'")
+    plain = add("import", _import, "make a patient table from plain CSV files", "one path per site", nargs="+")
+    plain.add_argument("table", choices=IMPORTABLE)
     load = add("load", _load, "load delivered text files", "folder with one site_id=<id> folder per site")
     load.add_argument("format", choices=_PARSERS)
     score = add("score", _score, "score the intake table with a saved classifier", "folder that holds the tables")

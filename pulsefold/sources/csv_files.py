@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StructType
 from pulsefold.execution import stack_named
 
 # What sites write in place of a missing value, besides leaving the cell empty.
-MISSING_TEXTS = ("?", "-9", "-9.0")
+MISSING_TEXTS = ("?", "NA", "-9", "-9.0")
 
 _NARROWEST_FIRST = ("int", "bigint", "double")
 
@@ -19,14 +19,16 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header, turning empty cells and the ``missing`` texts into nulls.
 
-    Columns of ``schema`` are matched by name and a cell of the wrong type is an error. Without a schema,
-    one extra pass finds each column's narrowest type.
+    Columns of ``schema`` are matched by name, ignoring case and underscores, and a cell of the wrong type
+    is an error. Without a schema, one extra pass finds each column's narrowest type.
     """
     raw = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     cells = raw.select(*(F.trim(raw[name]).alias(name.strip()) for name in raw.columns)).replace(["", *missing], None)
-    typed = []
+    headings, typed = {_plain(name): name for name in cells.columns}, []
     for field in StructType.fromDDL(schema or _narrowest_schema(cells)):
-        text = cells[field.name]
+        if _plain(field.name) not in headings:
+            raise ValueError(f"{path} has no column {field.name}.")
+        text = cells[headings[_plain(field.name)]]
         if isinstance(field.dataType, IntegralType):
             text = F.regexp_replace(text, r"\.0+\z", "")
         typed.append(text.cast(field.dataType).alias(field.name))
@@ -38,6 +40,10 @@ def read_cohort(spark: SparkSession, paths: Mapping[str, str], schema: str | Non
     return stack_named({site: read_csv(spark, path, schema) for site, path in paths.items()}, "site")
 
 
+def _plain(name: str) -> str:
+    return name.replace("_", "").lower()
+
+
 def _narrowest_schema(cells: DataFrame) -> str:
     def narrowest(name: str):
         filled = F.count(cells[name])

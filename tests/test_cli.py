@@ -5,7 +5,9 @@ import pytest
 from pulsefold import cli
 from pulsefold.learning.linear import Logistic
 from pulsefold.learning.storage import Classifier
+from pulsefold.plans import curation, exploration, profiles
 from pulsefold.plans.cohorts import exam_examples, standardized
+from pulsefold.schema import STUDY_COLUMNS
 from pulsefold.sources.outputs import read_published
 from tests.odd_tables import BUSY, HEADER, LINE
 
@@ -23,6 +25,25 @@ def test_running_a_job_publishes_its_result(spark, odd_dir, tmp_path, job, table
     assert not read_published(spark, f"{tmp_path}/{table}").isEmpty()
 
 
+def test_jobs_run_on_imported_csv_files(spark, tmp_path):
+    (tmp_path / "north.csv").write_text(f"{HEADER}\n{LINE}\n{LINE}\n?{LINE[2:-1]}3\n")
+    (tmp_path / "south.csv").write_text(f"{HEADER}\n{LINE}\n")
+    paths, tables = [f"{tmp_path}/north.csv", f"{tmp_path}/south.csv"], f"{tmp_path}/tables"
+    cli.main(["import", "exams", "--input", *paths, "--output", tables])
+    grades = exploration.severity_by_site(spark, tables).select("site_name", "n_0", "n_3")
+    assert sorted(grades.collect()) == [("north", 2, 1), ("south", 1, 0)]
+    assert curation.complete_cases(spark, tables).select("exam_id").distinct().count() == 3
+
+
+def test_imported_headings_may_be_in_camel_case_but_must_be_there(spark, tmp_path):
+    headings = [name.title().replace("_", "") for name in (*STUDY_COLUMNS, "education")]
+    (tmp_path / "study.csv").write_text(f"{','.join(headings)}\n{'1,' * 13}NA,0,2\n")
+    cli.main(["import", "followups", "--input", f"{tmp_path}/study.csv", "--output", str(tmp_path)])
+    assert [row.column_name for row in profiles.missing_report(spark, str(tmp_path)).collect()] == ["glucose"]
+    with pytest.raises(ValueError, match="no column sex"):
+        cli.main(["import", "exams", "--input", f"{tmp_path}/study.csv", "--output", str(tmp_path)])
+
+
 def test_loading_a_folder_of_delivered_files(spark, tmp_path):
     for site, content in {3: f"{HEADER}\n{LINE}\n".encode() + b"\xff\n", 4: b"no header"}.items():
         (tmp_path / "inbox" / f"site_id={site}").mkdir(parents=True)
