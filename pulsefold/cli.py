@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help=input_help, **input_kind)
         command.add_argument("--output", required=True, help="folder for tables, reports and models")
         command.add_argument("--master", help="Spark master, if not run through spark-submit")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.set_defaults(action=action)
         return command
 
@@ -98,4 +99,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        options.action(build_session(options.master), options).show(truncate=40)
+        settings = dict(setting.split("=", 1) for setting in options.conf)
+        options.action(build_session(options.master, settings), options).show(truncate=40)

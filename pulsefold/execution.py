@@ -96,11 +96,6 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of heavy per-row work; large scans are left as they are.
 

@@ -37,10 +37,11 @@ def rehearse(
         .withColumn("draw", uniform("rehearsal", "row_id"))
         .where(F.col("draw") < F.col("rate"))
     )
-    n_shares = min(len(settings), math.ceil(spark.sparkContext.defaultParallelism / max(len(counts), 1)))
+    cores, n_cohorts = spark.sparkContext.defaultParallelism, max(len(counts), 1)
+    n_shares = min(len(settings), math.ceil(cores / n_cohorts))
     work = partial(_fit_sample, counts=counts, loss=loss, settings=settings, kernel=kernel, n_shares=n_shares)
     schema = StructType.fromDDL(f"cohort bigint, model bigint, {FIT_SCHEMA}, {_STATE_SCHEMA}")
-    return blocks.apply_to_groups(samples, ["cohort"], work, schema, n_shares)
+    return blocks.apply_to_groups(samples, ["cohort"], work, schema, n_shares, min(cores, n_cohorts * n_shares))
 
 
 def _fit_sample(

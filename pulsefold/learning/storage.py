@@ -1,16 +1,18 @@
 """Saving a model together with its scaling and feature order, so that it can score raw rows.
 
-A saved classifier is a set of Parquet tables divided by cohort, and a manifest that commits them together.
+A saved classifier is one Parquet table with a folder per cohort and a struct column for each of its parts.
+Unlike a pickle, it can be larger than one machine, can be queried, and runs no code when it is loaded.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsefold.execution import concurrently
+from pulsefold.execution import broadcast_if_small
 from pulsefold.learning.base import Model
 from pulsefold.learning.forest import Forest
 from pulsefold.learning.kernel import CalibratedSvm, KernelSvm
@@ -41,22 +43,20 @@ class Classifier:
 
     def save(self, path: str) -> None:
         """Make this the classifier at ``path``. Until the save is complete, readers get the previous one."""
-        spark = self.scaler.scaling.sparkSession
-        versions = Versions(spark, path)
-        number = versions.next_number()
-        parts = {"scaling": self.scaler.scaling} | vars(self.model)
-        folder, divider = versions.folder(number), self.cohort_column or "cohort"
-        writes = {
-            name: partial(write_files, part.withColumnRenamed("cohort", divider), f"{folder}/{name}", [divider])
+        parts, divider = {"scaling": self.scaler.scaling} | vars(self.model), self.cohort_column or "cohort"
+        tables = {
+            name: part.select(F.col("cohort").alias(divider), F.struct(*part.drop("cohort").columns).alias(name))
             for name, part in parts.items()
             if isinstance(part, DataFrame)
         }
-        manifest = {
+        together = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables.values())
+        versions = Versions(together.sparkSession, path)
+        number = versions.next_number()
+        manifest = write_files(together, versions.folder(number), [divider]) | {
             "kind": type(self.model).__name__,
             "features": self.scaler.features,
             "cohort_column": self.cohort_column,
-            "settings": {name: part for name, part in parts.items() if name not in writes},
-            "tables": concurrently(spark, writes),
+            "settings": {name: part for name, part in parts.items() if name not in tables},
         }
         versions.commit(number, manifest)
 
@@ -67,10 +67,9 @@ class Classifier:
         manifest = versions.latest()
         if manifest is None:
             raise FileNotFoundError(f"No classifier has been saved at {path}.")
-        folder, divider = versions.folder(manifest["version"]), manifest["cohort_column"] or "cohort"
-        tables = {
-            name: read_files(spark, f"{folder}/{name}", table).withColumnRenamed(divider, "cohort")
-            for name, table in manifest["tables"].items()
-        }
-        scaler = Scaler(manifest["features"], tables.pop("scaling"))
+        together, features = read_files(spark, versions.folder(manifest["version"]), manifest), manifest["features"]
+        divider, *names = together.columns
+        cohort = F.col(divider).alias("cohort")
+        tables = {name: together.where(F.isnotnull(name)).select(cohort, f"{name}.*") for name in names}
+        scaler = Scaler(features, broadcast_if_small(tables.pop("scaling"), 2 * len(features)))
         return cls(scaler, _KINDS[manifest["kind"]](**tables, **manifest["settings"]), manifest["cohort_column"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsefold.execution import broadcast_if_small, fetch_if_small, shuffle_partitions
+from pulsefold.execution import broadcast_if_small, fetch_if_small
 from pulsefold.functions.hashing import random_index, uniform
 from pulsefold.operators.arrays import matrix, one_row, runs
 
@@ -39,34 +39,29 @@ def _table(pieces: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
     return pa.concat_tables([schema.empty_table(), *(_conform(piece, schema) for piece in pieces)]).combine_chunks()
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows for work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
-    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
-
-
 def apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
     work: Callable[[pa.Table], Iterable[Mapping]],
     schema: StructType,
     n_shares: int = 1,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Run work on each whole group, whose size the caller has to have bounded.
 
-    A group goes to ``n_shares`` different tasks, which divide its work by the added ``share`` column.
+    A group is copied ``n_shares`` times, and the copies divide its work by the added ``share`` column.
+    Give ``n_tasks`` for work that is heavy for its bytes, which adaptive execution would merge into few tasks.
     """
-    arrow_schema, n_tasks = to_arrow_schema(schema), shuffle_partitions(rows)
+    arrow_schema = to_arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return _table(work(group), arrow_schema)
 
-    return (
-        rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
-        .withColumn("task", (F.pmod(F.hash(*keys), n_tasks) + F.col("share")) % n_tasks)
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", *keys, "share")
-        .applyInArrow(run, schema)
-    )
+    copies = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    if n_tasks is None:
+        return copies.groupBy(*keys, "share").applyInArrow(run, schema)
+    dealt = copies.withColumn("task", (F.pmod(F.hash(*keys), n_tasks) + F.col("share")) % n_tasks)
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", *keys, "share").applyInArrow(run, schema)
 
 
 def cogroup_blocks(
@@ -88,7 +83,7 @@ def cogroup_blocks(
     n_blocks = F.coalesce("n_blocks", F.lit(1))
 
     def in_blocks(frame: DataFrame, block: Column) -> GroupedData:
-        return _grouped(frame.join(crowded, keys, "left").withColumn("block", block).drop("n_blocks"), [*keys, "block"])
+        return frame.join(crowded, keys, "left").withColumn("block", block).drop("n_blocks").groupBy(*keys, "block")
 
     def run(block: pa.Table, entries: pa.Table) -> pa.Table:
         return _table(work(block, entries) if len(block) and len(entries) else (), arrow_schema)

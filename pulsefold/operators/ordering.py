@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.execution import broadcast_if_small, collect_bounded, materialize, shuffle_partitions
+from pulsefold.execution import broadcast_if_small, collect_bounded, materialize
 from pulsefold.functions.hashing import uniform
 
 SLICES_PER_PARTITION = 4
@@ -38,7 +38,7 @@ def running_sums(
 def random_rank(frame: DataFrame, key: str, purpose: str, by: Sequence[str]) -> DataFrame:
     """Shuffle each group reproducibly: add ``rank``, counted from 0."""
     draw = uniform(purpose, key)
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(frame)
+    n_slices = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = frame.withColumns({"slice": F.floor(draw * n_slices), "one": F.lit(1)})
     offsets = broadcast_if_small(_slice_offsets(sliced, by, ["one"]))
     ranked = _continue_slices(sliced, offsets, by, [draw, key], ["one"])

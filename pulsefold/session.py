@@ -15,8 +15,16 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
+    """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies.
+
+    On a single machine, shuffles default to one task per core instead of Spark's 200.
+    """
     builder = SparkSession.builder.appName("pulsefold").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_TASKS, None) is None:
+        spark.conf.set(_SHUFFLE_TASKS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -5,33 +5,43 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsefold.sources.outputs import publish, read_published
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _starting = threading.Lock()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, lending it defaults for the state settings that the session leaves open."""
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
     """Process everything that has arrived since the last run with the same ``output_dir``, then stop.
 
-    If ``spark.pulsefold.stream.interval`` is set, say to '5 minutes', the stream keeps running at that pace
-    instead. Unless the session names a state store, state is kept on disk, since it grows with the data.
+    If ``spark.pulsefold.stream.interval`` is set, say to '5 minutes', the stream keeps running at that pace.
     """
     interval = spark.conf.get("spark.pulsefold.stream.interval", None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _starting:
-        unset = spark.conf.get(_STATE_STORE, None) is None
-        if unset:
-            spark.conf.set(_STATE_STORE, _ON_DISK)
-        try:
-            query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
-        finally:
-            if unset:
-                spark.conf.unset(_STATE_STORE)
+    query = _start(spark, writer.option("checkpointLocation", f"{output_dir}/checkpoint"))
     try:
         query.awaitTermination()
     finally:
