@@ -5,8 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsefold.functions.arithmetic import total
-
 
 def binary_label(grade: str) -> Column:
     """1 for any grade of disease, 0 for none, null if the grade is unknown."""
@@ -15,7 +13,7 @@ def binary_label(grade: str) -> Column:
 
 def filled_count(columns: Iterable[str]) -> Column:
     """How many of the columns are not null."""
-    return total(F.col(name).isNotNull().cast("int") for name in columns)
+    return F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns))
 
 
 def recode(value: Column, codes: Mapping) -> Column:

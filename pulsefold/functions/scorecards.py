@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsefold.functions.arithmetic import total
 from pulsefold.schema import EXAM_FEATURES
 
 
@@ -12,8 +11,8 @@ def scorecard_logit() -> Column:
 
     A spread of 0 marks a feature that was constant where the model was made, and counts as 1.
     """
-    weights, centers, spreads = F.col("weights"), F.col("centers"), F.col("spreads")
-    return F.col("intercept") + total(
-        weights[i] * (F.col(name) - centers[i]) / F.when(spreads[i] == 0, 1.0).otherwise(spreads[i])
+    terms = (
+        f"weights[{i}] * ({name} - centers[{i}]) / if(spreads[{i}] = 0, 1, spreads[{i}])"
         for i, name in enumerate(EXAM_FEATURES)
     )
+    return F.expr(f"intercept + ({' + '.join(terms)})")

@@ -18,17 +18,17 @@ SKETCH_BITS = 14
 
 def column_info(frame: DataFrame) -> DataFrame:
     """One row per column with its place, type and number of filled cells, and the table's shape."""
-    columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(kind).alias("data_type"),
-            F.count(name).alias("n_filled"),
-        )
-        for number, (name, kind) in enumerate(frame.dtypes, start=1)
+    names, kinds = map(list, zip(*frame.dtypes, strict=True))
+    counts = frame.agg(F.array(*map(F.count, names)).alias("filled"), F.count("*").alias("n_rows"))
+    position = F.col("position")
+    return counts.select("n_rows", F.posexplode("filled").alias("position", "n_filled")).select(
+        F.lit(names)[position].alias("column_name"),
+        (position + 1).alias("column_no"),
+        F.lit(kinds)[position].alias("data_type"),
+        "n_filled",
+        "n_rows",
+        F.lit(len(names)).alias("n_columns"),
     )
-    counts = frame.agg(F.array(*columns).alias("columns"), F.count("*").alias("n_rows"))
-    return counts.select(F.inline("columns"), "n_rows", F.lit(len(frame.columns)).alias("n_columns"))
 
 
 def mask_nulls(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -44,9 +44,13 @@ def null_counts(
 
     Works on streams too.
     """
-    nulls = (F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("n_null")) for name in columns)
-    counts = frame.groupBy(*by).agg(*extra, F.count("*").alias("n_rows"), F.array(*nulls).alias("nulls"))
-    long = counts.select("*", F.inline_outer("nulls")).drop("nulls")
+    filled = F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.count, columns)))
+    counts = frame.groupBy(*by).agg(*extra, F.count("*").alias("n_rows"), filled.alias("filled"))
+    long = (
+        counts.select("*", F.explode_outer("filled").alias("column_name", "n_filled"))
+        .withColumn("n_null", F.col("n_rows") - F.col("n_filled"))
+        .drop("filled", "n_filled")
+    )
     return long.withColumn("null_pct", percent(F.col("n_null"), F.col("n_rows")))
 
 
@@ -98,9 +102,9 @@ def estimate_distinct(frame: DataFrame) -> DataFrame:
     """Distinct counts of all columns from one pass of fixed-size sketches; small counts are exact."""
 
     def estimate(name: str) -> Column:
-        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-        n_distinct = F.theta_sketch_estimate(sketch) + (F.count(name) < F.count("*")).cast("bigint")
-        return F.struct(F.lit(name).alias("column_name"), n_distinct.alias("n_distinct"))
+        sketch = f"theta_sketch_agg(if(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {SKETCH_BITS})"
+        return F.expr(f"theta_sketch_estimate({sketch}) + int(count(`{name}`) < count(*))")
 
-    counts = frame.agg(F.array(*map(estimate, frame.columns)).alias("counts")).select(F.inline_outer("counts"))
+    estimates = F.map_from_arrays(F.lit(frame.columns), F.array(*map(estimate, frame.columns)))
+    counts = frame.agg(estimates.alias("all")).select(F.explode_outer("all").alias("column_name", "n_distinct"))
     return counts.withColumn("kind", _kind(F.col("n_distinct")))
