@@ -3,12 +3,15 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pulsefold.learning.selection import too_few
+from pulsefold.operators.splitting import training_rows
 from pulsefold.plans import models
 from pulsefold.schema import EXAM_FEATURES, MAIN_RISK_FACTORS, RISK_FACTORS
 from tests import brute_force
+from tests.helpers import assert_same_rows, write_table
 
 
 def predictions(job, spark, data_dir):
@@ -30,6 +33,17 @@ def test_pooled_logistic_probabilities_are_the_optimum(spark, data_dir):
     assert (found.prediction == (found.probability > 0.5)).all()
 
 
+@pytest.mark.parametrize(
+    "job", [models.logistic_predict, models.forest_predict, models.tree_predict, models.svm_rbf_predict]
+)
+def test_held_out_rows_never_shape_a_model(spark, odd_dir, tmp_path, job):
+    exams = pq.read_table(f"{odd_dir}/exams.parquet").to_pylist()
+    spoilt = {"age": 999, "cp": -7, "target": 1}
+    changed = [exam | spoilt if brute_force.is_held_out(exam["exam_id"], 0, "4") else exam for exam in exams]
+    write_table(tmp_path, "exams", changed)
+    assert_same_rows(training_rows(job(spark, str(tmp_path))), training_rows(job(spark, odd_dir)))
+
+
 def site_populations(data_dir):
     exams = brute_force.exams(data_dir)
     return {site: exams.where(exams.rows.site_id == site) for site in exams.rows.site_id.unique()}

@@ -90,6 +90,20 @@ def test_a_class_too_rare_for_the_rehearsal_sample_is_still_fitted(spark, monkey
     np.testing.assert_allclose([*found.weights, found.intercept], brute_force.logistic(points, label))
 
 
+def test_losing_the_cache_between_passes_changes_nothing(spark, monkeypatch):
+    sum_vectors = blocks.sum_vectors
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return sum_vectors(*arguments)
+
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 100)
+    monkeypatch.setattr(blocks, "sum_vectors", after_losing_the_cache)
+    points, label = overlapping_classes(1000)
+    found = Logistic.fit(make_examples(spark, points, label)).coefficients.first()
+    np.testing.assert_allclose([*found.weights, found.intercept], brute_force.logistic(points, label))
+
+
 def test_results_do_not_depend_on_the_rehearsal_sample(spark, monkeypatch):
     points, label = overlapping_classes(2000)
     # So rare that the small sample below holds it with one label only, or not at all.
