@@ -42,6 +42,7 @@ class Descent:
         c, size = self.setting.c, len(self.point)
         (rounded_loss, exact_loss, gap, n_right), derivatives = sums[:N_TOTALS], sums[N_TOTALS:]
         value = c * rounded_loss + self.penalty(self.trial)
+        # A step that falls short of what its slope promised is shortened to the bottom of a fitted parabola.
         promised = self.length * self.slope
         if value > self.value * (1 + 1e-12) + 1e-4 * promised:
             self.length *= np.clip(-promised / (2 * (value - self.value - promised)), 0.1, 0.5)

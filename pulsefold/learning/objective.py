@@ -106,6 +106,7 @@ def block_sums(loss: str, terms: np.ndarray, basis: np.ndarray, rows: pa.Table,
     sign = 2.0 * label - 1
     output = trials["coefficients"] @ terms.T
     n_right = (held_out & ((output > 0) == (sign > 0))).sum(axis=1)
+    # A row's pull, from 0 to 1, is how fast its loss falls as its margin grows.
     if loss == "log":
         rounded = exact = np.logaddexp(0, -sign * output)
         pull, gap = -np.expm1(-exact), np.zeros_like(exact)
