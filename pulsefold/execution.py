@@ -73,22 +73,30 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     return [Row(**row) for row in rows]
 
 
-def fetch_if_small(frame: DataFrame, n_elements: int = 0) -> pa.Table | None:
-    """All of ``frame`` if it is sure to fit the broadcast budget, else ``None``.
+def broadcast_rows(n_elements: int = 0) -> int:
+    """How many rows fit the broadcast budget, if the arrays of one hold at most ``n_elements`` numbers together."""
+    return BROADCAST_BYTES // (NARROW_ROW_BYTES + 8 * n_elements)
 
-    ``n_elements`` bounds how many numbers the arrays of one row hold together.
-    """
-    max_rows = BROADCAST_BYTES // (NARROW_ROW_BYTES + 8 * n_elements)
+
+def fetch_if_small(frame: DataFrame, n_elements: int = 0) -> pa.Table | None:
+    """All of ``frame`` if it is sure to fit the broadcast budget, else ``None``."""
+    max_rows = broadcast_rows(n_elements)
     head = frame.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows else None
 
 
 def broadcast_if_small(frame: DataFrame, n_elements: int = 0) -> DataFrame:
-    """Compute the lookup side of a join: broadcast if :func:`fetch_if_small` allows, else left to a shuffle."""
+    """Compute a lookup that is expected to be small: broadcast if :func:`fetch_if_small` allows, else shuffled."""
     small = fetch_if_small(frame, n_elements)
     return materialize(frame) if small is None else F.broadcast(frame.sparkSession.createDataFrame(small, frame.schema))
 
 
+def stored_lookup(frame: DataFrame, n_elements: int = 0) -> DataFrame:
+    """Compute once a lookup that grows with the data, count it, and have it broadcast if it fits the budget."""
+    stored = materialize(frame)
+    return F.broadcast(stored) if stored.count() <= broadcast_rows(n_elements) else stored
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of settings or model summaries, as a local relation whose size the optimiser knows."""
     struct = StructType.fromDDL(schema)

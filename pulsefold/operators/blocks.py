@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsefold.execution import broadcast_if_small, fetch_if_small
+from pulsefold.execution import broadcast_if_small, fetch_if_small, stored_lookup
 from pulsefold.functions.hashing import random_index, uniform
 from pulsefold.operators.arrays import matrix, one_row, runs
 
@@ -71,15 +71,18 @@ def cogroup_blocks(
     work: Work,
     schema: StructType,
     block_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle rows and lookup rows together by key.
 
     A key with more than ``block_rows`` rows is salted by ``row_id`` into blocks of about that size, and
-    each block gets a copy of the key's lookup rows, which have to be few. ``rows`` is scanned twice.
+    each block gets a copy of the key's lookup rows, which have to be few. ``rows`` is scanned twice,
+    unless ``sizes`` gives an estimated ``count`` per key.
     """
     keys, arrow_schema = list(keys), to_arrow_schema(schema)
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / (block_rows or BLOCK_ROWS)).alias("n_blocks"))
-    crowded = broadcast_if_small(sizes.where(F.col("n_blocks") > 1))
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    sizes = sizes.select(*keys, F.ceil(F.col("count") / (block_rows or BLOCK_ROWS)).alias("n_blocks"))
+    crowded = stored_lookup(sizes.where(F.col("n_blocks") > 1))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
 
     def in_blocks(frame: DataFrame, block: Column) -> GroupedData:

@@ -7,17 +7,21 @@ bound. The index is itself a set of DataFrames, so neither it nor any cohort has
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.execution import broadcast_if_small, materialize, stack
+from pulsefold.execution import broadcast_rows, materialize, stack, stored_lookup
 from pulsefold.functions.arithmetic import COMPARED_DECIMALS
+from pulsefold.functions.hashing import random_index
 from pulsefold.operators import blocks
-from pulsefold.operators.arrays import columns_of, descend, matrix
+from pulsefold.operators.arrays import columns_of, descend, matrix, runs
 from pulsefold.operators.examples import feature_bounds, feature_names
 from pulsefold.operators.ordering import first_rows
 
@@ -27,7 +31,8 @@ CELL_TOLERANCE = 4
 # One division looks at this many sampled rows and leaves at least SAMPLES_PER_CELL of them together.
 SAMPLE_ROWS = 8192
 SAMPLES_PER_CELL = 32
-MAX_LEVELS = 10
+# One query in this many is routed beforehand, to find the cells that draw too many of them for one task.
+SCOUT_EVERY = 32
 # Distances are computed in pieces of this many, which fit the processor's cache.
 PIECE_SIZE = 1 << 16
 # Bounds are widened by this much, so that rounding never hides a tie.
@@ -50,23 +55,19 @@ def nearest(
     the smaller id. The result is exact unless ``slack`` is positive; fewer cells are then searched and a
     neighbour may be up to ``1 + slack`` times as far as the true one.
     """
-    # Of identical candidates only the k smallest ids can ever be chosen, which defuses floods of copies.
-    # The digest merely spares the sort from comparing arrays.
-    candidates = candidates.select(*dict.fromkeys(["cohort", "row_id", "features", *fetch]))
-    hashed = candidates.withColumn("digest", F.xxhash64("cohort", "features"))
-    contenders = first_rows(hashed, ["digest", "cohort", "features"], ["row_id"], k).drop("digest", "place")
-    cells, levels = _build_index(materialize(_at_root(contenders).drop("cohort")), max(CELL_ROWS, k))
-
+    index = _build_index(candidates.select(*dict.fromkeys(["cohort", "row_id", "features", *fetch])), k)
     passed_on = ["cohort", "row_id", *keep]
     fetched = {"neighbour_id": "row_id"} | {f"neighbour_{name}": name for name in fetch}
-    kinds = dict(cells.dtypes)
+    kinds = dict(index.cells.dtypes)
     fields = ", ".join(f"{name}: {kinds[source]}" for name, source in fetched.items())
     found = f"found array<struct<{fields}, distance: double, compared: double>>"
 
     def search(probes: DataFrame, choose_cells: blocks.Work, output: Sequence[str]) -> DataFrame:
-        routed = _route(_at_root(probes), levels, choose_cells)
-        schema = blocks.extend_schema(routed.select(*output), found)
-        return blocks.cogroup_blocks(routed, cells, ["cell"], partial(_search_cell, k=k, fetched=fetched), schema)
+        routed = _route(probes, index, choose_cells)
+        scouts = _route(probes.where(random_index("scout", "row_id", SCOUT_EVERY) == 0), index, choose_cells)
+        sizes = scouts.groupBy("cell").agg((SCOUT_EVERY * F.count("*")).alias("count"))
+        schema, work = blocks.extend_schema(routed.select(*output), found), partial(_search_cell, k=k, fetched=fetched)
+        return blocks.cogroup_blocks(routed, index.cells, ["cell"], work, schema, sizes=sizes)
 
     unbounded = F.lit(float("inf"))
     queries = queries.select(*dict.fromkeys([*passed_on, "features"]))
@@ -80,47 +81,84 @@ def nearest(
     return first_rows(pairs, ["row_id", "cohort"], ["compared", "neighbour_id"], k).drop("compared")
 
 
-def _at_root(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("cell", F.col("cohort").cast("string"))
+@dataclass(frozen=True)
+class _Index:
+    """The candidates with their final ``cell``, and for every level the boxes of each cell's children.
+
+    As many upper levels as fit the budget together are broadcast; the lower ones stay DataFrames.
+    """
+
+    cells: DataFrame
+    upper_levels: Broadcast
+    lower_levels: list[DataFrame]
 
 
-def _build_index(pending: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The candidates with their final ``cell``, and for every level the boxes of each cell's children."""
-    settled, levels = [], []
+def _build_index(candidates: DataFrame, k: int) -> _Index:
+    # Of identical candidates only the k smallest ids can ever be chosen, which defuses floods of copies and
+    # lets every oversized cell be divided. The digest merely spares the sort from comparing arrays.
+    sampled = candidates.withColumnRenamed("cohort", "cell")
+    hashed = sampled.withColumn("digest", F.xxhash64("cell", "features"))
+    pending = first_rows(hashed, ["digest", "cell", "features"], ["row_id"], k).drop("digest", "place")
+    cell_rows, room = max(CELL_ROWS, k), broadcast_rows(2 * len(feature_names(candidates)))
+    settled, upper, lower = [], [], []
     while True:
-        cuts = blocks.summarise_sample(
-            pending,
-            "cell",
-            SAMPLE_ROWS,
-            partial(_choose_cuts, cell_rows=cell_rows),
-            "feature array<int>, threshold array<double>, left array<int>",
+        placed = materialize(_divide(pending, sampled, len(upper) + len(lower), cell_rows))
+        too_large = F.count("*") > CELL_TOLERANCE * cell_rows
+        boxes = materialize(
+            placed.groupBy("cell", "child").agg(
+                F.count("*").alias("n_rows"), too_large.alias("divided"), *feature_bounds(candidates)
+            )
         )
-        schema = blocks.extend_schema(pending, "child string")
-        placed = materialize(blocks.apply_by_key(pending, materialize(cuts), "cell", _place, schema, 4 * SAMPLE_ROWS))
-        too_large = (F.count("*") > CELL_TOLERANCE * cell_rows) & F.lit(len(levels) + 1 < MAX_LEVELS)
-        boxes = placed.groupBy("cell", "child").agg(
-            F.count("*").alias("n_rows"), too_large.alias("divided"), *feature_bounds(pending)
-        )
-        levels.append(materialize(boxes))
+        n_boxes, n_divided = boxes.agg(F.count("*"), F.count_if("divided")).first()
+        room -= n_boxes
+        if room >= 0:
+            upper.append(boxes.toArrow())
+        else:
+            lower.append(boxes)
         placed = placed.drop("cell").withColumnRenamed("child", "cell")
-        divided = levels[-1].where("divided").select(F.col("child").alias("cell"))
-        if divided.isEmpty():
-            return stack([*settled, placed]), levels
-        divided = broadcast_if_small(divided)
+        if not n_divided:
+            return _Index(stack([*settled, placed]), candidates.sparkSession.sparkContext.broadcast(upper), lower)
+        divided = stored_lookup(boxes.where("divided").select(F.col("child").alias("cell")))
         settled.append(placed.join(divided, "cell", "anti"))
-        pending = placed.join(divided, "cell", "semi")
+        pending = sampled = placed.join(divided, "cell", "semi")
+
+
+def _divide(rows: DataFrame, sampled: DataFrame, level: int, cell_rows: int) -> DataFrame:
+    """Give each row a ``child`` of its cell. A child's id packs the level, the place of the cuts and the leaf."""
+    choose = partial(_choose_cuts, cell_rows=cell_rows)
+    cuts = blocks.summarise_sample(
+        sampled, "cell", SAMPLE_ROWS, choose, "feature array<int>, threshold array<double>, left array<int>"
+    )
+    place = F.spark_partition_id().cast("bigint") * 2**20 + F.monotonically_increasing_id() % 2**20
+    cuts = materialize(cuts.withColumn("first_child", level * 2**56 + place * 2**16))
+    return blocks.apply_by_key(rows, cuts, "cell", _place, blocks.extend_schema(rows, "child bigint"), 4 * SAMPLE_ROWS)
 
 
-def _route(probes: DataFrame, levels: Sequence[DataFrame], choose_cells: blocks.Work) -> DataFrame:
+def _route(probes: DataFrame, index: _Index, choose_cells: blocks.Work) -> DataFrame:
     """Send probes down the index, into the children that ``choose_cells`` picks, until they reach final cells."""
-    schema = blocks.extend_schema(probes, "divided boolean")
-    n_bounds = 2 * len(feature_names(probes))
-    arrived = []
-    for boxes in levels:
-        moved = materialize(blocks.apply_by_key(probes, boxes, "cell", choose_cells, schema, n_bounds))
+    probes = probes.withColumns({"cell": F.col("cohort"), "divided": F.lit(True)})
+    schema, upper_levels = probes.schema.toNullable(), index.upper_levels
+
+    def sink(rows: pa.Table, levels: list[dict]) -> Iterator[pa.RecordBatch]:
+        if not levels:
+            yield from rows.to_batches()
+            return
+        yield from rows.filter(pc.invert(rows["divided"])).to_batches()
+        for cell, block in runs(rows.filter(rows["divided"]), "cell"):
+            for moved in choose_cells(block, levels[0][cell]) if cell in levels[0] else ():
+                yield from sink(pa.table(moved), levels[1:])
+
+    def through_upper_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = [dict(runs(boxes.combine_chunks(), "cell")) for boxes in upper_levels.value]
+        for batch in batches:
+            yield from sink(pa.table(columns_of(pa.table(batch))), levels)
+
+    moved, arrived = probes.mapInArrow(through_upper_levels, schema), []
+    for boxes in index.lower_levels:
+        moved = materialize(moved)
         arrived.append(moved.where(~F.col("divided")))
-        probes = moved.where("divided")
-    return stack(arrived).drop("divided")
+        moved = blocks.cogroup_blocks(moved.where("divided"), boxes, ["cell"], choose_cells, schema)
+    return stack([*arrived, moved]).drop("divided")
 
 
 def _choose_cuts(sample: np.ndarray, n_rows: int, cell_rows: int) -> dict:
@@ -143,9 +181,8 @@ def _choose_cuts(sample: np.ndarray, n_rows: int, cell_rows: int) -> dict:
 
 def _place(rows: pa.Table, cuts: pa.Table) -> Iterator[dict]:
     feature, threshold, left = (matrix(cuts[name])[0] for name in ("feature", "threshold", "left"))
-    names = pa.array([f"{cuts['cell'][0]}/{node}" for node in range(len(left))])
     leaf = descend(matrix(rows["features"]), feature, threshold, left)
-    yield columns_of(rows) | {"child": names.take(leaf)}
+    yield columns_of(rows) | {"child": cuts["first_child"][0].as_py() + leaf}
 
 
 def _pieces(probes: pa.Table, n_partners: int) -> Iterator[slice]:

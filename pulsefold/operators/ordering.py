@@ -35,11 +35,14 @@ def running_sums(
     return _continue_slices(sliced, _slice_offsets(sliced, by, amounts), by, order, amounts)
 
 
-def random_rank(frame: DataFrame, key: str, purpose: str, by: Sequence[str]) -> DataFrame:
-    """Shuffle each group reproducibly: add ``rank``, counted from 0."""
+def random_rank(frame: DataFrame, key: str, purpose: str, by: Sequence[str], share: Column | int = 1) -> DataFrame:
+    """Shuffle each group reproducibly: add ``rank``, counted from 0.
+
+    With many groups, give each one's ``share`` of all rows, so that small groups are cut into fewer slices.
+    """
     draw = uniform(purpose, key)
     n_slices = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = frame.withColumns({"slice": F.floor(draw * n_slices), "one": F.lit(1)})
+    sliced = frame.withColumns({"slice": F.floor(draw * n_slices * share), "one": F.lit(1)})
     offsets = broadcast_if_small(_slice_offsets(sliced, by, ["one"]))
     ranked = _continue_slices(sliced, offsets, by, [draw, key], ["one"])
     return ranked.select(*frame.columns, (F.col("running_one") - 1).alias("rank"))

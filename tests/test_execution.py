@@ -45,6 +45,9 @@ def test_only_small_tables_are_broadcast_or_collected(spark, monkeypatch):
     small, large = (execution.broadcast_if_small(rows, n_elements) for n_elements in (0, 1))
     assert small.count() == large.count() == 10
     assert "LocalTableScan" in plan_of(small) and "LocalTableScan" not in plan_of(large)
+    hinted, plain = (rows.join(execution.stored_lookup(rows, n_elements), "id") for n_elements in (0, 1))
+    assert "ResolvedHint" in hinted._jdf.queryExecution().toString()
+    assert "ResolvedHint" not in plain._jdf.queryExecution().toString()
     with pytest.raises(ValueError, match="at most 9 ids"):
         execution.collect_bounded(rows, 9, "ids")
 

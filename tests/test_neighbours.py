@@ -25,14 +25,14 @@ def neighbour_matrix(pairs, column, k):
     return pairs.sort_values(["row_id", "place"])[column].to_numpy().reshape(-1, k)
 
 
-@pytest.mark.parametrize("layout", ["one cell", "several levels", "nothing broadcast"])
+@pytest.mark.parametrize("layout", ["one cell", "several levels", "top level broadcast", "nothing broadcast"])
 def test_join_is_exact(spark, monkeypatch, layout):
     if layout != "one cell":
         monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
         monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 48)
         monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
-    if layout == "nothing broadcast":
-        monkeypatch.setattr(execution, "BROADCAST_BYTES", 0)
+    if layout.endswith("broadcast"):
+        monkeypatch.setattr(execution, "BROADCAST_BYTES", 0 if layout == "nothing broadcast" else 12_000)
     queries, candidates = awkward_points(300, seed=1), awkward_points(900, seed=2)
     pool = make_examples(spark, candidates, np.arange(900) % 2)
     found = nearest(make_examples(spark, queries, 0), pool, 7).toPandas()
@@ -42,6 +42,19 @@ def test_join_is_exact(spark, monkeypatch, layout):
     np.testing.assert_allclose(neighbour_matrix(found, "distance", 7), distances)
 
 
+def test_a_one_level_join_stores_rows_only_twice(spark, monkeypatch):
+    stored = []
+
+    def record(frame):
+        stored.append(frame.columns)
+        return execution.materialize(frame)
+
+    monkeypatch.setattr(neighbours, "materialize", record)
+    examples = make_examples(spark, awkward_points(50, seed=1), 0)
+    assert nearest(examples, examples, 2).count() == 100
+    assert sum("row_id" in columns for columns in stored) == 2
+
+
 def test_cohorts_stay_apart_and_may_be_short_of_candidates(spark):
     queries = make_examples(spark, [[0], [0], [0]], 0, cohort=[1, 2, 3])
     candidates = make_examples(spark, [[5], [1], [0], [0]], 1, cohort=[1, 1, 2, 4])
