@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NotConverged(ArithmeticError):
+    """A fit ran out of steps. An unfinished model is never returned."""
+
+
 class Model(Protocol):
     """A fitted classifier for each of some cohorts. Its parameters are DataFrames keyed by ``cohort``."""
 

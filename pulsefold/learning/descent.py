@@ -1,5 +1,7 @@
 """Choosing the next coefficients of one linear model from the sums that a pass over the data returned."""
 
+from collections import deque
+
 import numpy as np
 
 from pulsefold.learning.objective import N_TOTALS, Loss, Setting
@@ -9,22 +11,32 @@ INITIAL_ROUNDING = 0.25
 # The hinge's average second derivative on overlapping classes; it only scales the first step.
 HINGE_CURVATURE = 0.4
 MAX_LASSO_SWEEPS = 1000
+REMEMBERED_STEPS = 100
+
+
+def first_guess(setting: Setting, gram: np.ndarray) -> np.ndarray:
+    """The inverse curvature that a hinge model assumes before it has learned any."""
+    ridge = np.append(np.full(len(gram) - 1, float(setting.penalty == "l2")), 0.0)
+    n_free, inverse = len(gram) - (not setting.intercept), np.zeros_like(gram)
+    curvature = setting.c * HINGE_CURVATURE * gram + np.diag(ridge)
+    inverse[:n_free, :n_free] = np.linalg.inv(curvature[:n_free, :n_free])
+    return inverse
 
 
 class Descent:
-    """Newton steps where a pass returns second derivatives and BFGS steps where not, both with backtracking.
+    """Newton steps where a pass returns second derivatives and L-BFGS steps where not, with backtracking.
 
     ``trial`` is the point for the next pass to evaluate. The intercept is the last coordinate.
     """
 
-    def __init__(self, setting: Setting, loss: Loss, gram: np.ndarray):
-        self.setting, self.loss, size = setting, loss, len(gram)
+    def __init__(self, setting: Setting, loss: Loss, size: int, guess: np.ndarray | None):
+        self.setting, self.loss = setting, loss
         penalised = np.arange(size) < size - 1
         self.ridge = penalised * float(setting.penalty == "l2")
         self.lasso = penalised * float(setting.penalty == "l1")
         self.n_free = size if setting.intercept else size - 1
         self.point = self.trial = self.step = self.gradient = np.zeros(size)
-        self.curvature = setting.c * HINGE_CURVATURE * gram + np.diag(self.ridge)
+        self.guess, self.curvature, self.history = guess, None, deque(maxlen=REMEMBERED_STEPS)
         self.value, self.slope, self.length = np.inf, 0.0, 1.0
         self.rounding = INITIAL_ROUNDING
         self.objective, self.n_right, self.done = np.inf, 0.0, False
@@ -56,7 +68,10 @@ class Descent:
         elif np.isfinite(self.value):
             self._learn_curvature(self.trial - self.point, gradient - self.gradient)
         self.point, self.value, self.gradient, self.length = self.trial, value, gradient, 1.0
-        self.step = self._lasso_step() if self.lasso.any() else self._newton_step()
+        if self.curvature is None:
+            self.step = self._remembered_step()
+        else:
+            self.step = self._lasso_step() if self.lasso.any() else self._newton_step()
         self.trial = self.point + self.step
         self.slope = gradient @ self.step + self.lasso @ (np.abs(self.trial) - np.abs(self.point))
 
@@ -69,27 +84,31 @@ class Descent:
         else:
             self.done = -self.slope <= self.loss.tolerance * value and not too_round
 
-    def variances(self, gram: np.ndarray) -> np.ndarray | None:
-        """The diagonal of the inverse information matrix, if this is a finite and unique likelihood maximum.
-
-        If the classes are separable, every further step still moves some row's logit by about 1.
-        """
-        if self.setting.penalty != "none" or not self.done or self.step @ gram @ self.step > 0.5:
-            return None
-        information = self.curvature[: self.n_free, : self.n_free]
-        norms = np.sqrt(information.diagonal())
-        if not norms.all() or np.linalg.eigvalsh(information / np.outer(norms, norms))[0] < 1e-10:
-            return None
-        return np.linalg.inv(information).diagonal()
+    def runs_away(self, gram: np.ndarray) -> bool:
+        """Whether there is no optimum: with separable classes, every step still moves some logit by about 1."""
+        return self.setting.penalty == "none" and self.step @ gram @ self.step > 0.5
 
     def _learn_curvature(self, moved: np.ndarray, change: np.ndarray) -> None:
-        """The BFGS update, with Powell's damping for stretches where the loss is linear."""
-        expected = self.curvature @ moved
+        """Remember a step, with Powell's damping for stretches where the loss is linear."""
+        expected = -self.length * self.gradient
         bend, expected_bend = moved @ change, moved @ expected
         if bend < 0.2 * expected_bend:
             trust = 0.8 * expected_bend / (expected_bend - bend)
             change = trust * change + (1 - trust) * expected
-        self.curvature += np.outer(change, change / (moved @ change)) - np.outer(expected, expected / expected_bend)
+        if (bend := moved @ change) > 0:
+            self.history.append(np.array([moved, change]) / np.sqrt(bend))
+
+    def _remembered_step(self) -> np.ndarray:
+        step, amounts = -self.gradient, []
+        for moved, change in reversed(self.history):
+            amounts.append(moved @ step)
+            step = step - amounts[-1] * change
+        # The guess is scaled to the curvature that the latest step met.
+        latest = self.history[-1][1] if self.history else None
+        step = self.guess @ step / (1 if latest is None else latest @ self.guess @ latest)
+        for moved, change in self.history:
+            step += (amounts.pop() - change @ step) * moved
+        return step
 
     def _newton_step(self) -> np.ndarray:
         free = slice(self.n_free)

@@ -7,15 +7,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.execution import small_frame
+from pulsefold.execution import broadcast_if_small, small_frame
 from pulsefold.functions.arithmetic import sigmoid, total
 from pulsefold.learning.base import with_prediction
 from pulsefold.learning.objective import Setting
 from pulsefold.learning.problem import Fit
 from pulsefold.learning.solver import HINGE_LOSS, LOG_LOSS, fit_linear_models
-from pulsefold.operators.examples import feature_values
+from pulsefold.operators.examples import feature_names, feature_values
 
-_COEFFICIENTS = (
+COEFFICIENTS = (
     "cohort bigint, grid_no int, c double, weights array<double>, intercept double, objective double, n_train bigint"
 )
 
@@ -27,7 +27,7 @@ def coefficient_table(spark: SparkSession, fits: Mapping[int, Mapping[Setting, F
         for cohort, cohort_fits in fits.items()
         for number, (setting, fit) in enumerate(cohort_fits.items(), start=1)
     )
-    return small_frame(spark, rows, _COEFFICIENTS)
+    return small_frame(spark, rows, COEFFICIENTS)
 
 
 def coefficient_terms(features: list[str]) -> Column:
@@ -36,9 +36,10 @@ def coefficient_terms(features: list[str]) -> Column:
     return F.explode(F.map_from_arrays(F.lit([*features, "intercept"]), coefficients)).alias("term", "coefficient")
 
 
-def _margins(examples: DataFrame, coefficients: DataFrame) -> DataFrame:
+def _margins(examples: DataFrame, coefficients: DataFrame, *keep: str) -> DataFrame:
     margin = F.col("intercept") + total(feature_values(examples, "features[{i}] * weights[{i}]"))
-    joined = examples.join(coefficients.select("cohort", "weights", "intercept"), "cohort")
+    models = coefficients.select("cohort", *keep, "weights", "intercept")
+    joined = examples.join(broadcast_if_small(models, len(feature_names(examples))), "cohort")
     return joined.withColumn("score", margin).drop("features", "weights", "intercept")
 
 
@@ -58,6 +59,10 @@ class Logistic:
         """See :meth:`pulsefold.learning.base.Model.score`."""
         return with_prediction(_margins(examples, self.coefficients).withColumn("score", sigmoid(F.col("score"))), 0.5)
 
+    def predict_grid(self, examples: DataFrame) -> DataFrame:
+        """Every row once per ``grid_no`` of its cohort, with that model's logit as ``score``."""
+        return with_prediction(_margins(examples, self.coefficients, "grid_no"), 0.0)
+
 
 @dataclass(frozen=True)
 class LinearSvm:

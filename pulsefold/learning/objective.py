@@ -48,20 +48,15 @@ class RadialKernel:
     gamma: float
     n_landmarks: int
 
-    def pick_landmarks(self, shuffled: np.ndarray) -> np.ndarray:
-        """The first distinct points among some that are in random order."""
-        first_copies = np.unique(shuffled[: 16 * self.n_landmarks], axis=0, return_index=True)[1]
-        return shuffled[np.sort(first_copies)[: self.n_landmarks]]
-
 
 @dataclass(frozen=True)
 class Design:
     """The terms of a cohort's models: its features, or their similarities to landmarks, and a constant.
 
-    The penalty applies to coordinates in ``basis``.
+    The penalty applies to coordinates in ``basis``, which scoring does not need.
     """
 
-    basis: np.ndarray
+    basis: np.ndarray | None
     landmarks: np.ndarray
     gamma: float
 
@@ -76,11 +71,17 @@ class Design:
         return cls(basis, landmarks, kernel.gamma)
 
     def pieces(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, pa.Table]]:
-        """The rows in pieces that suit the processor's cache, each with its matrix of terms."""
+        """The rows in pieces that suit the processor's cache, each with its matrix of terms.
+
+        Given a basis, a piece gains ``unseen``: the part of each row's similarity to itself that the landmarks miss.
+        """
         for start in range(0, len(rows), ROWS_AT_ONCE):
             piece = rows.slice(start, ROWS_AT_ONCE)
             points = matrix(piece["features"])
             varying = _similarities(points, self.landmarks, self.gamma) if len(self.landmarks) else points
+            if self.basis is not None:
+                seen = ((varying @ self.basis[:-1, :-1]) ** 2).sum(axis=1) if self.gamma else np.ones(len(piece))
+                piece = piece.append_column("unseen", pa.array(np.maximum(1 - seen, 0)))
             yield np.column_stack([varying, np.ones(len(piece))]), piece
 
 
@@ -114,8 +115,13 @@ def block_sums(loss: str, terms: np.ndarray, basis: np.ndarray, rows: pa.Table,
         second = [((coordinates.T * bend) @ coordinates).ravel() for bend in weight * pull * (1 - pull)]
     else:
         shortfall, rounding = 1 - sign * output, trials["rounding"][:, None]
-        pull, exact = np.clip(0.5 + shortfall / (2 * rounding), 0, 1), np.maximum(shortfall, 0)
-        rounded, gap = pull * (shortfall + rounding * (1 - pull)), exact - pull * shortfall
+        # What the landmarks miss acts as a term of the row's own. Minimising over its weight softens the hinge
+        # and keeps the kernel's diagonal exact, so that rows far from any landmark do not drag the intercept.
+        give = trials["c"][:, None] * rows["unseen"].to_numpy()
+        pull = np.clip((shortfall + rounding) / (2 * rounding + give), 0, 1)
+        sharp = np.clip(shortfall / np.maximum(give, 1e-100), 0, 1)
+        exact, attained = sharp * (shortfall - give * sharp / 2), pull * (shortfall - give * pull / 2)
+        rounded, gap = attained + rounding * pull * (1 - pull), exact - attained
         second = np.empty((len(rounding), 0))
     totals = [np.vecdot(weight, values) for values in (rounded, exact, gap)]
     return np.column_stack([*totals, n_right, -(weight * pull * sign) @ terms @ basis, second])

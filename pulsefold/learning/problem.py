@@ -1,16 +1,16 @@
 """The linear models of one cohort while they are being fitted, and when they are finished."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from pulsefold.learning.descent import Descent
+from pulsefold.learning.descent import Descent, first_guess
 from pulsefold.learning.objective import Design, Loss, Setting
 
 FIT_SCHEMA = (
     "landmarks array<double>, weights array<double>, intercept double, objective double, "
-    "n_train bigint, fold_accuracy double, variances array<double>, converged boolean"
+    "n_train bigint, fold_accuracy double, converged boolean"
 )
 
 _NO_FOLD = -1
@@ -18,15 +18,14 @@ _NO_FOLD = -1
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model. ``variances`` are given for an unpenalised fit whose optimum is finite and unique."""
+    """A fitted model. It has no ``fold_accuracy`` if it left no row out."""
 
     landmarks: list[float]
     weights: list[float]
     intercept: float
     objective: float
     n_train: int
-    fold_accuracy: float
-    variances: list[float] | None
+    fold_accuracy: float | None
     converged: bool
 
 
@@ -54,8 +53,10 @@ class Problem:
     """Some settings of one cohort, each with its own descent."""
 
     def __init__(self, design: Design, gram: np.ndarray, counts: ClassCounts, loss: Loss, settings: Sequence[Setting]):
-        self.design, self.gram, self.counts = design, gram, counts
-        self.descents = [Descent(setting, loss, gram) for setting in settings]
+        self.design, self.counts = design, counts
+        kinds = {replace(setting, fold=None) for setting in settings if loss.name == "hinge"}
+        guesses = {kind: first_guess(kind, gram) for kind in kinds}
+        self.descents = [Descent(each, loss, len(gram), guesses.get(replace(each, fold=None))) for each in settings]
 
     def trials(self) -> dict[str, np.ndarray] | None:
         """What a task needs to evaluate the unfinished models, with a row or an entry per model."""
@@ -66,6 +67,7 @@ class Problem:
         return {
             "models": np.array(list(active)),
             "coefficients": np.array([descent.trial for descent in active.values()]) @ self.design.basis.T,
+            "c": np.array([setting.c for setting in settings]),
             "rounding": np.array([descent.rounding for descent in active.values()]),
             "fold": np.array([_NO_FOLD if setting.fold is None else setting.fold for setting in settings]),
             "class_weights": np.array([self._class_weights(setting) for setting in settings]),
@@ -79,14 +81,14 @@ class Problem:
         """The best point of every model."""
         for descent in self.descents:
             *weights, intercept = (self.design.basis @ descent.best_point()).tolist()
-            fold, variances = descent.setting.fold, descent.variances(self.gram)
+            fold = descent.setting.fold
+            n_judged = self.counts.inside(fold).sum()
             yield Fit(
                 landmarks=self.design.landmarks.ravel().tolist(),
                 weights=weights,
                 intercept=intercept,
                 objective=float(descent.objective),
                 n_train=int(self.counts.outside(fold).sum()),
-                fold_accuracy=float(descent.n_right / max(self.counts.inside(fold).sum(), 1)),
-                variances=None if variances is None else variances[: len(weights)].tolist(),
+                fold_accuracy=float(descent.n_right / n_judged) if n_judged else None,
                 converged=bool(descent.done),
             )

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,13 @@ from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, bl
 from pulsefold.learning.problem import FIT_SCHEMA, ClassCounts, Problem
 from pulsefold.operators import blocks
 from pulsefold.operators.arrays import matrix, one_row
+from pulsefold.operators.ordering import first_rows
 
-MAX_STEPS = 300
+MAX_STEPS = 5000
+# The first guess at the curvature rests on at most this many terms of the sample.
+GRAM_TERMS = 1 << 23
 
-_STATE_SCHEMA = "start array<double>, rounding double, curvature array<double>, gram array<double>"
+_STATE_SCHEMA = "start array<double>, rounding double, history array<double>, gram array<double>"
 
 
 def rehearse(
@@ -37,6 +41,10 @@ def rehearse(
         .withColumn("draw", uniform("rehearsal", "row_id"))
         .where(F.col("draw") < F.col("rate"))
     )
+    if kernel:
+        distinct = rows.select("cohort", "features").distinct().withColumn("draw", uniform("landmark", "features"))
+        landmarks = first_rows(distinct, ["cohort"], ["draw"], kernel.n_landmarks).drop("place")
+        samples = samples.unionByName(landmarks, allowMissingColumns=True)
     cores, n_cohorts = spark.sparkContext.defaultParallelism, max(len(counts), 1)
     n_shares = min(len(settings), math.ceil(cores / n_cohorts))
     work = partial(_fit_sample, counts=counts, loss=loss, settings=settings, kernel=kernel, n_shares=n_shares)
@@ -52,12 +60,15 @@ def _fit_sample(
     kernel: RadialKernel | None,
     n_shares: int,
 ) -> Iterator[dict]:
+    """The rows without a label are the cohort's landmarks."""
+    sample = sample.sort_by("draw")
+    is_landmark = sample["label"].is_null().to_numpy()
+    design, sample = Design.of(matrix(sample["features"])[is_landmark], kernel), sample.filter(~is_landmark)
     cohort, share, rate = (sample[name][0].as_py() for name in ("cohort", "share", "rate"))
-    sample, scale = sample.sort_by("draw"), counts[cohort].n_rows / len(sample)
-    points, models = matrix(sample["features"]), range(share, len(settings), n_shares)
-    design = Design.of(kernel.pick_landmarks(points) if kernel else points[:0], kernel)
+    scale, models = counts[cohort].n_rows / len(sample), np.array_split(range(len(settings)), n_shares)[share]
     pieces = list(design.pieces(sample))
-    gram = scale * sum(block_gram(terms, design.basis) for terms, _ in pieces)
+    some = [terms for terms, _ in pieces[: math.ceil(GRAM_TERMS / pieces[0][0].size)]]
+    gram = counts[cohort].n_rows / sum(map(len, some)) * sum(block_gram(terms, design.basis) for terms in some)
     problem = Problem(design, gram, counts[cohort], loss, [settings[model] for model in models])
     for _ in range(MAX_STEPS):
         if not (trials := problem.trials()):
@@ -70,14 +81,14 @@ def _fit_sample(
     for model, fit, descent in zip(models, problem.fits(), problem.descents, strict=True):
         # A sample may be separable or lack a label where the cohort does not; its estimate then runs away.
         trained = label[fold != descent.setting.fold]
-        has_optimum = 0 < trained.sum() < len(trained) and (descent.setting.penalty != "none" or bool(fit.variances))
+        has_optimum = 0 < trained.sum() < len(trained) and not descent.runs_away(gram)
         yield one_row(
             cohort=cohort,
             model=model,
             **vars(fit),
             start=descent.best_point() * has_optimum,
             rounding=descent.rounding,
-            curvature=descent.curvature.ravel() if rate < 1 else None,
+            history=np.ravel(descent.history) if rate < 1 else None,
             gram=gram.ravel() if rate < 1 and model == 0 else None,
         )
 
@@ -86,7 +97,8 @@ def resume(states: pa.Table, design: Design, counts: ClassCounts, loss: Loss, se
     """Set up a large cohort's models to go on from where their rehearsal ended."""
     states, shape = states.sort_by("model"), design.basis.shape
     problem = Problem(design, matrix(states["gram"][:1]).reshape(shape), counts, loss, settings)
-    starts = matrix(states["start"]), states["rounding"].to_numpy(), matrix(states["curvature"])
-    for descent, start, rounding, curvature in zip(problem.descents, *starts, strict=True):
-        descent.trial, descent.rounding, descent.curvature = start, rounding, curvature.reshape(shape).copy()
+    starts = matrix(states["start"]), states["rounding"].to_numpy(), states["history"]
+    for descent, start, rounding, history in zip(problem.descents, *starts, strict=True):
+        descent.trial, descent.rounding = start, rounding
+        descent.history.extend(history.values.to_numpy().reshape(-1, 2, len(start)))
     return problem

@@ -7,9 +7,10 @@ one, they would scan the rows thousands of times. Instead:
    sample, this already is the result.
 2. From that start, the models of larger cohorts converge on all their rows. Each pass computes the loss
    and its derivatives for every unfinished model, Spark adds these up, and only the sums come back.
+
+Either way a model meets the same test of convergence on all its rows, or the call fails.
 """
 
-import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import fields
@@ -21,7 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.execution import cached, collect_bounded, materialize
+from pulsefold.execution import BROADCAST_BYTES, cached, collect_bounded, materialize
+from pulsefold.learning.base import NotConverged
 from pulsefold.learning.objective import Design, Loss, RadialKernel, Setting, block_sums
 from pulsefold.learning.problem import ClassCounts, Fit, Problem
 from pulsefold.learning.rehearsal import rehearse, resume
@@ -34,7 +36,7 @@ LOG_LOSS = Loss("log", tolerance=1e-13)
 HINGE_LOSS = Loss("hinge", tolerance=1e-7, max_gap=2e-3)
 
 REHEARSAL_ROWS = 1 << 15
-MAX_PASSES = 100
+MAX_PASSES = 1000
 MAX_MODELS = 20_000
 # Large cohorts converge in waves of about this many models, which bounds what a pass sends and returns.
 MODELS_PER_WAVE = 256
@@ -57,7 +59,8 @@ def fit_linear_models(
     for cohort, model, *fit in sorted(collect_bounded(results.where(~_among(large)), MAX_MODELS, "models")):
         fits[cohort][settings[model]] = Fit(*fit)
 
-    for wave in batched(large, max(1, MODELS_PER_WAVE // len(settings))):
+    design_bytes = 16 * (1 + len(feature_names(train)) + (kernel.n_landmarks if kernel else 0)) ** 2
+    for wave in batched(large, max(1, min(MODELS_PER_WAVE // len(settings), BROADCAST_BYTES // design_bytes))):
         problems = {}
         for cohort, states in runs(rehearsed.where(_among(wave)).toArrow(), "cohort"):
             landmarks = matrix(states["landmarks"])[0].reshape(-1, len(feature_names(train)))
@@ -66,7 +69,7 @@ def fit_linear_models(
         fits |= {cohort: dict(zip(settings, problem.fits(), strict=True)) for cohort, problem in problems.items()}
 
     if n_stopped := sum(not fit.converged for own in fits.values() for fit in own.values()):
-        warnings.warn(f"{n_stopped} models reached the step limit before converging.", RuntimeWarning, stacklevel=2)
+        raise NotConverged(f"{n_stopped} models reached the step limit before converging.")
     return fits
 
 

@@ -1,20 +1,22 @@
 """Single models: their predictions, coefficients and importances."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.execution import materialize, spread
-from pulsefold.learning import inference, transfer
+from pulsefold.learning import inference, pooled, transfer
 from pulsefold.learning.bagging import ForestShape
+from pulsefold.learning.base import Model
 from pulsefold.learning.binning import Binned
 from pulsefold.learning.forest import Forest, feature_importance, grow_trees
-from pulsefold.learning.kernel import CalibratedSvm
-from pulsefold.learning.linear import Logistic, coefficient_table, coefficient_terms
+from pulsefold.learning.kernel import LANDMARKS, CalibratedSvm
+from pulsefold.learning.linear import Logistic, coefficient_terms
 from pulsefold.learning.lineup import LINEUP
-from pulsefold.learning.objective import Setting
 from pulsefold.learning.search import with_folds
-from pulsefold.learning.selection import rank_features
-from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
+from pulsefold.learning.selection import TREE_DEPTH, TREES_PER_CANDIDATE, rank_features
 from pulsefold.operators import metrics
 from pulsefold.operators.splitting import held_out_rows, training_rows
 from pulsefold.plans.cohorts import exam_examples, extract_examples, standardized, study_examples
@@ -25,8 +27,8 @@ FOREST_SIZES = range(1, 1000, 100)
 CALIBRATION_FOLDS = 5
 
 
-def _predict_exams(exams: DataFrame, model: str, score_name: str, *extra: str) -> DataFrame:
-    scored = LINEUP[model](training_rows(exams)).score(exams.drop("site_id"))
+def _predict_exams(exams: DataFrame, fit: Callable[[DataFrame], Model], score_name: str, *extra: str) -> DataFrame:
+    scored = fit(training_rows(exams)).score(exams.drop("site_id"))
     named = scored.withColumnsRenamed({"row_id": "exam_id", "score": score_name})
     return named.select("exam_id", "split", "label", *extra, score_name, "prediction")
 
@@ -34,23 +36,24 @@ def _predict_exams(exams: DataFrame, model: str, score_name: str, *extra: str) -
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one regularised logistic model on all sites and give every exam its probability of disease."""
     _, exams = standardized(exam_examples(spark, data_dir))
-    return _predict_exams(exams, "logistic", "probability")
+    return _predict_exams(exams, pooled.fit_logistic, "probability")
 
 
-def svm_rbf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one radial support vector classifier on all sites and give every exam its margin."""
+def svm_rbf_predict(spark: SparkSession, data_dir: str, n_landmarks: int = LANDMARKS) -> DataFrame:
+    """Fit one radial classifier, through ``n_landmarks`` rows, on all sites and give every exam its margin."""
     _, exams = standardized(spread(exam_examples(spark, data_dir)))
-    return _predict_exams(exams, "svm", "margin")
+    return _predict_exams(exams, partial(LINEUP["svm"], n_landmarks=n_landmarks), "margin")
 
 
-def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow one forest of 400 trees on all sites and give every exam its probability of disease."""
-    return _predict_exams(materialize(spread(exam_examples(spark, data_dir))), "forest", "probability")
+def forest_predict(spark: SparkSession, data_dir: str, max_depth: int = 8) -> DataFrame:
+    """Grow one forest of 400 trees of ``max_depth`` on all sites and give every exam its probability of disease."""
+    exams = materialize(spread(exam_examples(spark, data_dir)))
+    return _predict_exams(exams, partial(LINEUP["forest"], max_depth=max_depth), "probability")
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow one unpruned decision tree on all sites and give every exam its leaf and probability."""
-    return _predict_exams(exam_examples(spark, data_dir), "tree", "probability", "leaf_id")
+    return _predict_exams(exam_examples(spark, data_dir), LINEUP["tree"], "probability", "leaf_id")
 
 
 def site_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +74,8 @@ def cross_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_balanced_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit class-balanced logistic models with an L1 penalty at five strengths, to see which factors drop out."""
     scaler, train = standardized(training_rows(study_examples(spark, data_dir, RISK_FACTORS)))
-    fits = fit_linear_models(train, LOG_LOSS, [Setting(c, "l1", balanced=True) for c in LASSO_STRENGTHS])
-    return coefficient_table(spark, fits).select("grid_no", "c", coefficient_terms(scaler.features), "objective")
+    path = pooled.lasso_path(train, LASSO_STRENGTHS, balanced=True)
+    return path.select("grid_no", "c", coefficient_terms(scaler.features), "objective")
 
 
 def logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +97,10 @@ def svm_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("row_id").alias("record_id"), "label", F.col("score").alias("margin"), "probability")
 
 
-def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the risk factors by their importance in a class-balanced forest of 1,000 trees."""
+def forest_importance(spark: SparkSession, data_dir: str, max_depth: int = 6) -> DataFrame:
+    """Rank the risk factors by their importance in a class-balanced forest of 1,000 trees of ``max_depth``."""
     binned = Binned.of(study_examples(spark, data_dir, RISK_FACTORS))
-    trees = grow_trees(binned.blocks, binned.width, ForestShape(1000, max_depth=6, balanced=True))
+    trees = grow_trees(binned.blocks, binned.width, ForestShape(1000, max_depth, balanced=True))
     sizes = binned.blocks.groupBy("cohort").agg(F.max("n_rows").alias("n"))
     features = sizes.select("*", F.posexplode(F.lit(list(RISK_FACTORS))).alias("position", "feature"))
     ranked = features.join(feature_importance(trees), ["cohort", "position"], "left").fillna(0.0, ["importance"])
@@ -105,11 +108,11 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("feature", "n", "importance", place.alias("place"))
 
 
-def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how test accuracy on the encoded extract changes as a forest grows from 1 to 901 trees."""
+def forest_size_sweep(spark: SparkSession, data_dir: str, max_depth: int = 6) -> DataFrame:
+    """Show how test accuracy on the encoded extract changes as a forest grows from 1 to 901 trees of ``max_depth``."""
     records = materialize(spread(extract_examples(spark, data_dir, encoded=True)))
     train = training_rows(records)
-    scored = Forest.fit(train, max(FOREST_SIZES), max_depth=6).score_by_size(held_out_rows(records), FOREST_SIZES)
+    scored = Forest.fit(train, max(FOREST_SIZES), max_depth).score_by_size(held_out_rows(records), FOREST_SIZES)
     return metrics.count_outcomes(scored, ["n_trees"]).select(
         "n_trees",
         F.lit(train.count()).cast("bigint").alias("n_train"),
@@ -119,6 +122,12 @@ def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shadow_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all relevant risk factors by testing them repeatedly against shuffled copies of themselves."""
-    return rank_features(study_examples(spark, data_dir, RISK_FACTORS))
+def shadow_feature_selection(
+    spark: SparkSession, data_dir: str, max_depth: int = TREE_DEPTH, trees_per_candidate: int = TREES_PER_CANDIDATE
+) -> DataFrame:
+    """Find all relevant risk factors by testing them repeatedly against shuffled copies of themselves.
+
+    A trial's forest has ``trees_per_candidate`` trees of ``max_depth`` for each candidate feature of a split.
+    """
+    people = study_examples(spark, data_dir, RISK_FACTORS)
+    return rank_features(people, max_depth=max_depth, trees_per_candidate=trees_per_candidate)

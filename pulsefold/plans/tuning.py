@@ -1,6 +1,7 @@
 """Choosing a model's settings by cross-validation. Only the winner ever meets the test rows."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,10 @@ def tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune(extract_examples(spark, data_dir), search.search_tree, search.TREE_GRID, 5).drop("n_train")
 
 
-def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose strength and kernel width of a radial classifier for the extract, in ten folds."""
-    return tune(extract_examples(spark, data_dir), search.search_kernel, search.KERNEL_GRID, 10)
+def svm_search(spark: SparkSession, data_dir: str, n_landmarks: int | None = None) -> DataFrame:
+    """Choose strength and kernel width of a radial classifier for the extract, in ten folds.
+
+    The kernel is approximated by ``n_landmarks`` rows; by default, the narrower it is the more it gets.
+    """
+    run = partial(search.search_kernel, n_landmarks=n_landmarks)
+    return tune(extract_examples(spark, data_dir), run, search.KERNEL_GRID, 10)

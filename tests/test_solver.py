@@ -5,11 +5,13 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from pulsefold.learning import solver
+from pulsefold.learning import rehearsal, solver
+from pulsefold.learning.base import NotConverged
 from pulsefold.learning.inference import estimate_effects
 from pulsefold.learning.kernel import KernelSvm
 from pulsefold.learning.linear import LinearSvm, Logistic
 from pulsefold.learning.objective import Setting
+from pulsefold.learning.pooled import fit_logistic
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
 from pulsefold.operators import blocks
 from tests import brute_force
@@ -37,6 +39,12 @@ def test_every_cohort_setting_and_fold_equals_a_fit_of_its_own(spark, monkeypatc
             assert (fit.n_train, fit.fold_accuracy) == (used.sum(), right[left_out].mean())
 
 
+def test_the_shared_solver_agrees_with_spark_ml(spark):
+    examples = make_examples(spark, *overlapping_classes(500))
+    shared, single = (fit(examples, c=0.1, balanced=True).coefficients.first() for fit in (Logistic.fit, fit_logistic))
+    np.testing.assert_allclose([*shared.weights, shared.intercept], [*single.weights, single.intercept])
+
+
 def test_effects_agree_with_spark_ml(spark):
     examples = make_examples(spark, *overlapping_classes(500))
     glm = GeneralizedLinearRegression(family="binomial", fitIntercept=False, tol=1e-12)
@@ -47,6 +55,20 @@ def test_effects_agree_with_spark_ml(spark):
     np.testing.assert_allclose(found.p_value, expected.summary.pValues, atol=1e-9)
 
 
+def test_an_unfinished_model_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(rehearsal, "MAX_STEPS", 2)
+    with pytest.raises(NotConverged):
+        LinearSvm.fit(make_examples(spark, *overlapping_classes(100)))
+
+
+def test_small_separable_sets_come_within_a_percent_of_the_minimum(spark, small_dir):
+    exams = brute_force.exams(small_dir)
+    points, label, cohort = exams.points[:360], exams.label[:360], np.arange(360) // 18
+    for found in LinearSvm.fit(make_examples(spark, points, label, cohort), c=4.0).coefficients.collect():
+        own = cohort == found.cohort
+        assert found.objective <= 1.01 * brute_force.linear_svm(points[own], label[own], 4.0)[1]
+
+
 def test_a_cohort_with_one_label_gets_no_model(spark):
     points, label = overlapping_classes(40)
     examples = make_examples(spark, points, np.where(np.arange(40) < 20, label, 1), np.arange(40) // 20)
