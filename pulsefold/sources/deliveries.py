@@ -14,18 +14,20 @@ HARMLESS = ("header", "blank", "comment")
 FILE_KEY = ("site_id", "file_name")
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Log the files found in ``path/site_id=<id>/`` as deliveries, dated by their modification time."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.col("site_id").cast("bigint"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("delivered_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        )
+def read_delivery_folder(spark: SparkSession, path: str, max_bytes: int = 1 << 27) -> DataFrame:
+    """Log the files found in ``path/site_id=<id>/`` as deliveries, dated by their modification time.
+
+    A delivery is one row, so a file over ``max_bytes`` is an error; such tables go through ``csv_files``.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    if oversized := files.where(F.col("length") > max_bytes).select("path").first():
+        raise ValueError(f"{oversized.path} is too large for a delivery; import it as a table.")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("site_id").cast("bigint"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 

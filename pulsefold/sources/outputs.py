@@ -5,18 +5,18 @@ is in place. Readers take the newest complete version, so a rerun replaces the e
 step. Nothing is deleted here; expiring old versions is left to the storage's retention rules.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsefold.execution import concurrently, stack
+from pulsefold.execution import collect_bounded, concurrently, materialize
 from pulsefold.sources.versions import Versions
 
-# After this many upserts, a table and its changes are merged into a new full copy.
-MAX_CHANGE_SETS = 16
+# The most buckets that one upsert may touch.
+MAX_BUCKETS = 1 << 20
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
@@ -61,38 +61,36 @@ def publish_reports(spark: SparkSession, folder: str, reports: Mapping[str, Repo
 
 
 def upsert(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace all rows of the keys that occur in ``changes``, in one step and without rewriting the table.
+    """Replace all rows of the keys that occur in ``changes``, in one step.
 
-    Only the changes are written; readers lay them over the earlier versions. Applying the same changes
-    twice gives the same table, so a replayed micro-batch does no harm.
+    Each key has to keep its ``bucket`` for life. Only the buckets with a change are read and written anew, and the
+    manifest says which version holds each one. Applying the same changes twice gives the same table, so a
+    replayed micro-batch does no harm.
     """
-    versions = Versions(changes.sparkSession, path)
-    previous, number = versions.latest(), versions.next_number()
-    builds_on = [*previous.get("builds_on", []), previous["version"]] if previous else []
-    manifest = write_files(changes, versions.folder(number)) | {"keys": list(keys), "builds_on": builds_on}
-    if len(builds_on) >= MAX_CHANGE_SETS:
-        merged, number = _content(changes.sparkSession, versions, manifest | {"version": number}), number + 1
-        manifest = write_files(merged, versions.folder(number))
-    versions.commit(number, manifest)
+    spark, changes = changes.sparkSession, materialize(changes)
+    versions = Versions(spark, path)
+    previous, number = versions.latest() or {"buckets": {}}, versions.next_number()
+    touched = {row.bucket for row in collect_bounded(changes.select("bucket").distinct(), MAX_BUCKETS, "buckets")}
+    if stale := touched & previous["buckets"].keys():
+        stored = _read_buckets(spark, versions, previous, stale)
+        changes = changes.unionByName(stored.join(changes.select(*keys).distinct(), list(keys), "anti"))
+    written = write_files(changes.withColumn("folder", F.col("bucket")), versions.folder(number), ["folder"])
+    buckets = previous["buckets"] | dict.fromkeys(touched, number)
+    versions.commit(number, written | {"schema": changes.schema.jsonValue(), "buckets": buckets})
 
 
 def read_published(spark: SparkSession, path: str, empty: StructType | None = None) -> DataFrame:
     """The current content of a table. Before its first complete write it has no rows, if ``empty`` gives a schema."""
     versions = Versions(spark, path)
     if manifest := versions.latest():
-        return _content(spark, versions, manifest)
+        if "buckets" in manifest:
+            return _read_buckets(spark, versions, manifest, manifest["buckets"])
+        return read_files(spark, versions.folder(manifest["version"]), manifest)
     if empty is None:
         raise FileNotFoundError(f"Nothing has been published at {path}.")
     return spark.createDataFrame([], empty).limit(0)
 
 
-def _content(spark: SparkSession, versions: Versions, manifest: Mapping) -> DataFrame:
-    numbers = [*manifest.get("builds_on", []), manifest["version"]]
-    full, *later = (read_files(spark, versions.folder(number), manifest) for number in numbers)
-    if not later:
-        return full
-    keys = manifest["keys"]
-    changes = stack(part.withColumn("change_set", F.lit(position)) for position, part in enumerate(later))
-    newest = changes.groupBy(*keys).agg(F.max("change_set").alias("change_set"))
-    current = changes.join(newest, [*keys, "change_set"], "semi").drop("change_set")
-    return full.join(newest, keys, "anti").unionByName(current).select(*full.columns)
+def _read_buckets(spark: SparkSession, versions: Versions, manifest: Mapping, buckets: Iterable[str]) -> DataFrame:
+    folders = (f"{versions.folder(manifest['buckets'][bucket])}/folder={bucket}" for bucket in buckets)
+    return spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)

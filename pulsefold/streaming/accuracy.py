@@ -1,94 +1,56 @@
 """Tracking the calculators' accuracy while predictions and diagnoses arrive separately.
 
-Either side may come first, by any margin. A stream-stream join would therefore keep every exam and
-every assessment in its state for ever, with all assessments of one exam in one task. Here assessments
-are counted per exam before they are joined, only those still waiting for a diagnosis are kept, and
-the diagnoses lie in a two-column Parquet table.
+Either side may come first, by any margin, so the two streams are joined without a watermark. Spark keeps both
+sides in keyed state, and a micro-batch touches only the exams that it mentions.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.execution import broadcast_if_small, concurrently, materialize, output_folder, small_frame
+from pulsefold.execution import materialize, output_folder
+from pulsefold.functions.hashing import random_index
 from pulsefold.functions.months import utc_month
 from pulsefold.operators import metrics
 from pulsefold.plans.cohorts import diagnoses, predictions
-from pulsefold.sources.outputs import publish, write_files
+from pulsefold.sources.outputs import read_published, write_files
 from pulsefold.sources.tables import stream_table
 from pulsefold.sources.versions import Versions
 from pulsefold.streaming.runner import first_arrivals, run_stream
 
 _PERIOD = ("calculator", "assessed_month")
-_TABLES = {
-    "diagnoses": "exam_id bigint, label int",
-    "waiting": "exam_id bigint, calculator string, assessed_month string, prediction int, n bigint",
-    "settled": "calculator string, assessed_month string, label int, prediction int, n bigint",
-}
-
-
-class AccuracyLedger:
-    """The diagnoses so far, the predictions that wait for theirs, and the counts of those that have one.
-
-    A micro-batch updates all three in one commit that records its id, so a replay changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._versions = spark, Versions(spark, path)
 
-    def _read(self, table: str, versions: list[int]) -> DataFrame:
-        if not versions:
-            return small_frame(self._spark, [], _TABLES[table])
-        folders = (f"{self._versions.folder(number)}/{table}" for number in versions)
-        return self._spark.read.schema(_TABLES[table]).parquet(*folders)
 
-    def _state(self) -> dict:
-        return self._versions.latest() or {"batch_id": -1, "history": []}
+def _report(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_PERIOD).agg(*(F.sum(name).alias(name) for name in metrics.OUTCOMES))
+    return totals.withColumns({"accuracy": metrics.accuracy(), "f1": metrics.f1()})
 
-    def record(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take in a micro-batch whose rows are either diagnoses or predictions not seen before."""
-        state = self._state()
-        if batch_id <= state["batch_id"]:
-            return
-        history, number = state["history"], self._versions.next_number()
-        folder = self._versions.folder(number)
-        write_files(arrivals.where(F.isnotnull("label")).select("exam_id", "label"), f"{folder}/diagnoses")
 
-        keys, n = ["exam_id", *_PERIOD, "prediction"], F.sum("n").alias("n")
-        arrived = arrivals.where(F.isnotnull("prediction")).select(*keys, F.lit(1).alias("n"))
-        open_cases = broadcast_if_small(self._read("waiting", history[-1:]).unionByName(arrived).groupBy(*keys).agg(n))
-        matched = materialize(open_cases.join(self._read("diagnoses", [*history, number]), "exam_id"))
-        settled = self._read("settled", history[-1:]).unionByName(matched.drop("exam_id"))
-        tables = {
-            "waiting": open_cases.join(matched, keys, "anti"),
-            "settled": settled.groupBy(*_PERIOD, "label", "prediction").agg(n),
-        }
-        writes = {name: partial(write_files, rows, f"{folder}/{name}") for name, rows in tables.items()}
-        concurrently(self._spark, writes)
-        self._versions.commit(number, {"batch_id": batch_id, "history": [*history, number]})
+def stream_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards_per_exam: int = 2
+) -> DataFrame:
+    """Keep each calculator's monthly accuracy and F1 current from the streams of assessments and exams.
 
-    def report(self) -> DataFrame:
-        """Outcome counts, accuracy and F1 per calculator and month."""
-        settled = self._read("settled", self._state()["history"][-1:])
-        counts = settled.groupBy(*_PERIOD).agg(*metrics.outcome_counts("n"))
-        return counts.withColumns({"accuracy": metrics.accuracy(), "f1": metrics.f1()})
-
-
-def stream_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each calculator's monthly accuracy and F1 current from the streams of assessments and exams."""
+    The assessments of one exam are spread over ``shards_per_exam`` tasks, each with a copy of its diagnosis.
+    That number has to stay the same for as long as the output folder is resumed.
+    """
     output_dir = output_folder(spark, output_dir)
     assessments = predictions(stream_table(spark, data_dir, "assessments")).select(
         "assessment_id", "exam_id", "calculator", utc_month(F.col("assessed_at")).alias("assessed_month"), "prediction"
     )
-    arrivals = first_arrivals(assessments, "assessment_id").unionByName(
-        diagnoses(stream_table(spark, data_dir, "exams")), allowMissingColumns=True
-    )
-    ledger = AccuracyLedger(spark, f"{output_dir}/ledger")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        ledger.record(materialize(batch), batch_id)
-        publish(ledger.report(), f"{output_dir}/report")
-
-    run_stream(spark, arrivals.drop("assessment_id", "site_id").writeStream.foreachBatch(update), output_dir)
-    return ledger.report()
+    own_shard = random_index("shard", "assessment_id", shards_per_exam).cast("int")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards_per_exam - 1))).alias("shard")
+    labels = diagnoses(stream_table(spark, data_dir, "exams")).select("exam_id", "label", every_shard)
+    sharded = first_arrivals(assessments, "assessment_id").withColumn("shard", own_shard)
+    judged = sharded.join(labels, ["exam_id", "shard"])
+    path, schema = f"{output_dir}/report", _report(metrics.count_outcomes(judged, _PERIOD)).schema
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch is counted too, which restores the join's state, but is not added a second time.
+        counts, versions = materialize(metrics.count_outcomes(batch, _PERIOD)), Versions(spark, path)
+        if batch_id > (versions.latest() or {"batch_id": -1})["batch_id"]:
+            earlier, number = read_published(spark, path, empty=schema).select(*counts.columns), versions.next_number()
+            written = write_files(_report(counts.union(earlier)), versions.folder(number))
+            versions.commit(number, written | {"batch_id": batch_id})
+
+    run_stream(spark, judged.select(*_PERIOD, "label", "prediction").writeStream.foreachBatch(add), output_dir)
+    return read_published(spark, path, empty=schema)

@@ -1,43 +1,57 @@
 """Keeping the cohort current as CSV deliveries arrive, in any order."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsefold.execution import output_folder, small_frame
-from pulsefold.schema import TABLES
 from pulsefold.sources import site_csv
-from pulsefold.sources.deliveries import FILE_KEY, VALID, latest_deliveries, quarantine
+from pulsefold.sources.deliveries import FILE_KEY, VALID, quarantine
 from pulsefold.sources.outputs import read_published, upsert
 from pulsefold.sources.tables import stream_table
-from pulsefold.streaming.runner import run_stream
+from pulsefold.streaming.runner import arrival_bucket, batch_time, run_stream
+
+_ARRIVALS = "file_id bigint, site_id bigint, file_name string, body string, delivered_us bigint, first_seen bigint"
+
+
+def _supersede(_file: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on a file's newest delivery if it is newer than the one in its state, which holds no body."""
+    newest = None
+    for chunk in arrivals:
+        *recency, row = max(zip(chunk.delivered_us.tolist(), chunk.file_id.tolist(), range(len(chunk)), strict=True))
+        if not state.exists or tuple(recency) > state.get[:2]:
+            state.update((*recency, state.get[2] if state.exists else int(chunk.first_seen.iloc[row])))
+            newest = chunk.iloc[row : row + 1]
+    if newest is not None:
+        yield newest.assign(first_seen=state.get[2])
 
 
-def _stored_form(deliveries: DataFrame) -> DataFrame:
-    lines = site_csv.with_values(site_csv.entries(deliveries))
+def _stored_form(arrivals: DataFrame) -> DataFrame:
+    bucketed = arrivals.withColumn("bucket", arrival_bucket(arrivals, FILE_KEY)).drop("delivered_us", "first_seen")
+    lines = site_csv.with_values(site_csv.entries(bucketed))
     return lines.withColumn("text", F.when(F.col("verdict") != VALID, F.col("text")))
 
 
 class DeliveredCohort:
     """The judged lines of every file's newest delivery.
 
-    Even a refused file keeps a line 1, which records its delivery and displaces the file's earlier rows.
-    Cohort and quarantine are two views of the same table, so they always change together.
+    Even a refused file keeps a line 1, which displaces the file's earlier rows. Cohort and quarantine are two
+    views of the same table, so they always change together.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._path = spark, f"{output_dir}/lines"
-        self._schema = _stored_form(small_frame(spark, [], TABLES["site_files"])).schema
+        self._schema = _stored_form(small_frame(spark, [], _ARRIVALS)).schema
 
     def _lines(self) -> DataFrame:
         return read_published(self._spark, self._path, empty=self._schema)
 
-    def receive(self, deliveries: DataFrame) -> None:
-        """Replace the files for which a newer delivery has come; older and repeated ones are ignored."""
-        recency = F.struct("delivered_at", "file_id")
-        stored = self._lines().where(F.col("line_no") == 1).select(*FILE_KEY, recency.alias("stored"))
-        compared = latest_deliveries(deliveries).join(stored, list(FILE_KEY), "left")
-        newer = compared.where(F.isnull("stored") | (recency > F.col("stored")))
-        upsert(_stored_form(newer.select(*deliveries.columns)), self._path, FILE_KEY)
+    def replace(self, newer: DataFrame) -> None:
+        """Put the lines of these deliveries in place of those stored for their files."""
+        upsert(_stored_form(newer), self._path, FILE_KEY)
 
     def cohort(self) -> DataFrame:
         """The valid lines as typed records."""
@@ -51,7 +65,13 @@ class DeliveredCohort:
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the cohort up to date with the CSV deliveries, replacing a file's rows when it is sent again."""
     output_dir = output_folder(spark, output_dir)
+    arrivals = stream_table(spark, data_dir, "site_files").select(
+        "file_id", *FILE_KEY, "body", F.unix_micros("delivered_at").alias("delivered_us"), batch_time("first_seen")
+    )
+    state = "delivered_us bigint, file_id bigint, first_seen bigint"
+    newer = arrivals.groupBy(*FILE_KEY).applyInPandasWithState(
+        _supersede, _ARRIVALS, state, "append", GroupStateTimeout.NoTimeout
+    )
     delivered = DeliveredCohort(spark, output_dir)
-    writer = stream_table(spark, data_dir, "site_files").writeStream
-    run_stream(spark, writer.foreachBatch(lambda batch, _batch_id: delivered.receive(batch)), output_dir)
+    run_stream(spark, newer.writeStream.foreachBatch(lambda batch, _batch_id: delivered.replace(batch)), output_dir)
     return delivered.cohort()

@@ -1,10 +1,10 @@
 """Running a stream, and counting repeated records once."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsefold.sources.outputs import publish, read_published
@@ -17,12 +17,23 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _starting = threading.Lock()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a stream spreads its state. That is fixed at its first start, so a cluster has to say."""
+    if configured := spark.conf.get(_PARTITIONS, None):
+        return int(configured)
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set {_PARTITIONS}: a stream keeps that number of state partitions for life.")
+    return spark.sparkContext.defaultParallelism
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query, lending it defaults for the state settings that the session leaves open."""
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = _STATE_SETTINGS | {_PARTITIONS: state_partitions(spark)}
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
@@ -63,14 +74,18 @@ def maintain_report(aggregate: DataFrame, output_dir: str) -> DataFrame:
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each record once, however late or often identical copies of it arrive.
+    """Each record once, however late or often identical copies of it arrive."""
+    return stream.dropDuplicates([key])
 
-    Streaming deduplication has no map-side step, so copies are thinned within each task first; otherwise
-    a flood of one record would all be shuffled to a single task.
-    """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def batch_time(name: str) -> Column:
+    """When the current micro-batch began; a replay gets the same time."""
+    return F.unix_millis(F.current_timestamp()).alias(name)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+def arrival_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The output bucket of a key, from the ``first_seen`` batch time in its state.
+
+    A bucket is a share of the keys that one batch brought, so it does not grow with the stream's history.
+    """
+    return F.concat_ws("-", "first_seen", F.pmod(F.hash(*keys), state_partitions(rows.sparkSession)))

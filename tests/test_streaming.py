@@ -5,6 +5,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,9 +13,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulsefold.plans import ingest, ingest_sql
+from pulsefold.sources import outputs
 from pulsefold.sources.outputs import read_published
 from pulsefold.sources.versions import Versions
-from pulsefold.streaming import accuracy, deliveries, monitoring, results_sql, scoring
+from pulsefold.streaming import accuracy, deliveries, monitoring, results_sql, runner, scoring
 from tests.helpers import assert_same_rows, run_sql
 
 STATED = {
@@ -112,3 +114,43 @@ def test_with_an_interval_a_stream_keeps_running(spark, odd_dir, tmp_path):
         finally:
             query.stop()
     assert_same_rows(running.result(), run_sql(odd_dir, results_sql.MONTHLY_CROSSTABS))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key", "output"),
+    [
+        (deliveries.stream_file_ingest, "site_files", "file_name", "lines"),
+        (scoring.stream_latest_risk, "intake", "patient_id", "risks"),
+    ],
+)
+def test_twenty_batches_never_read_or_rewrite_the_whole_table(
+    spark, medium_dir, tmp_path, monkeypatch, one_file_per_batch, job, table, key, output
+):
+    inbox, read_buckets, buckets_read = tmp_path / "inbox", outputs._read_buckets, []
+    (inbox / f"{table}.parquet").mkdir(parents=True)
+    shutil.copy(f"{medium_dir}/scorecards.parquet", inbox)
+    rows = pq.read_table(f"{medium_dir}/{table}.parquet").sort_by(key)
+    for number, part in enumerate(np.array_split(np.arange(len(rows)), 20)):
+        pq.write_table(rows.take(part), inbox / f"{table}.parquet" / f"part-{number}.parquet")
+
+    def record(*arguments):
+        buckets_read.append(len(arguments[-1]))
+        return read_buckets(*arguments)
+
+    monkeypatch.setattr(outputs, "_read_buckets", record)
+    assert_same_rows(job(spark, str(inbox), f"{tmp_path}/out"), run_sql(medium_dir, STATED[job]))
+    *by_batches, by_final_reader = buckets_read
+    assert max(by_batches, default=0) < by_final_reader / 10
+    written = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out" / output).rglob("*.parquet"))
+    assert written < 1.5 * read_published(spark, f"{tmp_path}/out/{output}").count()
+
+
+def test_accuracy_writes_nothing_but_its_report_and_state(spark, odd_dir, tmp_path):
+    accuracy.stream_accuracy(spark, odd_dir, str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"report", "checkpoint"}
+
+
+def test_a_cluster_has_to_choose_its_state_partitions():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="shuffle.partitions"):
+        runner.state_partitions(cluster)
