@@ -85,11 +85,11 @@ def moments(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def accumulate_moments(batches: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """For every batch, the summary of it and all earlier ones. The window holds one row per batch.
+    """For every batch, the summary of it and all earlier ones. A batch may have come in several parts.
 
     Means are measured from the first batch's, which keeps the merged squares free of cancellation.
     """
-    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*by).orderBy(order)
     shifted = batches.withColumn("shift", F.col("mean") - F.first("mean", ignorenulls=True).over(so_far))
 
     def running(term: Column | str) -> Column:
@@ -99,12 +99,13 @@ def accumulate_moments(batches: DataFrame, by: Sequence[str], order: str) -> Dat
     n, drift = running(size), running(size * shift)
     squares = running(F.col("squares") + size * shift * shift) - F.try_divide(drift * drift, n)
     low, high = F.min("min_value").over(so_far), F.max("max_value").over(so_far)
+    keys = [name for name in batches.columns if name not in MOMENTS]
     return shifted.select(
-        *(name for name in batches.columns if name not in MOMENTS),
+        *keys,
         running("n_rows").alias("n_rows"),
         (running("n_rows") - n).alias("n_null"),
         F.try_divide(running(size * F.col("mean")), n).alias("mean"),
         _sample_deviation(squares, n, low, high).alias("std"),
         low.alias("min_value"),
         high.alias("max_value"),
-    )
+    ).dropDuplicates(keys)
