@@ -1,17 +1,30 @@
 """From delivered text files to typed tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulsefold.execution import cached, concurrently, output_folder, stack_named
+from pulsefold.execution import cached, concurrently, output_folder, small_frame, stack, stack_named
 from pulsefold.functions.arithmetic import count_where, percent
+from pulsefold.functions.cells import filled_count
+from pulsefold.operators import cleaning, profiling, tabulation
+from pulsefold.schema import CLINICAL, EXAM_FEATURES
 from pulsefold.sources import archive, site_csv, symbolic
-from pulsefold.sources.deliveries import distinct_deliveries, latest_deliveries, quarantine
-from pulsefold.sources.outputs import publish
+from pulsefold.sources.csv_files import read_unknown_csv
+from pulsefold.sources.deliveries import distinct_deliveries, latest_deliveries, quarantine, read_delivery_folder
+from pulsefold.sources.outputs import publish, publish_reports
 from pulsefold.sources.tables import read_table
 
+PARSERS = {"csv": site_csv, "symbolic": symbolic, "archive": archive}
+
+_LOADED = (
+    "table_name string, column_name string, column_no int, inferred_type string, n_rows bigint, n_null bigint, "
+    "min_value double, max_value double, mean double"
+)
+
 
 def load_entries(entries: DataFrame, to_records: Callable[[DataFrame], DataFrame], output_dir: str) -> DataFrame:
     """Publish judged lines or records as ``cohort``, divided by site, and ``quarantine``; return the cohort."""
@@ -23,9 +36,15 @@ def load_entries(entries: DataFrame, to_records: Callable[[DataFrame], DataFrame
         return concurrently(entries.sparkSession, writes)["cohort"]
 
 
-def site_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the newest CSV delivery of every file into one typed table, setting bad files and lines aside."""
-    deliveries = latest_deliveries(read_table(spark, data_dir, "site_files"))
+def site_files_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_files: bool = False
+) -> DataFrame:
+    """Load the newest CSV delivery of every file into one typed table, setting bad files and lines aside.
+
+    With ``as_files``, the data folder holds the deliveries themselves, in one ``site_id=<id>`` folder per site.
+    """
+    log = read_delivery_folder(spark, data_dir) if as_files else read_table(spark, data_dir, "site_files")
+    deliveries = latest_deliveries(log)
     return load_entries(site_csv.entries(deliveries), site_csv.records, output_folder(spark, output_dir))
 
 
@@ -41,13 +60,63 @@ def archive_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     return load_entries(archive.entries(deliveries), archive.records, output_folder(spark, output_dir))
 
 
-def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what the three loads set aside, per site, format and reason, to show where mending pays most."""
-    entries = {
+def _entries_by_format(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
         "csv": site_csv.entries(latest_deliveries(read_table(spark, data_dir, "site_files"))),
         "symbolic": symbolic.entries(distinct_deliveries(read_table(spark, data_dir, "symbolic_files"))),
         "archive": archive.entries(distinct_deliveries(read_table(spark, data_dir, "archive_files"))),
     }
+
+
+def delivered_cohort_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the deliveries of all three formats into one cohort with uniform gaps and a binary diagnosis.
+
+    ``complete`` marks the records that models can use. What was refused, and each site's missing values and
+    class counts, are published beside the cohort.
+    """
+    output_dir, entries = output_folder(spark, output_dir), _entries_by_format(spark, data_dir)
+
+    def together(part_of: Callable[[str], DataFrame]) -> DataFrame:
+        parts = {name: part_of(name).withColumnRenamed("line_no", "record_no") for name in entries}
+        return stack_named(parts, "file_format")
+
+    records = together(lambda name: PARSERS[name].records(entries[name]))
+    declared = records.join(read_table(spark, data_dir, "sites"), "site_id", "left")
+    complete = (filled_count([*EXAM_FEATURES, "target"]) == len(EXAM_FEATURES) + 1).alias("complete")
+    normalized = cleaning.normalize(declared, F.col("zero_is_missing")).select(*records.columns, complete)
+    cohort = publish(normalized, f"{output_dir}/cohort", ["site_id"])
+    reports = {
+        "quarantine": together(lambda name: quarantine(entries[name])),
+        "missing_values": profiling.null_counts(cohort, CLINICAL, ["site_id"]),
+        "class_counts": tabulation.count_classes(cohort.withColumnRenamed("target", "label"), ["site_id"]),
+    }
+    publish_reports(spark, output_dir, reports)
+    return cohort
+
+
+def describe_csv_sources(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Load named CSV sources of unknown schema, and report each column's inferred type, gaps, range and mean."""
+
+    def describe(table_name: str) -> DataFrame:
+        table, n_rows = read_unknown_csv(spark, paths[table_name]), F.count("*")
+
+        def summary(number: int, name: str, kind: str) -> Column:
+            cell = table[f"`{name}`"]
+            value = cell.cast("double") if kind in ("int", "bigint", "double") else F.lit(None).cast("double")
+            heading = F.lit(table_name), F.lit(name), F.lit(number), F.when(F.count(cell) > 0, kind)
+            found = F.struct(*heading, n_rows, n_rows - F.count(cell), F.min(value), F.max(value), F.avg(value))
+            return found.cast(StructType.fromDDL(_LOADED))
+
+        summaries = F.array(*(summary(number, *column) for number, column in enumerate(table.dtypes, start=1)))
+        return table.agg(summaries.alias("columns")).select(F.inline("columns")).where("n_rows > 0")
+
+    described = concurrently(spark, {name: partial(describe, name) for name in paths})
+    return stack([small_frame(spark, [], _LOADED), *described.values()])
+
+
+def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the three loads set aside, per site, format and reason, to show where mending pays most."""
+    entries = _entries_by_format(spark, data_dir)
     refused = {name: quarantine(judged).select("site_id", "reason", "file_id") for name, judged in entries.items()}
     return (
         stack_named(refused, "file_format")
@@ -66,6 +135,11 @@ def site_files_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_csv.inferred_types(distinct_deliveries(read_table(spark, data_dir, "site_files")))
 
 
+def site_files_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per site and column, which missing marker the CSV deliveries use: empty, '?', -9 or 0."""
+    return site_csv.marker_counts(distinct_deliveries(read_table(spark, data_dir, "site_files")), cleaning.NEVER_ZERO)
+
+
 def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 75 archive attributes per site, to see which are filled well enough to study."""
     cells = archive.attributes(archive.entries(distinct_deliveries(read_table(spark, data_dir, "archive_files"))))

@@ -1,7 +1,7 @@
 """What the jobs of :mod:`pulsefold.plans.ingest` return, in DuckDB SQL."""
 
 from pulsefold.plans.cohorts_sql import each, half_even
-from pulsefold.schema import CLINICAL, FINDINGS, clinical_type
+from pulsefold.schema import CLINICAL, EXAM_FEATURES, FINDINGS, clinical_type
 from pulsefold.sources.archive import POSITIONS
 from pulsefold.sources.symbolic import WORDS
 
@@ -64,11 +64,24 @@ SELECT file_id, site_id, status,
 FROM statuses LEFT JOIN judged USING (file_id) GROUP BY ALL
 """
 
-SITE_FILES_SCHEMA = rf"""
-WITH files AS (SELECT DISTINCT * FROM site_files), {_CSV_LINES},
+_CSV_CELLS = f"""files AS (SELECT DISTINCT * FROM site_files), {_CSV_LINES},
 texts AS (
     SELECT site_id, unnest(header) AS column_name, unnest(fields) AS cell
-    FROM later WHERE list_sort(header) = list_sort({_NAMES}) AND len(fields) = 14)
+    FROM later WHERE list_sort(header) = list_sort({_NAMES}) AND len(fields) = 14)"""
+
+SITE_FILES_MARKERS = f"""
+WITH {_CSV_CELLS},
+valued AS (SELECT *, if(regexp_full_match(cell, {_NUMBER}), try_cast(cell AS DOUBLE), NULL) AS v FROM texts)
+SELECT site_id, column_name, count(*) AS n_cells, count(*) FILTER (cell = '') AS n_empty,
+       count(*) FILTER (cell = '?') AS n_question, count(*) FILTER (v = -9) AS n_minus_nine,
+       count(*) FILTER (v = 0 AND column_name IN ('trestbps', 'chol')) AS n_zero,
+       CASE greatest(n_empty, n_question, n_minus_nine, n_zero) WHEN 0 THEN NULL WHEN n_empty THEN 'empty'
+            WHEN n_question THEN '?' WHEN n_minus_nine THEN '-9' ELSE '0' END AS main_marker
+FROM valued GROUP BY site_id, column_name
+"""
+
+SITE_FILES_SCHEMA = rf"""
+WITH {_CSV_CELLS}
 SELECT site_id, column_name,
        count(*) FILTER (cell IN ('', '?')) AS n_missing,
        count(*) FILTER (regexp_full_match(cell, '-?[0-9]+')) AS n_integer,
@@ -134,6 +147,19 @@ SELECT file_id, record_no, site_id, {", ".join(_value(f"t[{place}]", name) for n
 FROM records WHERE verdict = 'valid'
 """
 
+DELIVERED_COHORT = f"""
+WITH delivered AS (
+    SELECT 'archive' AS file_format, * FROM ({ARCHIVE_FILES_COHORT})
+    UNION ALL SELECT 'csv', * FROM ({SITE_FILES_COHORT})
+    UNION ALL SELECT 'symbolic', * FROM ({SYMBOLIC_FILES_COHORT})),
+emptied AS (SELECT * REPLACE ({each("nullif({0}, -9) AS {0}", CLINICAL)}) FROM delivered),
+uniform AS (
+    SELECT emptied.* REPLACE (
+        {each("if(zero_is_missing AND {0} = 0, NULL, {0}) AS {0}", ["trestbps", "chol"])}, (target > 0)::INT AS target)
+    FROM emptied LEFT JOIN sites USING (site_id))
+SELECT *, {" AND ".join(f"{name} IS NOT NULL" for name in (*EXAM_FEATURES, "target"))} AS complete FROM uniform
+"""
+
 DELIVERY_QUARANTINE = f"""
 SELECT site_id, file_format, reason, count(*) AS n_refused, count(DISTINCT file_id) AS n_files
 FROM (

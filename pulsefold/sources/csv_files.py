@@ -35,6 +35,14 @@ def read_csv(
     return cells.select(*typed)
 
 
+def read_unknown_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files as they stand, with names from the header and types from all values; only empty cells are null.
+
+    Folders named like ``site_id=7`` are read as one cohort, with that as the last column.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, mode="FAILFAST")
+
+
 def read_cohort(spark: SparkSession, paths: Mapping[str, str], schema: str | None = None) -> DataFrame:
     """Read one CSV location per site as a single table with a ``site`` column."""
     return stack_named({site: read_csv(spark, path, schema) for site, path in paths.items()}, "site")

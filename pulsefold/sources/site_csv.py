@@ -4,11 +4,13 @@ Lines are judged by pattern before they are typed, because Spark's CSV reader wo
 refuse ``63.0`` and lose the line numbers that a site needs to mend its file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.arithmetic import count_where
-from pulsefold.functions.text import matches, number_pattern, split_lines
+from pulsefold.functions.text import NUMBER, matches, number_pattern, split_lines
 from pulsefold.schema import CLINICAL, MISSING_MARKER, clinical_type
 from pulsefold.sources.deliveries import VALID
 
@@ -79,16 +81,15 @@ def file_report(judged: DataFrame) -> DataFrame:
     )
 
 
-def inferred_types(deliveries: DataFrame) -> DataFrame:
-    """Count each site's cells by what they look like, and name the type that would hold them all.
+def _spellings(deliveries: DataFrame) -> DataFrame:
+    """Count equal cells per site and column, so that each spelling has to be matched against patterns only once.
 
     Any file whose header names every clinical column once takes part, whatever the order.
     """
-    header, cell = F.col("lines")[0], F.trim("cell")
+    header = F.col("lines")[0]
     names = F.when(matches(header, _ANY_NAMES), _fields(F.lower(F.translate(header, " ", ""))))
     usable_lines = F.when(F.size(F.array_distinct("names")) == len(CLINICAL), F.col("lines"))
-    # Equal cells are counted first, so that each spelling is matched against the patterns only once.
-    spellings = (
+    return (
         _with_lines(deliveries)
         .withColumn("names", names)
         .select("site_id", "names", F.posexplode(usable_lines).alias("index", "text"))
@@ -97,6 +98,28 @@ def inferred_types(deliveries: DataFrame) -> DataFrame:
         .groupBy("site_id", F.col("names")[F.col("position")].alias("column_name"), "cell")
         .count()
     )
+
+
+def marker_counts(deliveries: DataFrame, never_zero: Sequence[str]) -> DataFrame:
+    """Count each site's cells by the missing marker they hold; in the ``never_zero`` columns, 0 is one too."""
+    cell = F.trim("cell")
+    is_number = matches(cell, NUMBER)
+    tests = {
+        "n_empty": cell == "",
+        "n_question": cell == "?",
+        "n_minus_nine": is_number & matches(cell, r"-0*9(?:\.0+)?"),
+        "n_zero": is_number & matches(cell, r"-?0+(?:\.0+)?") & F.col("column_name").isin(*never_zero),
+    }
+    counted = (count_where(test, "count").alias(name) for name, test in tests.items())
+    counts = _spellings(deliveries).groupBy("site_id", "column_name").agg(F.sum("count").alias("n_cells"), *counted)
+    most = F.greatest(*tests)
+    main_marker = F.lit(["empty", "?", "-9", "0"])[F.array_position(F.array(*tests), most) - 1]
+    return counts.withColumn("main_marker", F.when(most > 0, main_marker))
+
+
+def inferred_types(deliveries: DataFrame) -> DataFrame:
+    """Count each site's cells by what they look like, and name the type that would hold them all."""
+    spellings, cell = _spellings(deliveries), F.trim("cell")
     shape = (
         F.when(cell.isin("", "?"), "missing")
         .when(matches(cell, "-?[0-9]+"), "integer")
