@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +17,13 @@ from pulsefold.plans import (
     models,
     preparation,
     profiles,
+    risk,
     similarity,
     studies,
     training,
     tuning,
 )
 from pulsefold.session import build_session
-from pulsefold.sources import archive, site_csv, symbolic
 from pulsefold.sources.deliveries import read_delivery_folder
 from pulsefold.sources.importing import IMPORTABLE, import_table
 from pulsefold.sources.outputs import publish
@@ -29,9 +31,8 @@ from pulsefold.sources.tables import read_table
 from pulsefold.streaming import accuracy, deliveries, monitoring, scoring
 
 _REPORTING = (ingest, curation, profiles, exploration, evaluation)
-_MODELLING = (preparation, imbalance, similarity, models, tuning, training, studies)
+_MODELLING = (preparation, imbalance, similarity, models, tuning, training, studies, risk)
 _STREAMING = (deliveries, scoring, monitoring, accuracy)
-_PARSERS = {"csv": site_csv, "symbolic": symbolic, "archive": archive}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -47,6 +48,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
+    job = partial(job, **{name: json.loads(value) for name, value in (each.split("=", 1) for each in options.set)})
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, options.input, options.output)
     return publish(job(spark, options.input), f"{options.output}/{options.job}")
@@ -57,7 +59,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    parser = _PARSERS[options.format]
+    parser = ingest.PARSERS[options.format]
     entries = parser.entries(read_delivery_folder(spark, options.input))
     return ingest.load_entries(entries, parser.records, options.output)
 
@@ -83,10 +85,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "run one job", "folder that holds the tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of the names shown by 'list'")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="a parameter of the job")
     plain = add("import", _import, "make a patient table from plain CSV files", "one path per site", nargs="+")
     plain.add_argument("table", choices=IMPORTABLE)
     load = add("load", _load, "load delivered text files", "folder with one site_id=<id> folder per site")
-    load.add_argument("format", choices=_PARSERS)
+    load.add_argument("format", choices=ingest.PARSERS)
     score = add("score", _score, "score the intake table with a saved classifier", "folder that holds the tables")
     score.add_argument("model", help="folder of the saved classifier")
     return parser

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.execution import broadcast_if_small, concurrently, materialize, output_folder, spread, stack_named
+from pulsefold.functions.cells import filled_count
 from pulsefold.learning.lineup import LINEUP
 from pulsefold.learning.storage import Classifier
 from pulsefold.operators import metrics
@@ -88,6 +89,49 @@ def score_visits(model_path: str, visits: DataFrame) -> DataFrame:
     return every_visit.withColumn("scorable", F.isnotnull("score"))
 
 
+def score_with_lineup(models_dir: str, visits: DataFrame) -> DataFrame:
+    """Score distinct raw visits with each of their site's five saved classifiers; nothing else is needed.
+
+    Every visit gets a row per model. Its ``status`` is 'scored', 'incomplete', or 'no_model' if its site has none.
+    """
+    spark = visits.sparkSession
+
+    def score(name: str) -> DataFrame:
+        classifier = Classifier.load(spark, f"{models_dir}/{name}")
+        sites = classifier.scaler.scaling.select(F.col("cohort").alias("site_id"), F.lit(True).alias("has_model"))
+        status = (
+            F.when(F.isnull("has_model"), "no_model")
+            .when(filled_count(classifier.scaler.features) < len(classifier.scaler.features), "incomplete")
+            .otherwise("scored")
+        )
+        judged = visits.join(sites, "site_id", "left").withColumn("status", status)
+        scored = classifier.score(judged.where("status = 'scored'"), "visit_id", ["site_id", "status"])
+        unscored = judged.where("status != 'scored'").select("visit_id", "site_id", "status")
+        return scored.select(*unscored.columns, "score", "prediction").unionByName(unscored, allowMissingColumns=True)
+
+    scores = stack_named(concurrently(spark, {name: partial(score, name) for name in LINEUP}), "model")
+    return scores.select("visit_id", "model", "site_id", "status", "score", "prediction")
+
+
+def _distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = read_table(spark, data_dir, "intake").select("visit_id", "site_id", *EXAM_FEATURES)
+    return spread(materialize(visits.distinct()))
+
+
+def saved_lineup_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save five classifiers per site, then score each site's new visits with the reloaded copies."""
+    output_dir = output_folder(spark, output_dir)
+    examples = exam_examples(spark, data_dir, per_site=True)
+    unfit = broadcast_if_small(unfit_sites(examples))
+    scaler, train = prepared(training_rows(examples.join(unfit, "site_id", "anti")))
+
+    def train_and_save(name: str) -> None:
+        Classifier(scaler, LINEUP[name](train), "site_id").save(f"{output_dir}/models/{name}")
+
+    concurrently(spark, {name: partial(train_and_save, name) for name in LINEUP})
+    return publish(score_with_lineup(f"{output_dir}/models", _distinct_visits(spark, data_dir)), f"{output_dir}/scores")
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a radial classifier on all exams, save it, and score the new visits with the reloaded copy.
 
@@ -99,8 +143,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     trained = Classifier(scaler, LINEUP["svm"](scaler.transform(exams)))
     trained.save(f"{output_dir}/model")
 
-    visits = read_table(spark, data_dir, "intake").select("visit_id", "site_id", *EXAM_FEATURES)
-    visits = spread(materialize(visits.distinct()))
+    visits = _distinct_visits(spark, data_dir)
     before = trained.score(visits, "visit_id").select("visit_id", F.col("score").alias("margin_before"))
     scores = (
         score_visits(f"{output_dir}/model", visits)

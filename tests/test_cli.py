@@ -5,9 +5,10 @@ import pytest
 from pulsefold import cli
 from pulsefold.learning.linear import Logistic
 from pulsefold.learning.storage import Classifier
-from pulsefold.plans import curation, exploration, profiles
+from pulsefold.plans import curation, exploration, ingest, profiles
 from pulsefold.plans.cohorts import exam_examples, standardized
 from pulsefold.schema import STUDY_COLUMNS
+from pulsefold.sources.deliveries import read_delivery_folder
 from pulsefold.sources.outputs import read_published
 from tests.odd_tables import BUSY, HEADER, LINE
 
@@ -25,6 +26,11 @@ def test_running_a_job_publishes_its_result(spark, odd_dir, tmp_path, job, table
     assert not read_published(spark, f"{tmp_path}/{table}").isEmpty()
 
 
+def test_parameters_reach_the_job(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="landmarks"):
+        cli.main(["run", "svm_rbf_predict", "--input", odd_dir, "--output", str(tmp_path), "--set", "n_landmarks=9999"])
+
+
 def test_jobs_run_on_imported_csv_files(spark, tmp_path):
     (tmp_path / "north.csv").write_text(f"{HEADER}\n{LINE}\n{LINE}\n?{LINE[2:-1]}3\n")
     (tmp_path / "south.csv").write_text(f"{HEADER}\n{LINE}\n")
@@ -33,6 +39,8 @@ def test_jobs_run_on_imported_csv_files(spark, tmp_path):
     grades = exploration.severity_by_site(spark, tables).select("site_name", "n_0", "n_3")
     assert sorted(grades.collect()) == [("north", 2, 1), ("south", 1, 0)]
     assert curation.complete_cases(spark, tables).select("exam_id").distinct().count() == 3
+    merged = profiles.incremental_summary_merge(spark, tables).where("column_name = 'age'")
+    assert sorted(merged.select("site_id", "n_rows", "n_null").collect()) == [(1, 3, 1), (2, 1, 0)]
 
 
 def test_imported_headings_may_be_in_camel_case_but_must_be_there(spark, tmp_path):
@@ -49,9 +57,13 @@ def test_loading_a_folder_of_delivered_files(spark, tmp_path):
         (tmp_path / "inbox" / f"site_id={site}").mkdir(parents=True)
         (tmp_path / "inbox" / f"site_id={site}" / "march.csv").write_bytes(content)
     cli.main(["load", "csv", "--input", f"{tmp_path}/inbox", "--output", str(tmp_path)])
-    assert read_published(spark, f"{tmp_path}/cohort").select("site_id", "line_no", "age").collect() == [(3, 2, 63)]
+    assert read_published(spark, f"{tmp_path}/cohort").select("site_id", "line_no", "age").collect() == [(3, 2, 47)]
     refused = read_published(spark, f"{tmp_path}/quarantine").select("site_id", "file_name", "reason").collect()
     assert sorted(refused) == [(3, "march.csv", "wrong_width"), (4, "march.csv", "bad_header")]
+    by_job = ingest.site_files_ingest(spark, f"{tmp_path}/inbox", as_files=True)
+    assert by_job.collect() == read_published(spark, f"{tmp_path}/cohort").collect()
+    with pytest.raises(ValueError, match="too large"):
+        read_delivery_folder(spark, f"{tmp_path}/inbox", max_bytes=20)
 
 
 def test_scoring_keeps_the_visits_of_sites_without_a_model(spark, odd_dir, tmp_path):

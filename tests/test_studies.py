@@ -89,6 +89,23 @@ def test_reloaded_model_scores_raw_visits_as_before(spark, medium_dir, tmp_path)
         training.score_visits(f"{tmp_path}/model", read_table(spark, medium_dir, "intake").drop("chol"))
 
 
+def test_saved_lineup_scores_every_visit_with_every_model(spark, medium_dir):
+    found = training.saved_lineup_scoring(spark, medium_dir).toPandas().set_index(["model", "visit_id"]).sort_index()
+    visits = pd.read_parquet(f"{medium_dir}/intake.parquet").drop_duplicates().set_index("visit_id").sort_index()
+    exams, status = brute_force.exams(medium_dir), pd.Series("no_model", visits.index)
+    for number, own in visits.groupby("site_id"):
+        site, complete = exams.where(exams.rows.site_id == number), own[list(EXAM_FEATURES)].dropna()
+        if (~site.test).sum() >= 5 and len(set(site.label[~site.test])) == 2 and site.test.any():
+            status[own.index], status[complete.index] = "incomplete", "scored"
+            exact = site.logistic_probability(complete.to_numpy())
+            np.testing.assert_allclose(found.score["logistic"][complete.index], exact, atol=1e-6)
+    assert all((found.status[name] == status).all() for name in LINEUP)
+    assert (found.score.notna() == (found.status == "scored")).all()
+    predictions = found.prediction.dropna()
+    for name, least in {"forest": 0.8, "tree": 0.73}.items():
+        assert (predictions[name] == predictions["logistic"]).mean() >= least
+
+
 def test_linear_study_reaches_the_minimum(spark, data_dir, tmp_path):
     found = studies.linear_svm_study(spark, data_dir, str(tmp_path)).toPandas().sort_values("label")
     assert_published(spark, tmp_path, {"missing_values", "class_counts", "classification_report"})
