@@ -48,6 +48,10 @@ class ClassCounts:
         """The class sizes of the rows that train a model which leaves out ``fold``."""
         return np.sum(list(self.folds.values()), axis=0) - self.inside(fold)
 
+    def can_fit(self, fold: int | None) -> bool:
+        """Whether both labels occur outside ``fold``."""
+        return bool(self.outside(fold).all())
+
 
 class Problem:
     """Some settings of one cohort, each with its own descent."""
@@ -57,6 +61,8 @@ class Problem:
         kinds = {replace(setting, fold=None) for setting in settings if loss.name == "hinge"}
         guesses = {kind: first_guess(kind, gram) for kind in kinds}
         self.descents = [Descent(each, loss, len(gram), guesses.get(replace(each, fold=None))) for each in settings]
+        for descent in self.descents:
+            descent.done = not counts.can_fit(descent.setting.fold)
 
     def trials(self) -> dict[str, np.ndarray] | None:
         """What a task needs to evaluate the unfinished models, with a row or an entry per model."""

@@ -46,7 +46,7 @@ ROWS_PER_TASK = 1 << 20
 def fit_linear_models(
     train: DataFrame, loss: Loss, settings: Sequence[Setting], kernel: RadialKernel | None = None
 ) -> dict[int, dict[Setting, Fit]]:
-    """Fit every setting for every cohort that has both labels. Settings with a fold need a ``fold`` column."""
+    """Fit every setting for every cohort in which it sees both labels. Folds need a ``fold`` column."""
     fold = F.col("fold") if any(setting.fold is not None for setting in settings) else F.lit(0)
     rows = train.select("cohort", "row_id", "features", "label", fold.alias("fold"))
     counts = _class_counts(rows, MAX_MODELS // len(settings))
@@ -70,7 +70,10 @@ def fit_linear_models(
 
     if n_stopped := sum(not fit.converged for own in fits.values() for fit in own.values()):
         raise NotConverged(f"{n_stopped} models reached the step limit before converging.")
-    return fits
+    return {
+        cohort: {setting: fit for setting, fit in own.items() if counts[cohort].can_fit(setting.fold)}
+        for cohort, own in fits.items()
+    }
 
 
 def _among(cohorts: Sequence[int]) -> Column:
