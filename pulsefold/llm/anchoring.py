@@ -22,9 +22,9 @@ from pulsefold.llm.units import Bytes, Words, winnow
 
 PASSAGES_PER_BATCH = 1 << 12
 
-PACKETS = "shard int, marked_tags binary, doc_ids binary"
-RECURRING_TAGS = "doc_id long, tags array<int>"
-PASSAGES = "doc_id long, version int, start int, anchor long, seed_at int, n_windows int, passage binary"
+PACKETS = "shard int, marked_tags binary, holders binary"
+RECURRING_TAGS = "text_hash long, tag int"
+PASSAGES = "doc_id long, text_check int, start int, anchor long, seed_at int, n_windows int, passage binary"
 CUT_TEXT = "n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -34,15 +34,14 @@ def _tags(hashes: np.ndarray) -> np.ndarray:
 
 
 def recurring_tags(packets: pa.Table) -> pa.Table:
-    """From the packets of one shard, each document's tags that occur elsewhere too."""
+    """From the packets of one shard, each text's tags that are marked or that a different text has too."""
     marked = flat_bytes(packets["marked_tags"].combine_chunks())[0].view(np.uint32)
-    doc_ids = flat_bytes(packets["doc_ids"].combine_chunks())[0].view(np.int64)
     order = np.argsort(marked)
-    recurring = order[in_company(run_heads(marked[order] >> 1)) | (marked[order] & 1 == 1)]
-    recurring = recurring[np.argsort(doc_ids[recurring])]
-    edges = run_edges(run_heads(doc_ids[recurring]))
-    tags = list_array((marked[recurring] >> 1).astype(np.int32), edges)
-    return pa.table({"doc_id": doc_ids[recurring[edges[:-1]]], "tags": tags})
+    marked, holders = marked[order], flat_bytes(packets["holders"].combine_chunks())[0].view(np.int64)[order]
+    edges = run_edges(run_heads(marked >> 1))
+    shared = np.minimum.reduceat(holders, edges[:-1]) < np.maximum.reduceat(holders, edges[:-1])
+    recurring = (np.repeat(shared, np.diff(edges)) | (marked & 1 == 1)) & run_heads(marked, holders)
+    return pa.table({"text_hash": holders[recurring], "tag": (marked[recurring] >> 1).astype(np.int32)})
 
 
 @dataclass(frozen=True)
@@ -66,15 +65,15 @@ class Anchoring:
 
         Only one entry per anchor goes to its own shard. The others are settled already and are spread evenly.
         """
-        anchors = winnow(self.units(batch["text"]), self.window, self.seed)
+        holders, distinct = np.unique(batch["text_hash"].to_numpy(), return_index=True)
+        anchors = winnow(self.units(batch["text"].take(distinct)), self.window, self.seed)
         order = np.argsort(anchors.hash, kind="stable")
         hashes, texts = anchors.hash[order], anchors.text[order]
         heads, once_per_text = run_heads(hashes), run_heads(hashes, texts)
         recurs = in_company(heads)[once_per_text] if self.within_text else in_company(heads[once_per_text])
         hashes, texts, heads = hashes[once_per_text], texts[once_per_text], heads[once_per_text]
 
-        doc_ids = batch["doc_id"].to_numpy()[texts]
-        shards = np.where(heads, hashes.astype(np.uint32), texts + doc_ids[:1] % n_shards) % n_shards
+        shards = np.where(heads, hashes.astype(np.uint32), texts + np.bitwise_xor.reduce(holders) % n_shards) % n_shards
         order = np.argsort(shards * len(batch) + texts)
         edges = run_edges(run_heads(shards[order]))
         marked = _tags(hashes).astype(np.uint32) << 1 | recurs
@@ -82,7 +81,7 @@ class Anchoring:
             {
                 "shard": shards[order[edges[:-1]]].astype(np.int32),
                 "marked_tags": binary_array(marked[order], edges),
-                "doc_ids": binary_array(doc_ids[order], edges),
+                "holders": binary_array(holders[texts[order]], edges),
             }
         )
 
@@ -98,7 +97,7 @@ class Anchoring:
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(some.text),
-                        "version": batch["version"].take(some.text),
+                        "text_check": batch["text_check"].take(some.text),
                         "start": (some.first_window - units.bounds[some.text]).astype(np.int32),
                         "anchor": some.hash.view(np.int64),
                         "seed_at": (some.position - some.first_window).astype(np.int32),
@@ -107,13 +106,18 @@ class Anchoring:
                     }
                 )
 
-    def cut(self, texts: pa.Array, ranges: pa.ListArray) -> pa.StructArray:
-        """Chain each text's ranges that overlap or touch into maximal spans, and take those out."""
+    def cut(self, texts: pa.Array, ranges: pa.ListArray, is_copy: pa.BooleanArray) -> pa.StructArray:
+        """Chain each text's ranges that overlap or touch into maximal spans, and take those out.
+
+        A copy of another text is one range from end to end, if it is as long as a window.
+        """
         units, flat = self.units(texts), ranges.flatten()
-        text = owners(list_lengths(ranges))
-        starts = units.bounds[text] + flat.field("start").to_numpy()
-        order = np.argsort(starts)
-        starts, reached = starts[order], np.maximum.accumulate((starts + flat.field("length").to_numpy())[order])
+        sizes = np.diff(units.bounds)
+        copies = np.flatnonzero(np.asarray(is_copy) & (sizes >= self.window))
+        text = np.append(owners(list_lengths(ranges)), copies)
+        starts = units.bounds[text] + np.append(flat.field("start").to_numpy(), np.zeros_like(copies))
+        ends, order = starts + np.append(flat.field("length").to_numpy(), sizes[copies]), np.argsort(starts)
+        text, starts, reached = text[order], starts[order], np.maximum.accumulate(ends[order])
         chains = run_edges(run_heads(text) | (starts > np.roll(reached, 1)))
         text, starts, ends = text[chains[:-1]], starts[chains[:-1]], reached[chains[1:] - 1]
 
@@ -123,7 +127,7 @@ class Anchoring:
         stretches = np.diff(cuts.ravel(), prepend=0, append=len(units.data))
         kept = units.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         columns = {
-            "n_units": np.diff(units.bounds),
+            "n_units": sizes,
             "n_removed": np.diff(edges_of(ends - starts)[span_edges]),
             "spans": list_array(spans, span_edges),
             "kept": binary_array(kept, units.edges - edges_of(stretches[1::2])[span_edges]),

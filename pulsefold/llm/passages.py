@@ -3,11 +3,13 @@
 Every window of a text chooses an anchor by winnowing. A *passage* is the stretch covered by the consecutive
 windows that chose the same anchor, so equal windows lie in passages with equal anchors. The steps are:
 
-1. Find the anchors that recur. Only hashes travel; the rest of the corpus cannot hold a repeat.
-2. Extract the passages of those anchors and collapse identical ones, however many there are.
-3. Deal the distinct passages to tasks by anchor. An anchor with too many of them is split by dealing each
-   window on its own, so no group is unbounded and none is cut short.
-4. Let the operator's *matcher* compare the passages of each group, and carry its findings back to the texts.
+1. Collapse identical texts, and find the anchors that recur among the rest. Only hashes travel.
+2. Extract the passages of those anchors, since nothing else can hold a repeat, and collapse identical ones.
+3. Deal the distinct passages to tasks by anchor, where the operator's *matcher* compares them. An anchor with
+   too many of them is split by dealing each window on its own, so no group is unbounded and none is cut short.
+4. Carry the matches back to every occurrence, and cut them from the texts.
+
+Passages are compared by content. Texts and passages are *named*, for the way back, by hashes of 96 and 128 bits.
 """
 
 import math
@@ -18,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.execution import broadcast_if_small
+from pulsefold.execution import broadcast_rows
 from pulsefold.llm.anchoring import CUT_TEXT, PACKETS, PASSAGES, RECURRING_TAGS, Anchoring, recurring_tags
-from pulsefold.llm.buffers import whole_groups
+from pulsefold.llm.buffers import in_company, run_heads, whole_groups
 from pulsefold.llm.staging import Stager, bound_batches, scratch_tables, stage
 
 # Takes whole groups of passages. Returns, per match: the passage's row, the offset and length in units, and
@@ -30,34 +32,39 @@ Matcher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, n
 TEXT_BYTES_PER_SHARD = 1 << 24
 FIRST_ID, LAST_ID = -(2**63), 2**63 - 1
 
+_TEXT = ("text_hash", "text_check")
+
 
 def find_repeats(docs: DataFrame, anchoring: Anchoring, matcher: Matcher, group_size: int) -> DataFrame:
-    """One row per text that has a match, with the ranges to remove. No group has over ``group_size`` passages."""
+    """One row per distinct text that has a copy or a match. No task gets over ``group_size`` passages of an anchor."""
     bound_batches(docs.sparkSession)
-    doc_id, version = _identity(docs)
-    texts = docs.select(doc_id.alias("doc_id"), version.alias("version"), docs["text"].cast("binary").alias("text"))
+    texts = docs.select(*_identity(docs), docs["text"].cast("binary").alias("text"))
     with scratch_tables(docs.sparkSession) as scratch:
-        suspects = texts.join(scratch(_recurring_anchors(texts, anchoring)), "doc_id")
-        passages = scratch(suspects.mapInArrow(anchoring.passages, PASSAGES))
-        distinct = scratch(
-            passages.groupBy("anchor", "seed_at", "n_windows", "passage").agg(
-                F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-            )
-        )
+        originals = scratch(texts.groupBy(*_TEXT, F.octet_length("text").alias("n_bytes")).agg(*_copies()))
+        n_bytes = originals.agg(F.sum(F.col("n_bytes") * F.col("copies"))).first()[0] or 0
+        tags = scratch(_recurring_anchors(texts, anchoring, n_bytes))
+        suspects = originals.select(F.col("first_id").alias("doc_id"), *_TEXT).join(tags, "text_hash")
+        passages = scratch(texts.join(suspects, ["doc_id", *_TEXT]).mapInArrow(anchoring.passages, PASSAGES))
+
+        distinct = scratch(passages.groupBy("anchor", "seed_at", "n_windows", "passage").agg(*_copies()))
         sizes = distinct.groupBy("anchor").count()
-        crowded = broadcast_if_small(sizes.where(F.col("count") > group_size).select("anchor"))
-        matches = _match_groups(distinct.join(crowded, "anchor", "left_anti"), matcher)
-        if not crowded.isEmpty():
-            matches = matches.union(_match_singly(distinct.join(crowded, "anchor"), anchoring, matcher, scratch))
+        crowded = scratch(sizes.where(F.col("count") > group_size).select("anchor"))
+        n_crowded = crowded.count()
+        crowded = F.broadcast(crowded) if n_crowded <= broadcast_rows() else crowded
+        matches = _match_groups(distinct.join(crowded, "anchor", "left_anti"), anchoring, matcher)
+        if n_crowded:
+            matches = matches.union(_match_singly(distinct.join(crowded, "anchor"), anchoring, scratch))
 
         start = F.col("start") + F.col("offset")
-        return stage(
-            passages.select("doc_id", "version", "start", "anchor", _digest())
+        ranges = (
+            passages.select("doc_id", "text_check", "start", "anchor", _digest())
             .join(scratch(matches), ["anchor", "digest"])
             .where(F.col("doc_id") >= F.col("from_id"))
-            .groupBy(F.col("doc_id").alias("found_id"), F.col("version").alias("found_version"))
-            .agg(F.collect_list(F.struct(start.alias("start"), "length")).alias("found_ranges"))
+            .groupBy(F.col("doc_id").alias("first_id"), "text_check")
+            .agg(F.collect_list(F.struct(start.alias("start"), "length")).alias("ranges"))
         )
+        found = originals.join(ranges, ["first_id", "text_check"], "left").where("copies > 1 OR ranges IS NOT NULL")
+        return stage(found.select(*_TEXT, _copies_go_from(anchoring), "ranges"))
 
 
 def cut_repeats(
@@ -66,18 +73,19 @@ def cut_repeats(
     """Add to ``docs`` the ``outputs`` of a struct of ``n_units``, ``n_removed``, ``spans`` and ``kept``."""
 
     @F.arrow_udf(CUT_TEXT)
-    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return anchoring.cut(texts, ranges)
+    def cut(texts: pa.Array, ranges: pa.Array, is_copy: pa.Array) -> pa.Array:
+        return anchoring.cut(texts, ranges, is_copy)
 
-    doc_id, version = _identity(docs)
-    joined = docs.join(found, (doc_id == found["found_id"]) & (version == found["found_version"]), "left")
-    result = cut(docs["text"].cast("binary"), found["found_ranges"])
+    doc_id, text_hash, text_check = _identity(docs)
+    joined = docs.join(found, (text_hash == found["text_hash"]) & (text_check == found["text_check"]), "left")
+    result = cut(docs["text"].cast("binary"), found["ranges"], F.coalesce(doc_id >= found["from_id"], F.lit(False)))
     return joined.withColumns(outputs(result)).drop(*(found[name] for name in found.columns))
 
 
-def _identity(docs: DataFrame) -> tuple[Column, Column]:
-    """A row's id, with null last, and a hash that tells apart different texts under one id."""
-    return F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)), F.hash(docs["text"])
+def _identity(docs: DataFrame) -> tuple[Column, Column, Column]:
+    """A row's id, with null last, and the two hashes that name its text."""
+    doc_id = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID))
+    return doc_id.alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"), F.hash(docs["text"]).alias("text_check")
 
 
 def _digest() -> Column:
@@ -85,39 +93,51 @@ def _digest() -> Column:
     return F.xxhash64("passage").alias("digest")
 
 
-def _recurring_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document, the ``tags`` of its anchors that occur elsewhere too."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _copies() -> tuple[Column, Column]:
+    return F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+
+
+def _copies_go_from(anchoring: Anchoring) -> Column:
+    """The smallest document id from which collapsed copies are to be removed; null if there is none."""
+    first_id, copied = F.col("first_id"), F.col("copies") > 1
+    return F.when(copied, FIRST_ID if anchoring.within_text else F.try_add(first_id, F.lit(1))).alias("from_id")
+
+
+def _recurring_anchors(texts: DataFrame, anchoring: Anchoring, n_bytes: int) -> DataFrame:
+    """Per distinct text, the ``tags`` of its anchors that occur elsewhere too."""
     n_shards = max(math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
-    packets = texts.select("doc_id", "text").mapInArrow(
+    packets = texts.select("text_hash", "text").mapInArrow(
         lambda batches: (anchoring.packets(batch, n_shards) for batch in batches), PACKETS
     )
     recurring = packets.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(recurring_tags, RECURRING_TAGS)
-    return recurring.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    return recurring.groupBy("text_hash").agg(F.collect_set("tag").alias("tags"))
 
 
-def _match_groups(distinct: DataFrame, matcher: Matcher) -> DataFrame:
+def _match_groups(distinct: DataFrame, anchoring: Anchoring, matcher: Matcher) -> DataFrame:
+    """Match the passages of each anchor with one another, and those that stand for copies with themselves."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "anchor"):
-            rows, offsets, lengths, from_ids = matcher(block)
-            found = {"offset": offsets.astype(np.int32), "length": lengths.astype(np.int32), "from_id": from_ids}
-            yield pa.record_batch({name: block[name].take(rows) for name in ("anchor", "digest")} | found)
+            if len(block := block.filter(in_company(run_heads(block["anchor"].to_numpy())))):
+                rows, offsets, lengths, from_ids = matcher(block)
+                found = {"offset": offsets.astype(np.int32), "length": lengths.astype(np.int32), "from_id": from_ids}
+                yield pa.record_batch({name: block[name].take(rows) for name in ("anchor", "digest")} | found)
 
-    groups = distinct.select("anchor", "passage", "seed_at", "first_id", "copies").repartition("anchor")
+    groups = distinct.select("anchor", "passage", "seed_at", "first_id").repartition("anchor")
     schema = "anchor long, digest long, offset int, length int, from_id long"
-    return groups.sortWithinPartitions("anchor").select("*", _digest()).mapInArrow(run, schema)
+    matches = groups.sortWithinPartitions("anchor").select("*", _digest()).mapInArrow(run, schema)
+    whole = "anchor", _digest(), F.lit(0), F.col("n_windows") + anchoring.window - 1, _copies_go_from(anchoring)
+    return matches.union(distinct.where("copies > 1").select(*whole))
 
 
-def _match_singly(crowded: DataFrame, anchoring: Anchoring, matcher: Matcher, scratch: Stager) -> DataFrame:
-    """Make each window of the passages its own passage and anchor, collapse those again, and match them."""
-    single = anchoring.units.window(F.col("passage"), F.col("offset"), anchoring.window)
-    windows = (
-        crowded.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-        .select(F.struct("anchor", _digest(), "offset").alias("source"), single.alias("passage"), "first_id", "copies")
-        .withColumn("anchor", F.xxhash64("source.anchor", "passage"))
-    )
-    distinct = windows.groupBy("anchor", "passage").agg(
-        F.lit(0).alias("seed_at"), F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
+def _match_singly(crowded: DataFrame, anchoring: Anchoring, scratch: Stager) -> DataFrame:
+    """Make each window of the passages a passage of its own. These can only match as copies, which are collapsed."""
+    single = anchoring.units.window(F.col("passage"), F.col("offset"), anchoring.window).alias("passage")
+    windows = crowded.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1))).select(
+        "anchor", _digest().alias("source"), "offset", single, "first_id", "copies"
     )
-    named, matches = windows.select("source", "anchor", _digest()), scratch(_match_groups(distinct, matcher))
-    return named.join(matches, ["anchor", "digest"]).select("source.*", "length", "from_id")
+    merged = F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
+    repeated = windows.groupBy("anchor", "passage").agg(*merged).where("copies > 1")
+    repeated = scratch(repeated.select("anchor", _digest(), _copies_go_from(anchoring)))
+    matches = windows.select("anchor", "source", "offset", _digest()).join(repeated, ["anchor", "digest"])
+    return matches.select("anchor", "source", "offset", F.lit(anchoring.window), "from_id")

@@ -74,9 +74,7 @@ def _maximal_repeats(block: pa.RecordBatch, window: int, seed: int) -> tuple[np.
     rightwards = _extend(words, same_anchor, first + seed_at, end, 1, window)
     leftwards = _extend(words, rightwards[seed], first + seed_at - 1, first - 1, -1, window - seed)
 
-    # Identical passages were collapsed beforehand; they match from end to end.
-    copied = block["copies"].to_numpy() > 1
-    start, stop = np.where(copied, 0, end - first), np.where(copied, end - first, 0)
+    start, stop = end - first, np.zeros_like(first)
     for n_left, left in enumerate(leftwards):
         # A match is long enough if the same partner agrees on n_left words before the seed and on the rest after.
         right = rightwards[window - n_left]

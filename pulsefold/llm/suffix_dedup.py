@@ -70,7 +70,7 @@ def sort_suffixes(data: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.nd
 
 
 def _earliest_holders(block: pa.RecordBatch, depth: int) -> tuple[np.ndarray, ...]:
-    """Runs of a passage's windows whose earliest holder is the same document; they go from all later ones."""
+    """Runs of a passage's windows that the same earlier document holds first; they go from all after it."""
     data, edges = flat_bytes(block["passage"])
     rows = owners(np.diff(edges))
     room = edges[rows + 1] - np.arange(len(data))
@@ -78,10 +78,10 @@ def _earliest_holders(block: pa.RecordBatch, depth: int) -> tuple[np.ndarray, ..
 
     windows = np.flatnonzero(room >= depth)
     rows, buckets = rows[windows], pointers[windows]
-    earliest = np.full(len(data), LAST_ID)
-    np.minimum.at(earliest, buckets, block["first_id"].to_numpy()[rows])
+    earliest, own_ids = np.full(len(data), LAST_ID), block["first_id"].to_numpy()[rows]
+    np.minimum.at(earliest, buckets, own_ids)
     holders = earliest[buckets]
     runs = run_edges(run_heads(rows, holders))
-    has_later = holders[runs[:-1]] < LAST_ID
-    first, lengths = runs[:-1][has_later], np.diff(runs)[has_later] + depth - 1
+    is_earlier = (holders < own_ids)[runs[:-1]]
+    first, lengths = runs[:-1][is_earlier], np.diff(runs)[is_earlier] + depth - 1
     return rows[first], windows[first] - edges[rows[first]], lengths, holders[first] + 1
