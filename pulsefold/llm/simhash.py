@@ -7,7 +7,6 @@ its largest coordinate difference exceeds the allowed distance. Only the survivo
 The table is spread over the cluster in bounded cells, chosen so that every close pair shares one.
 """
 
-from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np

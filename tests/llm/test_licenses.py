@@ -49,7 +49,8 @@ def test_every_template_is_told_from_its_relatives(spark):
 
 def test_edited_repeated_and_scattered_notices(spark):
     grant = STANDARD_TEMPLATES[0].text
-    edited = grant.upper().replace('"SOFTWARE"', "“Work”").replace("ANY PERSON", "anyone at all").replace(", ", ",\n * ")
+    edited = grant.upper().replace('"SOFTWARE"', "“Work”").replace("ANY PERSON", "anyone at all")
+    edited = edited.replace(", ", ",\n * ")
     expected = {
         f"{prose(1, 50_000)} {edited}": ["MIT"],
         "All rights reserved. " * 3: ["LicenseRef-All-Rights-Reserved"] * 3,
