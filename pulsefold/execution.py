@@ -94,7 +94,10 @@ def broadcast_if_small(frame: DataFrame, n_elements: int = 0) -> DataFrame:
 def stored_lookup(frame: DataFrame, n_elements: int = 0) -> DataFrame:
     """Compute once a lookup that grows with the data, count it, and have it broadcast if it fits the budget."""
     stored = materialize(frame)
-    return F.broadcast(stored) if stored.count() <= broadcast_rows(n_elements) else stored
+    if not (n_rows := stored.count()):
+        # The optimiser drops a join with a table that it knows to be empty.
+        return stored.limit(0)
+    return F.broadcast(stored) if n_rows <= broadcast_rows(n_elements) else stored
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
