@@ -5,13 +5,12 @@ Each is compared with the references of the known languages by the Jensen-Shanno
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.execution import collect_bounded, spread
 from pulsefold.llm.expressions import SPACES, let, total, words
 from pulsefold.llm.staging import scratch_tables
 from pulsefold.operators.ordering import first_rows
@@ -37,6 +36,9 @@ OUTPUTS = (
     "word_distance",
 )
 
+# What the hashes of a window's first four words are multiplied by; odd, and too small to overflow a sum.
+_WORD_FACTORS = (16_777_619, 1_000_003, 65_599, 8191)
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -83,15 +85,18 @@ def fit_references(
         sizes = dict(sizes.orderBy(F.desc("n"), "language").take(max_references))
         large = [name for name, n in sizes.items() if name and n >= max(min_share * sizes[None], min_words)]
         own = F.when(F.col("language").isin(large), F.col("language")).otherwise("")
-        counts = spread(counts).withColumn("language", own)
+        counts = counts.withColumn("language", own)
 
-        classes = counts.select("language", "n", F.posexplode(_class_counts(F.col("word"), F.length("word"), F.lit(1))))
+        # Words that differ only in their lower-case letters are classified together.
+        shape = F.regexp_replace("word", f"[{CHARACTER_CLASSES[0]}]+", "").alias("shape")
+        shapes = counts.groupBy("language", shape, F.length("word").alias("length")).agg(F.sum("n").alias("n"))
+        classes = shapes.select("language", "n", F.posexplode(_class_counts(F.col("shape"), F.col("length"), F.lit(1))))
         classes = classes.groupBy("language", "pos").agg(F.sum(F.col("n") * F.col("col")).alias("n"))
-        class_rows = sorted(collect_bounded(classes, max_references * (len(CHARACTER_CLASSES) + 2), "class counts"))
         spelt = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]{1,40}\z"))
         ranked = spelt.groupBy("language", "word").agg(F.sum("n").alias("n"))
         common = first_rows(ranked, ["language"], [F.desc("n"), "word"], n_common)
-        word_rows = sorted(collect_bounded(common, max_references * n_common, "common words"))
+        # Both hold a fixed number of rows for each of at most max_references languages.
+        class_rows, word_rows = sorted(classes.collect()), sorted(common.collect())
 
     references = []
     for language in sorted({row.language for row in class_rows}):
@@ -149,29 +154,43 @@ def _class_counts(
     return let(F.regexp_replace(text, f"[{classes[0]}{SPACES}]+", ""), count)
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows side by side."""
-
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[start + offset] for offset in range(REPEAT_WINDOW)))
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, by which they sort, another entry has too."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def among(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry.window == F.get(ordered, i - 1).window) | (entry.window == F.get(ordered, i + 1).window)
+            return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
+
+
+def _suspect_starts(word_hashes: Column) -> Column:
+    """Where the windows start whose hash occurs twice. Hash and start share one number, as numbers sort fast."""
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def numbered(last: Column, start: Column) -> Column:
+        mixed = sum((word_hashes[start + offset] * factor for offset, factor in enumerate(_WORD_FACTORS)), last)
+        return F.coalesce(F.shiftleft(mixed, 32) + start, F.lit(0))
+
+    windows = F.transform(F.slice(word_hashes, REPEAT_WINDOW, F.size(word_hashes)), numbered)
+    suspects = _twins(windows, lambda window: F.shiftright(window, 32))
+    return F.transform(suspects, lambda window: window.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _repeated_words(all_words: Column) -> Column:
+    """How many words lie in a window that occurs twice. Hashes find the suspects, and their words decide."""
+
+    def spelt_out(start: Column) -> Column:
+        window = F.array_join(F.slice(all_words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twice, let(let(F.sort_array(numbered), repeated_starts), covered))
-
-    last_start = F.size(all_words) - REPEAT_WINDOW
-    found = F.when(last_start > 0, let(F.transform(F.sequence(F.lit(0), last_start), window_at), count))
-    return F.coalesce(found, F.lit(0))
+    suspects = let(F.transform(all_words, lambda word: F.hash(word).cast("long")), _suspect_starts)
+    repeats = _twins(F.transform(suspects, spelt_out), lambda entry: entry.window)
+    return let(F.sort_array(repeats.start), covered)
 
 
 def _tally(items: Column) -> Column:
