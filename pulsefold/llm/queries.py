@@ -18,7 +18,7 @@ from pulsefold.llm.substring_dedup import remove_repeated_passages
 from pulsefold.llm.suffix_dedup import remove_earlier_strings
 from pulsefold.llm.tables import read_corpus_table
 from pulsefold.llm.tokenizing import token_pieces
-from pulsefold.llm.unigram import Vocabulary, decode_ids, encode_texts
+from pulsefold.llm.unigram import Vocabulary, encode_and_decode
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -40,7 +40,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repeats and its divergence from the corpus's languages."""
-    docs = _documents(spark, data_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
     return apply_quality_rules(docs, fit_references(docs)).select("doc_id", *OUTPUTS)
 
 
@@ -88,7 +88,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into pieces, and tell whether decoding them gives its text back."""
     vocabulary = Vocabulary.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    return decode_ids(encode_texts(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         "ids",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),

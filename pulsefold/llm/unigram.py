@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -125,9 +125,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, column: str = "text",
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(SegmentEncoder(vocabulary.may_cut, vocabulary.best_paths), batches)
 
-    text = F.col(column)
-    prefixed = F.when(text != "", F.concat(F.lit(" "), text)).cast("binary")
-    return docs.withColumn(output, F.when(text.isNotNull(), encode(prefixed)))
+    return docs.withColumn(output, F.when(F.isnotnull(column), encode(_prefixed(F.col(column)))))
 
 
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary, column: str = "ids", output: str = "decoded") -> DataFrame:
@@ -143,3 +141,20 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, column: str = "ids", out
 
     decoded = F.make_valid_utf8(spell(column).cast("string"))
     return docs.withColumn(output, F.when(F.col(column).isNotNull(), decoded))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace ``ids`` and ``decoded`` as the two functions above would, in one pass through Python."""
+    bound_batches(docs.sparkSession)
+
+    @F.arrow_udf("ids array<int>, spelt binary")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(SegmentEncoder(vocabulary.may_cut, vocabulary.best_paths), batches):
+            yield pa.StructArray.from_arrays([ids, vocabulary.spell(ids)], ["ids", "spelt"])
+
+    result = F.when(F.isnotnull("text"), both_ways(_prefixed(F.col("text"))))
+    return docs.withColumns({"ids": result.ids, "decoded": F.make_valid_utf8(result.spelt.cast("string"))})
+
+
+def _prefixed(text: Column) -> Column:
+    return F.when(text != "", F.concat(F.lit(" "), text)).cast("binary")

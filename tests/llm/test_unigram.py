@@ -12,8 +12,8 @@ from pulsefold.execution import small_frame
 from pulsefold.llm import queries
 from pulsefold.llm.double_array import DoubleArray
 from pulsefold.llm.segments import SegmentEncoder
-from pulsefold.llm.unigram import Vocabulary, decode_ids, encode_texts
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
+from pulsefold.llm.unigram import Vocabulary, decode_ids, encode_and_decode, encode_texts
+from tests.llm.corpora import ODD_TEXTS, documents, numbered, ordered, prose
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,7 @@ def test_awkward_rows_make_the_round_trip(spark, vocabulary):
     rows = decode_ids(encode_texts(docs, vocabulary), vocabulary).collect()
     assert len(rows) == len(texts) + 2 and all(row.decoded == row.text for row in rows)
     assert {row.text: row.ids for row in rows if not row.text} == {None: None, "": []}
+    assert ordered(encode_and_decode(docs, vocabulary).collect()) == ordered(rows)
     assert encode_texts(documents(spark, []), vocabulary).collect() == []
 
 
