@@ -39,8 +39,9 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, grain: int = 8, depth: in
             taken[used] += count * repeats
         n_sequences += repeats
     schema = "size long, first_rank long, last_rank long, per_sequence long, first_sequence long"
+    shares = F.lit([histogram.get(size, 0) / max(taken.total(), 1) for size in range(room + 1)])
     placed = (
-        random_rank(sized, "key", "packing", ["size"])
+        random_rank(sized, "key", "packing", ["size"], shares[F.col("size")])
         .join(F.broadcast(small_frame(pieces.sparkSession, ranges, schema)), "size")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
