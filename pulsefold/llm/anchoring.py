@@ -67,7 +67,7 @@ class Anchoring:
         """
         holders, distinct = np.unique(batch["text_hash"].to_numpy(), return_index=True)
         anchors = winnow(self.units(batch["text"].take(distinct)), self.window, self.seed)
-        order = np.argsort(anchors.hash, kind="stable")
+        order = np.argsort(anchors.hash)
         hashes, texts = anchors.hash[order], anchors.text[order]
         heads, once_per_text = run_heads(hashes), run_heads(hashes, texts)
         recurs = in_company(heads)[once_per_text] if self.within_text else in_company(heads[once_per_text])

@@ -30,6 +30,8 @@ from pulsefold.llm.staging import Stager, bound_batches, scratch_tables, stage
 Matcher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 TEXT_BYTES_PER_SHARD = 1 << 24
+# Tables without any text are so much smaller than the corpus that they are gathered into fewer files.
+SHARDS_PER_FILE = 16
 FIRST_ID, LAST_ID = -(2**63), 2**63 - 1
 
 _TEXT = ("text_hash", "text_check")
@@ -39,32 +41,26 @@ def find_repeats(docs: DataFrame, anchoring: Anchoring, matcher: Matcher, group_
     """One row per distinct text that has a copy or a match. No task gets over ``group_size`` passages of an anchor."""
     bound_batches(docs.sparkSession)
     texts = docs.select(*_identity(docs), docs["text"].cast("binary").alias("text"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     with scratch_tables(docs.sparkSession) as scratch:
-        originals = scratch(texts.groupBy(*_TEXT, F.octet_length("text").alias("n_bytes")).agg(*_copies()))
+        originals = texts.groupBy(*_TEXT, F.octet_length("text").alias("n_bytes")).agg(*_copies())
+        originals = scratch(originals.repartition(cores))
         n_bytes = originals.agg(F.sum(F.col("n_bytes") * F.col("copies"))).first()[0] or 0
-        tags = scratch(_recurring_anchors(texts, anchoring, n_bytes))
+        n_shards = max(math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), cores)
+        n_files = max(n_shards // SHARDS_PER_FILE, cores)
+
+        def compact(narrow: DataFrame) -> DataFrame:
+            return scratch(narrow.repartition(n_files))
+
+        tags = compact(_recurring_anchors(texts, anchoring, n_shards))
         suspects = originals.select(F.col("first_id").alias("doc_id"), *_TEXT).join(tags, "text_hash")
         passages = scratch(texts.join(suspects, ["doc_id", *_TEXT]).mapInArrow(anchoring.passages, PASSAGES))
-
         distinct = scratch(passages.groupBy("anchor", "seed_at", "n_windows", "passage").agg(*_copies()))
-        sizes = distinct.groupBy("anchor").count()
-        crowded = scratch(sizes.where(F.col("count") > group_size).select("anchor"))
-        n_crowded = crowded.count()
-        crowded = F.broadcast(crowded) if n_crowded <= broadcast_rows() else crowded
-        matches = _match_groups(distinct.join(crowded, "anchor", "left_anti"), anchoring, matcher)
-        if n_crowded:
-            matches = matches.union(_match_singly(distinct.join(crowded, "anchor"), anchoring, scratch))
-
-        start = F.col("start") + F.col("offset")
-        ranges = (
-            passages.select("doc_id", "text_check", "start", "anchor", _digest())
-            .join(scratch(matches), ["anchor", "digest"])
-            .where(F.col("doc_id") >= F.col("from_id"))
-            .groupBy(F.col("doc_id").alias("first_id"), "text_check")
-            .agg(F.collect_list(F.struct(start.alias("start"), "length")).alias("ranges"))
-        )
-        found = originals.join(ranges, ["first_id", "text_check"], "left").where("copies > 1 OR ranges IS NOT NULL")
-        return stage(found.select(*_TEXT, _copies_go_from(anchoring), "ranges"))
+        matches = compact(_match(distinct, anchoring, matcher, group_size, compact))
+
+        found = originals.join(_ranges(passages, matches), ["first_id", "text_check"], "left")
+        found = found.where("copies > 1 OR ranges IS NOT NULL").select(*_TEXT, _copies_go_from(anchoring), "ranges")
+        return stage(found.repartition(n_files))
 
 
 def cut_repeats(
@@ -103,9 +99,8 @@ def _copies_go_from(anchoring: Anchoring) -> Column:
     return F.when(copied, FIRST_ID if anchoring.within_text else F.try_add(first_id, F.lit(1))).alias("from_id")
 
 
-def _recurring_anchors(texts: DataFrame, anchoring: Anchoring, n_bytes: int) -> DataFrame:
+def _recurring_anchors(texts: DataFrame, anchoring: Anchoring, n_shards: int) -> DataFrame:
     """Per distinct text, the ``tags`` of its anchors that occur elsewhere too."""
-    n_shards = max(math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
     packets = texts.select("text_hash", "text").mapInArrow(
         lambda batches: (anchoring.packets(batch, n_shards) for batch in batches), PACKETS
     )
@@ -113,6 +108,29 @@ def _recurring_anchors(texts: DataFrame, anchoring: Anchoring, n_bytes: int) ->
     return recurring.groupBy("text_hash").agg(F.collect_set("tag").alias("tags"))
 
 
+def _ranges(passages: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per distinct text, the possibly overlapping ``ranges`` that go from its first document."""
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return (
+        passages.select("doc_id", "text_check", "start", "anchor", _digest())
+        .join(matches, ["anchor", "digest"])
+        .where(F.col("doc_id") >= F.col("from_id"))
+        .groupBy(F.col("doc_id").alias("first_id"), "text_check")
+        .agg(F.collect_list(F.struct(start, "length")).alias("ranges"))
+    )
+
+
+def _match(distinct: DataFrame, anchoring: Anchoring, matcher: Matcher, group_size: int, scratch: Stager) -> DataFrame:
+    """The matches of all distinct passages, each named by its ``anchor`` and ``digest``."""
+    crowded = scratch(distinct.groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"))
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return _match_groups(distinct, anchoring, matcher)
+    crowded = F.broadcast(crowded) if n_crowded <= broadcast_rows() else crowded
+    in_groups = _match_groups(distinct.join(crowded, "anchor", "left_anti"), anchoring, matcher)
+    return in_groups.union(_match_singly(distinct.join(crowded, "anchor"), anchoring, scratch))
+
+
 def _match_groups(distinct: DataFrame, anchoring: Anchoring, matcher: Matcher) -> DataFrame:
     """Match the passages of each anchor with one another, and those that stand for copies with themselves."""
 
