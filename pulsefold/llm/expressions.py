@@ -6,12 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters that separate words, as the inside of a character class: ASCII white space.
-SPACES = r"\x20\x09-\x0D"
+CONTROL_SPACES = r"\x09-\x0D"
+SPACES = rf"\x20{CONTROL_SPACES}"
 
 
 def words(text: Column) -> Column:
     """The words of a text, unchanged and in order. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{SPACES}]+"), 0)
+    # Splitting at one plain character needs no pattern match per word.
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{CONTROL_SPACES}]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -36,9 +36,6 @@ OUTPUTS = (
     "word_distance",
 )
 
-# What the hashes of a window's first four words are multiplied by; odd, and too small to overflow a sum.
-_WORD_FACTORS = (16_777_619, 1_000_003, 65_599, 8191)
-
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -166,16 +163,27 @@ def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), among)
 
 
-def _suspect_starts(word_hashes: Column) -> Column:
-    """Where the windows start whose hash occurs twice. Hash and start share one number, as numbers sort fast."""
+def _window_hashes(all_words: Column) -> Column:
+    """A hash per window. Each step joins two shifted stretches, and so up to doubles the words that it covers."""
+
+    def widen(hashes: Column, width: int) -> Column:
+        if width == REPEAT_WINDOW:
+            return F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+        step = min(width, REPEAT_WINDOW - width)
+        later = F.slice(hashes, step + 1, F.size(hashes))
+        joined = F.zip_with(hashes, later, lambda first, second: F.shiftleft(first, width).bitwiseXOR(second))
+        return let(joined, lambda wider: widen(wider, width + step))
+
+    return let(F.transform(all_words, lambda word: F.xxhash64(word)), lambda hashes: widen(hashes, 1))
 
-    def numbered(last: Column, start: Column) -> Column:
-        mixed = sum((word_hashes[start + offset] * factor for offset, factor in enumerate(_WORD_FACTORS)), last)
-        return F.coalesce(F.shiftleft(mixed, 32) + start, F.lit(0))
 
-    windows = F.transform(F.slice(word_hashes, REPEAT_WINDOW, F.size(word_hashes)), numbered)
-    suspects = _twins(windows, lambda window: F.shiftright(window, 32))
-    return F.transform(suspects, lambda window: window.bitwiseAND(2**32 - 1).cast("int"))
+def _suspect_starts(hashes: Column) -> Column:
+    """Where the windows start whose hash occurs twice. Most texts have none, and are spared the sort."""
+    # Half of the hash and the start share one number, as numbers sort fast.
+    numbered = F.transform(hashes, lambda window, start: window.bitwiseAND(-(2**32)) + start)
+    suspects = _twins(numbered, lambda window: F.shiftright(window, 32))
+    starts = F.transform(suspects, lambda window: window.bitwiseAND(2**32 - 1).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
 
 
 def _repeated_words(all_words: Column) -> Column:
@@ -188,7 +196,7 @@ def _repeated_words(all_words: Column) -> Column:
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    suspects = let(F.transform(all_words, lambda word: F.hash(word).cast("long")), _suspect_starts)
+    suspects = let(_window_hashes(all_words), _suspect_starts)
     repeats = _twins(F.transform(suspects, spelt_out), lambda entry: entry.window)
     return let(F.sort_array(repeats.start), covered)
 
@@ -203,11 +211,13 @@ def _tally(items: Column) -> Column:
 def _count(text: Column, all_words: Column, vocabulary: list[str]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     word_chars = F.length(F.concat_ws("", all_words))
+    # The first class would strip these too, but by a slower look at their Unicode categories.
+    remainder = F.regexp_replace(text, "[a-z ]+", "")
     return F.struct(
         F.size(all_words).cast("long").alias("n_words"),
         let(lines, lambda full: F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
         _repeated_words(all_words).cast("long").alias("n_repeat_words"),
-        let(word_chars, lambda n: _class_counts(text, n, F.size(all_words))).alias("classes"),
+        let(word_chars, lambda n: _class_counts(remainder, n, F.size(all_words))).alias("classes"),
         let(F.filter(all_words, lambda word: word.isin(vocabulary)), _tally).alias("common"),
     )
 

@@ -93,6 +93,19 @@ def test_rules_match_brute_force(spark, references):
     assert not any(row.base_failed for row in rows if row.text in JUNK)
 
 
+def test_base_counts_hold_for_every_separator_and_for_dense_repeats(spark):
+    # Made up for the test: so few words that windows recur, and two spaces beyond ASCII that separate nothing.
+    random, vocabulary = np.random.default_rng(0), ["a", "é\u00a0B", "#\u0085"]
+    gaps = [" ", "  ", "\t", "\n", "\v", "\f", "\r\n"]
+    texts = [
+        "".join(random.choice(gaps) + random.choice(vocabulary[:n_distinct]) for _ in range(n_words))
+        for n_words in range(40)
+        for n_distinct in (1, 2, 3)
+    ]
+    for row in apply_quality_rules(documents(spark, numbered(texts)), []).collect():
+        assert tuple(row[name] for name in OUTPUTS[:6]) == base_counts(row.text)
+
+
 def test_rules_without_rows_or_references(spark):
     assert fit_references(documents(spark, [])) == []
     assert apply_quality_rules(documents(spark, []), []).collect() == []
