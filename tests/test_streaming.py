@@ -46,6 +46,14 @@ def deliver(source_dir: str, inbox: Path, parts: list[int]) -> None:
     shutil.copy(f"{source_dir}/scorecards.parquet", inbox)
 
 
+def deliver_in_twentieths(source_dir: str, inbox: Path, table: str, key: str, order: str = "ascending") -> None:
+    """Put a whole table into the inbox as twenty files, which arrive in the given order of its key."""
+    (inbox / f"{table}.parquet").mkdir(parents=True)
+    rows = pq.read_table(f"{source_dir}/{table}.parquet").sort_by([(key, order)])
+    for number, part in enumerate(np.array_split(np.arange(len(rows)), 20)):
+        pq.write_table(rows.take(part), inbox / f"{table}.parquet" / f"part-{number}.parquet")
+
+
 @pytest.fixture
 def one_file_per_batch(spark):
     spark.conf.set("spark.pulsefold.stream.maxFilesPerTrigger", "1")
@@ -127,11 +135,8 @@ def test_twenty_batches_never_read_or_rewrite_the_whole_table(
     spark, medium_dir, tmp_path, monkeypatch, one_file_per_batch, job, table, key, output
 ):
     inbox, read_buckets, buckets_read = tmp_path / "inbox", outputs._read_buckets, []
-    (inbox / f"{table}.parquet").mkdir(parents=True)
+    deliver_in_twentieths(medium_dir, inbox, table, key)
     shutil.copy(f"{medium_dir}/scorecards.parquet", inbox)
-    rows = pq.read_table(f"{medium_dir}/{table}.parquet").sort_by(key)
-    for number, part in enumerate(np.array_split(np.arange(len(rows)), 20)):
-        pq.write_table(rows.take(part), inbox / f"{table}.parquet" / f"part-{number}.parquet")
 
     def record(*arguments):
         buckets_read.append(len(arguments[-1]))
@@ -145,6 +150,27 @@ def test_twenty_batches_never_read_or_rewrite_the_whole_table(
     assert written < 1.5 * read_published(spark, f"{tmp_path}/out/{output}").count()
 
 
+def test_twenty_batches_of_accuracy_write_each_state_row_once(
+    spark, small_dir, tmp_path, monkeypatch, one_file_per_batch
+):
+    inbox, start, started = tmp_path / "inbox", runner._start, []
+    # In opposite orders, so that each side has to wait for the other.
+    deliver_in_twentieths(small_dir, inbox, "exams", "exam_id")
+    deliver_in_twentieths(small_dir, inbox, "assessments", "exam_id", "descending")
+
+    def record(*arguments):
+        started.append(start(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(runner, "_start", record)
+    report = accuracy.stream_accuracy(spark, str(inbox), f"{tmp_path}/out")
+    assert_same_rows(report, run_sql(small_dir, results_sql.MONTHLY_ACCURACY))
+    batches = [progress.stateOperators for progress in started[0].recentProgress if progress.numInputRows]
+    written = [sum(state.numRowsUpdated for state in batch) for batch in batches]
+    held = sum(state.numRowsTotal for state in batches[-1])
+    assert len(batches) == 20 and sum(written) == held and max(written) < held / 10
+
+
 def test_accuracy_writes_nothing_but_its_report_and_state(spark, odd_dir, tmp_path):
     accuracy.stream_accuracy(spark, odd_dir, str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == {"report", "checkpoint"}
