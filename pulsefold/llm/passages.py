@@ -6,7 +6,7 @@ windows that chose the same anchor, so equal windows lie in passages with equal
 1. Collapse identical texts, and find the anchors that recur among the rest. Only hashes travel.
 2. Extract the passages of those anchors, since nothing else can hold a repeat, and collapse identical ones.
 3. Deal the distinct passages to tasks by anchor, where the operator's *matcher* compares them. An anchor with
-   too many of them is split by dealing each window on its own, so no group is unbounded and none is cut short.
+   too many of them is split by the text around its seed, so no group is unbounded and none is cut short.
 4. Carry the matches back to every occurrence, and cut them from the texts.
 
 Passages are compared by content. Texts and passages are *named*, for the way back, by hashes of 96 and 128 bits.
@@ -122,13 +122,23 @@ def _ranges(passages: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _match(distinct: DataFrame, anchoring: Anchoring, matcher: Matcher, group_size: int, scratch: Stager) -> DataFrame:
     """The matches of all distinct passages, each named by its ``anchor`` and ``digest``."""
-    crowded = scratch(distinct.groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"))
-    n_crowded = crowded.count()
-    if not n_crowded:
-        return _match_groups(distinct, anchoring, matcher)
-    crowded = F.broadcast(crowded) if n_crowded <= broadcast_rows() else crowded
-    in_groups = _match_groups(distinct.join(crowded, "anchor", "left_anti"), anchoring, matcher)
-    return in_groups.union(_match_singly(distinct.join(crowded, "anchor"), anchoring, scratch))
+
+    def match(passages: DataFrame, n_places: int) -> DataFrame:
+        """In the windows of one anchor, the seed lies at one of ``n_places`` places from ``least_place`` on."""
+        crowded = scratch(passages.groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"))
+        n_crowded = crowded.count()
+        if not n_crowded or n_places == 1:
+            return _match_groups(passages, anchoring, matcher)
+        crowded = F.broadcast(crowded) if n_crowded <= broadcast_rows() else crowded
+        in_groups = _match_groups(passages.join(crowded, "anchor", "left_anti"), anchoring, matcher)
+        halves = scratch(_halves(passages.join(crowded, "anchor"), anchoring, n_places // 2))
+        merged = F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
+        shorter = scratch(halves.groupBy("anchor", "least_place", "seed_at", "n_windows", "passage").agg(*merged))
+        sources = halves.select("source_anchor", "source", "shift", "anchor", _digest())
+        found = sources.join(match(shorter, n_places // 2), ["anchor", "digest"])
+        return in_groups.union(found.selectExpr("source_anchor", "source", "shift + offset", "length", "from_id"))
+
+    return match(distinct.withColumn("least_place", F.lit(0)), 1 << (anchoring.window - anchoring.seed).bit_length())
 
 
 def _match_groups(distinct: DataFrame, anchoring: Anchoring, matcher: Matcher) -> DataFrame:
@@ -148,14 +158,30 @@ def _match_groups(distinct: DataFrame, anchoring: Anchoring, matcher: Matcher) -
     return matches.union(distinct.where("copies > 1").select(*whole))
 
 
-def _match_singly(crowded: DataFrame, anchoring: Anchoring, scratch: Stager) -> DataFrame:
-    """Make each window of the passages a passage of its own. These can only match as copies, which are collapsed."""
-    single = anchoring.units.window(F.col("passage"), F.col("offset"), anchoring.window).alias("passage")
-    windows = crowded.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1))).select(
-        "anchor", _digest().alias("source"), "offset", single, "first_id", "copies"
+def _halves(crowded: DataFrame, anchoring: Anchoring, n_places: int) -> DataFrame:
+    """Cut passages in two: the windows with the seed at the first ``n_places`` places, and those with it further on.
+
+    Equal windows have their seed at the same place. All windows of a half cover a longer stretch around the seed,
+    which becomes the half's anchor. At a single place that stretch is the whole window, so halving comes to an end.
+    """
+    seed_at, least, shift = F.col("seed_at"), F.col("least_place"), F.col("shift")
+    most = F.least(least + n_places - 1, F.lit(anchoring.window - anchoring.seed))
+    n_windows = F.least(F.col("n_windows"), seed_at - least + 1) - shift
+    stretch = anchoring.units.window(F.col("passage"), seed_at - least, least + anchoring.window - most)
+    return (
+        crowded.withColumn("least_place", F.explode(F.array(least, least + n_places)))
+        .withColumn("shift", F.greatest(seed_at - most, F.lit(0)))
+        .where(n_windows > 0)
+        .select(
+            F.col("anchor").alias("source_anchor"),
+            _digest().alias("source"),
+            "shift",
+            F.xxhash64("anchor", least, stretch).alias("anchor"),
+            "least_place",
+            (seed_at - shift).alias("seed_at"),
+            n_windows.alias("n_windows"),
+            anchoring.units.window(F.col("passage"), shift, n_windows + anchoring.window - 1).alias("passage"),
+            "first_id",
+            "copies",
+        )
     )
-    merged = F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
-    repeated = windows.groupBy("anchor", "passage").agg(*merged).where("copies > 1")
-    repeated = scratch(repeated.select("anchor", _digest(), _copies_go_from(anchoring)))
-    matches = windows.select("anchor", "source", "offset", _digest()).join(repeated, ["anchor", "digest"])
-    return matches.select("anchor", "source", "offset", F.lit(anchoring.window), "from_id")

@@ -50,7 +50,7 @@ class Bytes:
         return np.minimum(positions, self.edges[texts + 1])
 
     @staticmethod
-    def window(passage: Column, offset: Column, length: int) -> Column:
+    def window(passage: Column, offset: Column, length: Column) -> Column:
         """Part of an extracted range."""
         return F.substring(passage, offset + 1, length)
 
@@ -86,7 +86,7 @@ class Words:
         return np.minimum(np.append(self._starts, len(self._spaced))[positions] - texts, self.edges[texts + 1])
 
     @staticmethod
-    def window(passage: Column, offset: Column, length: int) -> Column:
+    def window(passage: Column, offset: Column, length: Column) -> Column:
         """Part of an extracted range."""
         chosen = F.slice(F.split(F.decode(passage, "ISO-8859-1"), " "), offset + 1, length)
         return F.encode(F.concat(F.array_join(chosen, " "), F.lit(" ")), "ISO-8859-1")

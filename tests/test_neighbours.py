@@ -1,11 +1,13 @@
 """The neighbour join against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsefold import execution
 from pulsefold.learning.voting import accuracy_by_k
 from pulsefold.operators import blocks, neighbours
+from pulsefold.operators.arrays import list_column
 from pulsefold.operators.neighbours import nearest, nearest_peers
 from pulsefold.plans import similarity
 from tests import brute_force
@@ -96,3 +98,39 @@ def test_sweep_equals_a_vote_for_every_k(spark, data_dir):
     np.testing.assert_allclose(found.train_accuracy, right[~test].mean(axis=0))
     np.testing.assert_allclose(found.test_accuracy, right[test].mean(axis=0))
     assert (found.n_train == (~test).sum()).all() and (found.n_test == test.sum()).all()
+
+
+def test_most_queries_are_settled_in_their_first_cell(spark, monkeypatch):
+    stored = []
+
+    def record(frame):
+        stored.append(execution.store(frame))
+        return stored[-1]
+
+    for name, value in {"CELL_ROWS": 1000, "MANY_ROWS": 100, "store": record}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    points = np.random.default_rng(0).normal(size=(3000, 3))
+    examples = make_examples(spark, points, 0)
+    found = nearest(examples, examples, 3).toPandas()
+    np.testing.assert_array_equal(neighbour_matrix(found, "neighbour_id", 3), brute_force.nearest(points, points, 3)[0])
+    assert 0 < stored[-1].where("NOT settled").count() < 1500
+
+
+@pytest.mark.parametrize("k", [1, 27])
+def test_a_cell_is_searched_exactly_without_comparing_most_pairs(monkeypatch, k):
+    random, search_leaf, compared = np.random.default_rng(0), neighbours._search_leaf, []
+    points = np.column_stack([3.0 * random.integers(2, size=(4000, 4)), random.normal(size=(4000, 2)).round(1)])
+    points[:200], points[-1, 5] = 0.0, 1e6
+
+    def record(points, radius, members, k):
+        compared.append(len(points) * len(members))
+        return search_leaf(points, radius, members, k)
+
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 64)
+    monkeypatch.setattr(neighbours, "_search_leaf", record)
+    cell, queries = pa.table({"row_id": np.arange(4000), "features": list_column(points)}), points[7::8]
+    probes = pa.table({"features": list_column(queries), "radius": np.full(len(queries), np.inf)})
+    (result,) = neighbours._search_cell(probes, cell, k, {"neighbour_id": "row_id"})
+    found = result["found"].flatten().field("neighbour_id").to_numpy().reshape(-1, k)
+    np.testing.assert_array_equal(found, brute_force.nearest(queries, points, k)[0])
+    assert sum(compared) < len(queries) * len(points) / 5

@@ -1,5 +1,7 @@
 """The shared solver of all linear models, on inputs that are hard for it."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -8,9 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pulsefold.learning import rehearsal, solver
 from pulsefold.learning.base import NotConverged
 from pulsefold.learning.inference import estimate_effects
-from pulsefold.learning.kernel import KernelSvm
+from pulsefold.learning.kernel import KernelSvm, fit_kernel_models
 from pulsefold.learning.linear import LinearSvm, Logistic
-from pulsefold.learning.objective import Setting
+from pulsefold.learning.objective import Design, Setting
 from pulsefold.learning.pooled import fit_logistic
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
 from pulsefold.operators import blocks
@@ -146,3 +148,42 @@ def test_results_do_not_depend_on_the_rehearsal_sample(spark, monkeypatch):
     np.testing.assert_allclose(passed_effects, effects, rtol=1e-6)
     assert len(effects) == 4 and passed_objective == pytest.approx(objective, rel=0.002)
     assert (passed_predictions == predictions).mean() > 0.98
+
+
+def test_kernel_models_take_their_first_steps_on_a_share_of_the_rows_and_end_on_all(spark, monkeypatch):
+    examples, advance, sizes = make_examples(spark, *overlapping_classes(8000)), solver._advance, []
+    fit = partial(fit_kernel_models, examples, 0.1, [Setting()], 40)
+    in_one_task = fit()[0][Setting()]
+
+    def record(problem, sums):
+        sizes.append(sums["vector"][0][-1].as_py())
+        advance(problem, sums)
+
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 500)
+    monkeypatch.setattr(solver, "_advance", record)
+    in_tiers = fit()[0][Setting()]
+    assert sizes == sorted(sizes) and sizes[0] < 2500 and sizes[-1] == 8000
+    assert in_tiers.landmarks == in_one_task.landmarks
+    assert in_tiers.objective == pytest.approx(in_one_task.objective, rel=0.002)
+
+
+def test_a_large_cohort_of_copies_still_gets_all_its_landmarks(spark, monkeypatch):
+    points, label = overlapping_classes(2000)
+    points[50:] = 0.0
+    fit = partial(fit_kernel_models, make_examples(spark, points, label), 0.1, [Setting()], 40)
+    expected = fit()[0][Setting()].landmarks
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 1000)
+    assert fit()[0][Setting()].landmarks == expected
+
+
+def test_what_the_landmarks_miss_is_measured_once_per_row(spark, monkeypatch):
+    n_measured, unseen = spark.sparkContext.accumulator(0), Design.unseen
+
+    def counting(design, points):
+        n_measured.add(len(points))
+        return unseen(design, points)
+
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 300)
+    monkeypatch.setattr(Design, "unseen", counting)
+    KernelSvm.fit(make_examples(spark, *overlapping_classes(1500)), gamma=1.0, n_landmarks=30)
+    assert n_measured.value == 1500

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulsefold import execution
 from pulsefold.plans import ingest, ingest_sql
 from pulsefold.sources import outputs
 from pulsefold.sources.outputs import read_published
@@ -178,5 +179,46 @@ def test_accuracy_writes_nothing_but_its_report_and_state(spark, odd_dir, tmp_pa
 
 def test_a_cluster_has_to_choose_its_state_partitions():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
-    with pytest.raises(ValueError, match="shuffle.partitions"):
-        runner.state_partitions(cluster)
+    assert runner.state_partitions(cluster) == 24
+    cluster.conf["spark.sql.shuffle.partitions"] = "500"
+    assert runner.state_partitions(cluster) == 500
+
+
+@pytest.fixture
+def unconfigured_cluster(spark, monkeypatch):
+    """The session as it looks on a cluster, with an address made up for the test, that sets no partition count."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://example.invalid:7077")
+    monkeypatch.setattr(execution, "shared_folder", lambda _spark: execution._local_folder().name)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    yield spark
+    spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
+def assert_runs_as_stated(job, spark, data_dir, output):
+    assert_same_rows(job(spark, data_dir, str(output)), run_sql(data_dir, STATED[job]))
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_accuracy_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
+    assert_runs_as_stated(accuracy.stream_accuracy, unconfigured_cluster, odd_dir, tmp_path)
+
+
+def test_crosstabs_run_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
+    assert_runs_as_stated(monitoring.stream_crosstabs, unconfigured_cluster, odd_dir, tmp_path)
+
+
+def test_file_ingest_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
+    assert_runs_as_stated(deliveries.stream_file_ingest, unconfigured_cluster, odd_dir, tmp_path)
+
+
+def test_latest_risk_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
+    assert_runs_as_stated(scoring.stream_latest_risk, unconfigured_cluster, odd_dir, tmp_path)
+
+
+def test_intake_scoring_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
+    assert_runs_as_stated(scoring.stream_intake_scoring, unconfigured_cluster, odd_dir, tmp_path)
+
+
+def test_missingness_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
+    assert_runs_as_stated(monitoring.stream_missingness, unconfigured_cluster, odd_dir, tmp_path)
