@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pulsefold.learning import rehearsal, solver
 from pulsefold.learning.base import NotConverged
 from pulsefold.learning.inference import estimate_effects
-from pulsefold.learning.kernel import KernelSvm, fit_kernel_models
+from pulsefold.learning.kernel import KernelSvm, fit_kernel_grid, fit_kernel_models
 from pulsefold.learning.linear import LinearSvm, Logistic
 from pulsefold.learning.objective import Design, Setting
 from pulsefold.learning.pooled import fit_logistic
@@ -187,3 +187,14 @@ def test_what_the_landmarks_miss_is_measured_once_per_row(spark, monkeypatch):
     monkeypatch.setattr(Design, "unseen", counting)
     KernelSvm.fit(make_examples(spark, *overlapping_classes(1500)), gamma=1.0, n_landmarks=30)
     assert n_measured.value == 1500
+
+
+def test_kernel_widths_share_one_copy_of_the_rows_and_fit_as_they_would_alone(spark, monkeypatch):
+    examples, copies = make_examples(spark, *overlapping_classes(1500), cohort=np.arange(1500) < 200), []
+    grid = {0.1: [Setting(0.1), Setting(1.0)], 1.0: [Setting(1.0)]}
+    monkeypatch.setattr(solver, "REHEARSAL_ROWS", 1000)
+    monkeypatch.setattr(solver, "cached", lambda frame, cached=solver.cached: copies.append(frame) or cached(frame))
+    together = fit_kernel_grid(examples, grid, 20)
+    assert len(copies) == 1 and [list(own[0]) for own in together.values()] == list(grid.values())
+    for cohort, alone in fit_kernel_models(examples, 1.0, grid[1.0], 20).items():
+        np.testing.assert_allclose(together[1.0][cohort][Setting()].weights, alone[Setting()].weights, atol=1e-6)
