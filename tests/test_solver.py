@@ -12,7 +12,7 @@ from pulsefold.learning.base import NotConverged
 from pulsefold.learning.inference import estimate_effects
 from pulsefold.learning.kernel import KernelSvm, fit_kernel_grid, fit_kernel_models
 from pulsefold.learning.linear import LinearSvm, Logistic
-from pulsefold.learning.objective import Design, Setting
+from pulsefold.learning.objective import Design, Setting, weighted_grams
 from pulsefold.learning.pooled import fit_logistic
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
 from pulsefold.operators import blocks
@@ -198,3 +198,10 @@ def test_kernel_widths_share_one_copy_of_the_rows_and_fit_as_they_would_alone(sp
     assert len(copies) == 1 and [list(own[0]) for own in together.values()] == list(grid.values())
     for cohort, alone in fit_kernel_models(examples, 1.0, grid[1.0], 20).items():
         np.testing.assert_allclose(together[1.0][cohort][Setting()].weights, alone[Setting()].weights, atol=1e-6)
+
+
+@pytest.mark.parametrize("n_models", [1, 40])
+def test_second_derivatives_are_the_same_for_few_and_for_many_models(n_models):
+    points, weights = overlapping_classes(100)[0], np.random.default_rng(0).random((n_models, 100))
+    expected = np.einsum("mn,ni,nj->mij", weights, points, points).reshape(n_models, -1)
+    np.testing.assert_allclose(weighted_grams(points, weights), expected)
