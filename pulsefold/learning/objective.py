@@ -16,6 +16,8 @@ N_TOTALS = 4
 ROWS_AT_ONCE = 2048
 # The basis is triangular, so multiplying by bands of its columns skips most of its zeros.
 BASIS_BANDS = 8
+# Smaller similarities vanish in any sum, but their products underflow, which processors handle very slowly.
+LEAST_EXPONENT = -100.0
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,7 @@ class Design:
             points = matrix(piece["features"])
             varying = _similarities(points, self.landmarks, self.gamma) if len(self.landmarks) else points
             if self.basis is not None:
-                seen = ((varying @ self.basis[:-1, :-1]) ** 2).sum(axis=1) if self.gamma else np.ones(len(piece))
-                piece = piece.append_column("unseen", pa.array(np.maximum(1 - seen, 0)))
+                piece = piece.append_column("unseen", pa.array(self._missed(varying)))
             yield np.column_stack([varying, np.ones(len(piece))]), piece
 
     def terms(self, points: np.ndarray) -> np.ndarray:
@@ -95,14 +96,16 @@ class Design:
         own = np.column_stack([points, np.ones(len(points)), np.einsum("ij,ij->i", points, points)])
         theirs = np.zeros((len(landmarks) + 1, own.shape[1]))
         theirs[:-1] = np.column_stack([2 * landmarks, -(landmarks**2).sum(axis=1), -np.ones(len(landmarks))])
-        exponent = own @ (self.gamma * theirs.T)
-        return np.exp(exponent, out=exponent)
+        return _decay(own @ (self.gamma * theirs.T))
 
     def unseen(self, points: np.ndarray) -> np.ndarray:
         """The ``unseen`` of :meth:`pieces` alone. It costs the square of the landmarks per row, and never changes."""
+        return self._missed(self.terms(points))
+
+    def _missed(self, terms: np.ndarray) -> np.ndarray:
         if not self.gamma:
-            return np.zeros(len(points))
-        terms, seen = self.terms(points), 0.0
+            return np.zeros(len(terms))
+        seen = 0.0
         for start, end in pairwise(np.linspace(0, len(self.landmarks), BASIS_BANDS + 1, dtype=int)):
             coordinates = terms[:, :end] @ self.basis[:end, start:end]
             seen += np.einsum("ij,ij->i", coordinates, coordinates)
@@ -114,6 +117,12 @@ def _similarities(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
     exponent = points @ (2 * gamma * landmarks.T)
     exponent -= gamma * (points**2).sum(axis=1, keepdims=True)
     exponent -= gamma * (landmarks**2).sum(axis=1)
+    return _decay(exponent)
+
+
+def _decay(exponent: np.ndarray) -> np.ndarray:
+    if exponent.min(initial=0) < LEAST_EXPONENT:
+        np.clip(exponent, LEAST_EXPONENT, np.inf, out=exponent)
     return np.exp(exponent, out=exponent)
 
 

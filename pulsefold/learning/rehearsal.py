@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,8 @@ from pulsefold.operators.ordering import first_rows
 MAX_STEPS = 5000
 # The first guess at the curvature rests on at most this many terms of the sample.
 GRAM_TERMS = 1 << 23
+# A sample's optimum misses its cohort's by about terms / rows of the objective. A start is refined to this part of it.
+START_PRECISION = 0.05
 
 _STATE_SCHEMA = "start array<double>, rounding double, history array<double>, gram array<double>"
 
@@ -90,6 +93,8 @@ def _fit_sample(
     pieces = list(design.pieces(sample))
     some = [terms for terms, _ in pieces[: math.ceil(GRAM_TERMS / pieces[0][0].size)]]
     gram = counts[cohort].n_rows / sum(map(len, some)) * sum(block_gram(terms, design.basis) for terms in some)
+    if kernel and rate < 1:
+        loss = replace(loss, tolerance=max(loss.tolerance, START_PRECISION * (1 - rate) * len(gram) / len(sample)))
     problem = Problem(design, gram, counts[cohort], loss, [settings[model] for model in models])
     for _ in range(MAX_STEPS):
         if not (trials := problem.trials()):

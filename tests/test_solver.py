@@ -12,7 +12,7 @@ from pulsefold.learning.base import NotConverged
 from pulsefold.learning.inference import estimate_effects
 from pulsefold.learning.kernel import KernelSvm, fit_kernel_grid, fit_kernel_models
 from pulsefold.learning.linear import LinearSvm, Logistic
-from pulsefold.learning.objective import Design, Setting, weighted_grams
+from pulsefold.learning.objective import Design, RadialKernel, Setting, weighted_grams
 from pulsefold.learning.pooled import fit_logistic
 from pulsefold.learning.solver import LOG_LOSS, fit_linear_models
 from pulsefold.operators import blocks
@@ -205,3 +205,13 @@ def test_second_derivatives_are_the_same_for_few_and_for_many_models(n_models):
     points, weights = overlapping_classes(100)[0], np.random.default_rng(0).random((n_models, 100))
     expected = np.einsum("mn,ni,nj->mij", weights, points, points).reshape(n_models, -1)
     np.testing.assert_allclose(weighted_grams(points, weights), expected)
+
+
+def test_far_rows_cause_no_underflow_in_a_narrow_kernel():
+    points = 4 * overlapping_classes(200, width=13)[0]
+    design = Design.of(points[:40], RadialKernel(1.0, 40))
+    with np.errstate(under="raise"):
+        terms, unseen = design.terms(points), design.unseen(points)
+    expected = np.exp(-((points[:, None] - points[:40]) ** 2).sum(axis=2))
+    np.testing.assert_allclose(terms[:, :-1], expected, atol=1e-40)
+    np.testing.assert_allclose(unseen, np.arange(200) >= 40, atol=1e-6)
