@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.execution import materialize, spread
+from pulsefold.execution import hold, spread
 from pulsefold.functions.cells import binary_label
 from pulsefold.operators.encoding import Encoder
 from pulsefold.operators.examples import to_examples
@@ -74,7 +74,7 @@ def standardized(examples: DataFrame) -> tuple[Scaler, DataFrame]:
 def prepared(examples: DataFrame) -> tuple[Scaler, DataFrame]:
     """Like :func:`standardized`, but computed once, for jobs in which several models read the rows."""
     scaler, scaled = standardized(examples)
-    return scaler, materialize(spread(scaled))
+    return scaler, hold(spread(scaled), examples.count())
 
 
 def scored_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulsefold import execution
 from pulsefold.operators import distributions, ordering, summaries
 from pulsefold.operators.reshaping import tally
-from pulsefold.plans import curation, exploration, imbalance, preparation, preparation_sql, profiles
+from pulsefold.plans import cohorts, curation, exploration, imbalance, preparation, preparation_sql, profiles
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -113,3 +113,11 @@ def test_row_by_row_reports_need_no_shuffle_and_no_python(spark, small_dir, job)
 
 def test_a_preview_is_limited_before_the_shuffle(spark, small_dir):
     assert "row_number(), 5, Partial" in plan_of(curation.site_preview(spark, small_dir))
+
+
+def test_many_prepared_rows_are_kept_compressed(spark, odd_dir, monkeypatch):
+    examples = cohorts.exam_examples(spark, odd_dir, per_site=True)
+    monkeypatch.setattr(execution, "MANY_ROWS", 1)
+    scaler, held = cohorts.prepared(examples)
+    assert held.inputFiles()
+    assert_same_rows(held, scaler.transform(examples))
