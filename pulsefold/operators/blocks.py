@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from pulsefold.execution import broadcast_if_small, fetch_if_small, stored_lookup
 from pulsefold.functions.hashing import random_index, uniform
-from pulsefold.operators.arrays import matrix, one_row, runs
+from pulsefold.operators.arrays import gathered, matrix, one_row, runs
 
 Work = Callable[[pa.Table, pa.Table], Iterator[Mapping]]
 
@@ -117,8 +117,8 @@ def apply_by_key(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = dict(runs(shared.value.combine_chunks(), key))
-        for batch in batches:
-            for value, block in runs(batch, key):
+        for table in gathered(batches):
+            for value, block in runs(table, key):
                 for piece in work(block, entries[value]) if value in entries else ():
                     yield from _conform(piece, arrow_schema).to_batches()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsefold import execution
-from pulsefold.operators import distributions, ordering, summaries
+from pulsefold.operators import blocks, distributions, ordering, summaries
 from pulsefold.operators.reshaping import tally
 from pulsefold.plans import cohorts, curation, exploration, imbalance, preparation, preparation_sql, profiles
 from tests.helpers import assert_same_rows, run_sql
@@ -121,3 +121,9 @@ def test_many_prepared_rows_are_kept_compressed(spark, odd_dir, monkeypatch):
     scaler, held = cohorts.prepared(examples)
     assert held.inputFiles()
     assert_same_rows(held, scaler.transform(examples))
+
+
+def test_interleaved_keys_reach_their_lookup_in_large_blocks(spark):
+    rows, lookup = spark.range(30_000, numPartitions=1).selectExpr("id % 3 AS id"), spark.range(3)
+    sizes = blocks.apply_by_key(rows, lookup, "id", lambda block, _: [{"id": [len(block)]}], lookup.schema, 0)
+    assert [row.id for row in sizes.collect()] == [10_000] * 3
