@@ -5,13 +5,13 @@ import pyarrow as pa
 import pytest
 
 from pulsefold import execution
-from pulsefold.learning.voting import accuracy_by_k
+from pulsefold.learning.voting import accuracy_by_k, tally_several, tally_votes
 from pulsefold.operators import blocks, neighbours
 from pulsefold.operators.arrays import list_column
 from pulsefold.operators.neighbours import nearest, nearest_peers
 from pulsefold.plans import similarity
 from tests import brute_force
-from tests.helpers import make_examples
+from tests.helpers import assert_same_rows, make_examples
 
 
 def awkward_points(n: int, seed: int) -> np.ndarray:
@@ -134,3 +134,12 @@ def test_a_cell_is_searched_exactly_without_comparing_most_pairs(monkeypatch, k)
     found = result["found"].flatten().field("neighbour_id").to_numpy().reshape(-1, k)
     np.testing.assert_array_equal(found, brute_force.nearest(queries, points, k)[0])
     assert sum(compared) < len(queries) * len(points) / 5
+
+
+def test_one_tally_gives_the_votes_of_several_k(spark):
+    pairs = spark.range(95).selectExpr(
+        "0 AS cohort", "id DIV 10 AS row_id", "id % 10 + 1 AS place", "hash(id) & 1 AS neighbour_label"
+    )
+    together = tally_several(pairs, [2, 7], [])
+    for k in (2, 7):
+        assert_same_rows(together.where(f"k = {k}").drop("k"), tally_votes(pairs, k, []).drop("n_voters"))
