@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsefold.llm import queries, queries_sql, units
+from pulsefold.llm import passages, queries, queries_sql, units
+from pulsefold.llm.anchoring import Anchoring
 from pulsefold.llm.substring_dedup import remove_repeated_passages
 from pulsefold.llm.suffix_dedup import remove_earlier_strings, sort_suffixes
 from tests.helpers import assert_same_rows, run_sql
@@ -149,3 +150,11 @@ def test_every_window_has_one_anchor_that_depends_on_its_content_alone(kind, mon
             assert choices.setdefault(content, (anchor, position - start)) == (anchor, position - start)
             seen.append(start)
     assert seen == [i for low, high in zip(sequence.bounds, sequence.bounds[1:]) for i in range(low, high - 5)]
+
+
+def test_a_crowded_passage_becomes_two_rows_and_not_one_per_window(spark):
+    # Made-up passages of 27 windows each.
+    fixed = "7L AS anchor", "0 AS least_place", "26 AS seed_at", "27 AS n_windows", "1L AS copies"
+    crowded = spark.range(10).selectExpr(*fixed, "id AS first_id", "binary(repeat(string(id), 76)) AS passage")
+    halves = passages._halves(crowded, Anchoring(units.Bytes, 50, 24, within_text=False), 16).collect()
+    assert len(halves) == 20 and sum(row.n_windows for row in halves) == 270
