@@ -20,7 +20,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "1024",
 }
 
-# Not derived from the cluster's size, which may differ when a stream resumes: keys have to keep their buckets.
+# Not derived from the cluster's size, as only a few of its executors may have joined when a stream starts.
 CLUSTER_STATE_PARTITIONS = 24
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -32,7 +32,7 @@ def state_partitions(spark: SparkSession) -> int:
     """Over how many tasks a stream spreads its state. That is fixed at its first start."""
     if configured := spark.conf.get(_PARTITIONS, None):
         return int(configured)
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         return CLUSTER_STATE_PARTITIONS
     return spark.sparkContext.defaultParallelism
 

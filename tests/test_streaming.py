@@ -222,3 +222,9 @@ def test_intake_scoring_runs_on_an_unconfigured_cluster(unconfigured_cluster, od
 
 def test_missingness_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_dir, tmp_path):
     assert_runs_as_stated(monitoring.stream_missingness, unconfigured_cluster, odd_dir, tmp_path)
+
+
+@pytest.mark.parametrize(("master", "expected"), [("local", 2), ("local[2]", 2), ("local-cluster[3,4,1024]", 24)])
+def test_state_partitions_ignore_how_many_executors_have_joined(master, expected):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
+    assert runner.state_partitions(session) == expected
