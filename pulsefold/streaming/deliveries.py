@@ -12,7 +12,7 @@ from pulsefold.sources import site_csv
 from pulsefold.sources.deliveries import FILE_KEY, VALID, quarantine
 from pulsefold.sources.outputs import read_published, upsert
 from pulsefold.sources.tables import stream_table
-from pulsefold.streaming.runner import arrival_bucket, batch_time, run_stream
+from pulsefold.streaming.runner import arrival_bucket, batch_time, bucket_count, run_stream
 
 _ARRIVALS = "file_id bigint, site_id bigint, file_name string, body string, delivered_us bigint, first_seen bigint"
 
@@ -29,8 +29,8 @@ def _supersede(_file: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
         yield newest.assign(first_seen=state.get[2])
 
 
-def _stored_form(arrivals: DataFrame) -> DataFrame:
-    bucketed = arrivals.withColumn("bucket", arrival_bucket(arrivals, FILE_KEY)).drop("delivered_us", "first_seen")
+def _stored_form(arrivals: DataFrame, n_buckets: int) -> DataFrame:
+    bucketed = arrivals.withColumn("bucket", arrival_bucket(FILE_KEY, n_buckets)).drop("delivered_us", "first_seen")
     lines = site_csv.with_values(site_csv.entries(bucketed))
     return lines.withColumn("text", F.when(F.col("verdict") != VALID, F.col("text")))
 
@@ -43,15 +43,15 @@ class DeliveredCohort:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark, self._path = spark, f"{output_dir}/lines"
-        self._schema = _stored_form(small_frame(spark, [], _ARRIVALS)).schema
+        self._spark, self._output_dir, self._path = spark, output_dir, f"{output_dir}/lines"
+        self._schema = _stored_form(small_frame(spark, [], _ARRIVALS), n_buckets=1).schema
 
     def _lines(self) -> DataFrame:
         return read_published(self._spark, self._path, empty=self._schema)
 
     def replace(self, newer: DataFrame) -> None:
         """Put the lines of these deliveries in place of those stored for their files."""
-        upsert(_stored_form(newer), self._path, FILE_KEY)
+        upsert(_stored_form(newer, bucket_count(self._spark, self._output_dir)), self._path, FILE_KEY)
 
     def cohort(self) -> DataFrame:
         """The valid lines as typed records."""

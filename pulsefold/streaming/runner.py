@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsefold.sources.outputs import publish, read_published
+from pulsefold.sources.versions import Versions
 
 # State grows with the data, so it is kept on disk and only its changes are checkpointed.
 # The stores of an executor share one memory budget, however many partitions it holds.
@@ -89,9 +90,20 @@ def batch_time(name: str) -> Column:
     return F.unix_millis(F.current_timestamp()).alias(name)
 
 
-def arrival_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+def bucket_count(spark: SparkSession, output_dir: str) -> int:
+    """Over how many output buckets a batch's new keys are spread.
+
+    Keys have to keep their buckets whatever session resumes the stream, so the first count is kept with the output.
+    """
+    layout = Versions(spark, f"{output_dir}/layout")
+    if not layout.latest():
+        layout.commit(layout.next_number(), {"n_buckets": state_partitions(spark)})
+    return layout.latest()["n_buckets"]
+
+
+def arrival_bucket(keys: Sequence[str], n_buckets: int) -> Column:
     """The output bucket of a key, from the ``first_seen`` batch time in its state.
 
     A bucket is a share of the keys that one batch brought, so it does not grow with the stream's history.
     """
-    return F.concat_ws("-", "first_seen", F.pmod(F.hash(*keys), state_partitions(rows.sparkSession)))
+    return F.concat_ws("-", "first_seen", F.pmod(F.hash(*keys), n_buckets))

@@ -9,7 +9,7 @@ from pulsefold.functions.scorecards import scorecard_logit
 from pulsefold.operators.ordering import first_rows
 from pulsefold.sources.outputs import read_published, upsert
 from pulsefold.sources.tables import read_table, stream_table
-from pulsefold.streaming.runner import arrival_bucket, batch_time, first_arrivals, run_stream
+from pulsefold.streaming.runner import arrival_bucket, batch_time, first_arrivals, run_stream, state_partitions
 
 
 def _scored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,13 @@ def stream_latest_risk(spark: SparkSession, data_dir: str, output_dir: str | Non
         .select("patient_id", F.coalesce("measured_at", "received_at").alias("seen_at"), "visit_id", "site_id", "logit")
     )
     latest = F.max(F.struct("seen_at", "visit_id", "site_id", "logit")).alias("latest")
+    bucket = arrival_bucket(["patient_id"], state_partitions(spark))
     risks = (
         first_arrivals(visits, "visit_id")
         .select("*", batch_time("arrived"))
         .groupBy("patient_id")
         .agg(F.count("*").alias("n_visits"), latest, F.min("arrived").alias("first_seen"))
-        .withColumns({"probability": sigmoid(F.col("latest.logit")), "bucket": arrival_bucket(visits, ["patient_id"])})
+        .withColumns({"probability": sigmoid(F.col("latest.logit")), "bucket": bucket})
         .select("patient_id", "latest.visit_id", "latest.site_id", "n_visits", "probability", "bucket")
     )
     path, writer = f"{output_dir}/risks", risks.writeStream.outputMode("update")

@@ -228,3 +228,16 @@ def test_missingness_runs_on_an_unconfigured_cluster(unconfigured_cluster, odd_d
 def test_state_partitions_ignore_how_many_executors_have_joined(master, expected):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
     assert runner.state_partitions(session) == expected
+
+
+def assert_resumes_once_partitions_are_set(job, spark, data_dir, folder):
+    inbox, output = folder / "inbox", str(folder / "output")
+    deliver(data_dir, inbox, [0])
+    job(spark, str(inbox), output)
+    deliver(data_dir, inbox, [1, 2])
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    assert_same_rows(job(spark, str(inbox), output), run_sql(data_dir, STATED[job]))
+
+
+def test_file_ingest_resumes_with_another_partition_count(unconfigured_cluster, odd_dir, tmp_path):
+    assert_resumes_once_partitions_are_set(deliveries.stream_file_ingest, unconfigured_cluster, odd_dir, tmp_path)
