@@ -9,7 +9,7 @@ from pulsefold.functions.scorecards import scorecard_logit
 from pulsefold.operators.ordering import first_rows
 from pulsefold.sources.outputs import read_published, upsert
 from pulsefold.sources.tables import read_table, stream_table
-from pulsefold.streaming.runner import arrival_bucket, batch_time, first_arrivals, run_stream, state_partitions
+from pulsefold.streaming.runner import arrival_bucket, batch_time, bucket_count, first_arrivals, run_stream
 
 
 def _scored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_latest_risk(spark: SparkSession, data_dir: str, output_dir: str | Non
         .select("patient_id", F.coalesce("measured_at", "received_at").alias("seen_at"), "visit_id", "site_id", "logit")
     )
     latest = F.max(F.struct("seen_at", "visit_id", "site_id", "logit")).alias("latest")
-    bucket = arrival_bucket(["patient_id"], state_partitions(spark))
+    bucket = arrival_bucket(["patient_id"], bucket_count(spark, output_dir))
     risks = (
         first_arrivals(visits, "visit_id")
         .select("*", batch_time("arrived"))

@@ -241,3 +241,7 @@ def assert_resumes_once_partitions_are_set(job, spark, data_dir, folder):
 
 def test_file_ingest_resumes_with_another_partition_count(unconfigured_cluster, odd_dir, tmp_path):
     assert_resumes_once_partitions_are_set(deliveries.stream_file_ingest, unconfigured_cluster, odd_dir, tmp_path)
+
+
+def test_latest_risk_resumes_with_another_partition_count(unconfigured_cluster, odd_dir, tmp_path):
+    assert_resumes_once_partitions_are_set(scoring.stream_latest_risk, unconfigured_cluster, odd_dir, tmp_path)
